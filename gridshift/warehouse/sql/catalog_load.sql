@@ -1,0 +1,2 @@
+SELECT filter_id, filter_name_de, filter_name_en, category
+FROM series_catalog
