@@ -1,0 +1,37 @@
+"""The table of regions and days that the market models learn from."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridshift.analysis.generation import category_sum
+from gridshift.domain import CONSUMPTION_ID, HOME_PRICE_ID
+from gridshift.functions.labels import is_generation
+from gridshift.plans.staging import with_catalog
+
+
+def market_days(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per region and date: the home ``price``, ``consumption`` and generation, in all and by kind.
+
+    Whatever the region did not report on that date is null.
+    """
+
+    def value_of(filter_id: int) -> Column:
+        return F.max(F.when(F.col("filter_id") == filter_id, F.col("value")))
+
+    return (
+        with_catalog(daily, catalog)
+        .groupBy("region", "date")
+        .agg(
+            value_of(HOME_PRICE_ID).alias("price"),
+            value_of(CONSUMPTION_ID).alias("consumption"),
+            F.sum(F.when(is_generation(), F.col("value"))).alias("generation"),
+            category_sum("generation_renewable").alias("renewable"),
+            category_sum("generation_fossil").alias("fossil"),
+            category_sum("generation_nuclear").alias("nuclear"),
+        )
+    )
+
+
+def priced_days(days: DataFrame) -> DataFrame:
+    """The market days that have a price, consumption and renewable output."""
+    return days.dropna(subset=["price", "consumption", "renewable"])
