@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(costly: Column) -> Column:
     copy per use. It does not move a filter below the generator that produces its input.
     """
     return F.explode(F.array(costly))
+
+
+def let(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(costly)``, with ``costly`` computed once however often the body refers to it."""
+    return F.transform(F.array(costly), body)[0]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridshift.functions.evaluation import let
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
@@ -23,8 +25,7 @@ def json_object(text: Column, fields: str) -> Column:
     def first_if_complete(pair: Column) -> Column:
         return F.when((F.size(pair) == 2) & F.get(pair, 1)["_end"], F.get(pair, 0))
 
-    # Binding the parsed pair to a lambda variable parses it once, however often it is used.
-    return F.transform(F.array(parsed), first_if_complete)[0]
+    return let(parsed, first_if_complete)
 
 
 def _cast_if(text: Column, pattern: str, data_type: str) -> Column:

@@ -17,7 +17,7 @@ _SHARES = {
     "nuclear_share": "generation_nuclear",
 }
 
-_DAYS_PER_TASK = 100_000
+_DAYS_PER_TASK = 25_000
 _MAX_TASKS = 20_000
 
 

@@ -15,20 +15,20 @@ _CORES_PER_REGION_GROUP = 8
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def merge_partitions(table: Table, rows: DataFrame, combine: Combine, **marks: Any) -> int:
-    """Merge ``rows`` into the partitions they belong to, in one atomic write.
+def merge_partitions(table: Table, rows: DataFrame, combine: Combine, **marks: Any) -> DataFrame:
+    """Merge ``rows`` into their partitions in one atomic write, and return those as they were.
 
     ``combine`` reduces stored and new rows to one per key and keeps their columns. A key must
     always fall in the same partition.
     """
-    if table.exists():
-        rows = rows.unionByName(table.read(table.partitions_of(rows)))
-    return table.replace_partitions(combine(rows), **marks)
+    before = table.read(table.partitions_of(rows)) if table.exists() else rows.where(F.lit(False))
+    table.replace_partitions(combine(rows.unionByName(before)), **marks)
+    return before
 
 
 def merge_shards(
     table: Table, rows: DataFrame, period: Column, combine: Combine, **marks: Any
-) -> int:
+) -> DataFrame:
     """Like ``merge_partitions``, for a table partitioned by ``SHARD``: a period of some regions.
 
     Both usual loads then touch a small part of the table: a daily load is one period of all

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,9 +7,9 @@ carries all seven fields itself; a folder name helps to find a file but never su
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshift.functions.evaluation import once
+from gridshift.functions.evaluation import let, once
 from gridshift.functions.parsing import iso_date, iso_instant, json_object
-from gridshift.sources.dataset import RAW_COLUMNS, REQUIRED_COLUMNS, SCHEMAS
+from gridshift.sources.dataset import RAW_COLUMNS, RAW_FIELDS, REQUIRED_COLUMNS, SCHEMAS
 from gridshift.sources.storage import batched_listing, write_files
 
 FILE = ("file_id", "file_path")
@@ -20,6 +20,15 @@ _LINE_FORMAT = {
     "timeZone": "UTC",
 }
 
+# Strict JSON with the raw fields in their declared order, each in a group of its own.
+_USUAL_LINE = (
+    r'\{"filter_id": ?([1-9]\d*), ?"region": ?"([\w-]+)", ?"resolution": ?"(\w+)", ?'
+    r'"timestamp_ms": ?([1-9]\d*), ?'
+    r'"value": ?(?:null|(-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?(?:[eE][+-]?\d\d?)?)), ?'
+    r'"ingestion_date": ?"(\d{4}-\d\d-\d\d)", ?'
+    r'"fetched_at": ?"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?[+-]\d\d:\d\d)"\}'
+)
+
 
 def write_points(points: DataFrame, path: str, **subfolders: Column) -> int:
     """Add the points under ``path``, in one folder per series, and return their number.
@@ -100,42 +109,55 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven raw fields to each line, and a ``reason`` that is null if it is valid.
 
     The reason is 'malformed' (not exactly one JSON object), 'missing_field' (a required field
-    is absent or null) or 'bad_type', whichever applies first. Fields are read as variants,
-    which keep their JSON type: a quoted number is no number, and a number is no region.
+    is absent or null) or 'bad_type', whichever applies first.
+
+    Nearly all lines are laid out as the fetch job writes them. One pattern takes those apart
+    several times faster than a JSON parser that checks types; only the rest go to that parser.
     """
-    declared = ", ".join(f"{name}: variant" for name in RAW_COLUMNS)
+    groups = "\n".join(f"${number}" for number, _ in enumerate(RAW_COLUMNS, start=1))
+    parts = F.split(F.regexp_replace("line", rf"(?s)\A(?:{_USUAL_LINE}|.*)\z", groups), "\n")
+    usual = {
+        name: F.get("parts", index).try_cast(data_type)
+        for index, (name, data_type) in enumerate(RAW_FIELDS.items())
+    }
+    is_usual = F.least(*map(F.isnotnull, REQUIRED_COLUMNS))
+    valid = F.struct(*RAW_COLUMNS, F.lit(None).cast("string").alias("reason"))
+    variants = json_object(F.col("line"), ", ".join(f"{name}: variant" for name in RAW_COLUMNS))
+    return (
+        lines.withColumn("parts", parts)
+        .withColumns(usual)
+        .withColumn("record", once(F.when(is_usual, valid).otherwise(let(variants, _checked))))
+        .select(*lines.columns, "record.*")
+    )
 
-    def json_type(name: str) -> Column:
-        return F.coalesce(F.schema_of_variant(F.col("record")[name]), F.lit("VOID"))
+
+def _checked(variants: Column) -> Column:
+    """The typed fields and the reason. A quoted number is no number, and a number no region."""
 
     def read(name: str, json_types: str, data_type: str) -> Column:
-        accepted = F.col("types")[name].rlike(f"^({json_types})")
-        return F.when(accepted, F.col("record")[name].try_cast(data_type))
+        accepted = F.schema_of_variant(variants[name]).rlike(f"^({json_types})")
+        return F.when(accepted, variants[name].try_cast(data_type))
 
     def is_absent(name: str) -> Column:
-        return F.col("types")[name] == "VOID"
-
-    fields = {
-        "filter_id": read("filter_id", "BIGINT", "bigint"),
-        "region": read("region", "STRING", "string"),
-        "resolution": read("resolution", "STRING", "string"),
-        "timestamp_ms": read("timestamp_ms", "BIGINT", "bigint"),
-        "value": read("value", "BIGINT|DECIMAL|DOUBLE", "double"),
-        "ingestion_date": iso_date(read("ingestion_date", "STRING", "string")),
-        "fetched_at": iso_instant(read("fetched_at", "STRING", "string")),
-    }
-    missing = [is_absent(name) for name in REQUIRED_COLUMNS]
-    mistyped = [F.col(name).isNull() & ~is_absent(name) for name in RAW_COLUMNS]
-    overflowed = F.abs("value") == float("inf")
-    reason = (
-        F.when(F.col("record").isNull(), "malformed")
-        .when(F.greatest(*missing), "missing_field")
-        .when(F.greatest(*mistyped, overflowed), "bad_type")
-    )
-    return (
-        lines.withColumn("record", once(json_object(F.col("line"), declared)))
-        .withColumn("types", F.struct(*(json_type(name).alias(name) for name in RAW_COLUMNS)))
-        .withColumns(fields)
-        .withColumn("reason", reason)
-        .drop("record", "types")
+        return variants[name].isNull() | F.is_variant_null(variants[name])
+
+    def with_reason(fields: Column) -> Column:
+        mistyped = [fields[name].isNull() & ~is_absent(name) for name in RAW_COLUMNS]
+        overflowed = F.abs(fields["value"]) == float("inf")
+        reason = (
+            F.when(variants.isNull(), "malformed")
+            .when(F.greatest(*map(is_absent, REQUIRED_COLUMNS)), "missing_field")
+            .when(F.greatest(*mistyped, overflowed), "bad_type")
+        )
+        return F.struct(*(fields[name].alias(name) for name in RAW_COLUMNS), reason.alias("reason"))
+
+    typed = F.struct(
+        read("filter_id", "BIGINT", "bigint").alias("filter_id"),
+        read("region", "STRING", "string").alias("region"),
+        read("resolution", "STRING", "string").alias("resolution"),
+        read("timestamp_ms", "BIGINT", "bigint").alias("timestamp_ms"),
+        read("value", "BIGINT|DECIMAL|DOUBLE", "double").alias("value"),
+        iso_date(read("ingestion_date", "STRING", "string")).alias("ingestion_date"),
+        iso_instant(read("fetched_at", "STRING", "string")).alias("fetched_at"),
     )
+    return let(typed, with_reason)

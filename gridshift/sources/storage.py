@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 from gridshift.session import default_setting
 
+# On a local or mounted disk Hadoop would put a checksum file beside every file, doubling their
+# number. Other file systems are not affected.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share."""
@@ -52,7 +59,7 @@ def write_files(
     # Opening a file takes the same time however little goes into it, so keep all cores at work.
     smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with default_setting(rows.sparkSession, smallest_task, "1k" if partition_by else "1m"):
-        rows.write.format(file_format).mode("append").partitionBy(*partition_by).save(path)
+        rows.write.save(path, file_format, "append", list(partition_by), **_NO_LOCAL_CHECKSUMS)
     return written.get["rows"]
 
 

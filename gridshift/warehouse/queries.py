@@ -128,8 +128,7 @@ def points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.upsert_latest(latest, data.raw_points)
 
     landed = load.screen(jsonl.upload_lines(data.uploads), warehouse.quarantine).points
-    actions = maintenance.upsert_actions(latest.read(), landed)
-    maintenance.upsert_latest(latest, landed)
+    actions = maintenance.upsert_latest(latest, landed)
     merged = latest.read().drop(SHARD)
     return merged.join(actions, list(INSTANT), "left").fillna({"action": "unchanged"})
 
@@ -139,11 +138,9 @@ def generation_partition_refresh(spark: SparkSession, data_dir: str) -> DataFram
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     generation = warehouse.table("generation_points", "date", cluster_by=DAILY_SERIES)
     maintenance.refresh_generation_dates(generation, data.raw_points, data.catalog)
-    before = generation.read()
 
     landed = load.screen(jsonl.upload_lines(data.uploads), warehouse.quarantine).points
-    maintenance.refresh_generation_dates(generation, landed, data.catalog)
-    return maintenance.date_changes(before, generation.read_last_write())
+    return maintenance.refresh_generation_dates(generation, landed, data.catalog)
 
 
 def incremental_price_refresh(
