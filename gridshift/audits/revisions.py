@@ -2,34 +2,36 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshift.domain import INSTANT, POINT, RESOLUTIONS
-from gridshift.operators.latest import winning_fetch, winning_row, with_values
-from gridshift.sources.dataset import RAW_COLUMNS
+from gridshift.functions.numeric import or_zero
+from gridshift.operators.hot_keys import SLICE, SLICE_ROWS, slice_hot_keys, with_neighbours
+from gridshift.operators.latest import winning_fetch, with_values
 
 
-def history(raw: DataFrame) -> DataFrame:
+def history(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per version of a point's value, with the interval in which it was the latest."""
-    fetches = with_values(raw).groupBy(*POINT, "fetched_at").agg(F.max("value").alias("value"))
-    in_order = Window.partitionBy(*POINT).orderBy("fetched_at")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = fetches.withColumns(
-        {
-            "changed": ~F.col("value").eqNullSafe(F.lag("value").over(in_order)),
-            "remaining": F.count("*").over(everything) - F.row_number().over(in_order) + 1,
-        }
-    ).where("changed")
-    valid_to = F.lead("fetched_at").over(in_order)
-    return starts.select(
+    fetches = (
+        slice_hot_keys(with_values(raw), POINT, ["fetched_at"], slice_rows)
+        .groupBy(*POINT, SLICE, "fetched_at")
+        .agg(F.max("value").alias("value"))
+    )
+    starts = (
+        with_neighbours(fetches, POINT, ["fetched_at", "value"])
+        .where(~F.col("value").eqNullSafe(F.col("previous.value")))
+        .withColumn("fetches_left", F.col("total") - F.col("position") + 1)
+        .select(*fetches.columns, "fetches_left")
+    )
+    return with_neighbours(starts, POINT, ["fetched_at", "fetches_left"]).select(
         *POINT,
-        F.row_number().over(in_order).alias("version"),
+        F.col("position").cast("int").alias("version"),
         "value",
         F.col("fetched_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        (F.col("remaining") - F.lead("remaining", default=0).over(in_order)).alias("fetches"),
+        F.col("next.fetched_at").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
+        (F.col("fetches_left") - or_zero("next.fetches_left")).alias("fetches"),
     )
 
 
@@ -48,16 +50,18 @@ def as_of(raw: DataFrame, instant: datetime) -> DataFrame:
     )
 
 
-def load_classes(raw: DataFrame) -> DataFrame:
+def load_classes(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per load date and id, how many rows were repeats, nulls, new, confirming or revising."""
-    value, previous = F.col("value"), F.col("previous")
-    in_order = Window.partitionBy(*POINT, value.isNull()).orderBy(
-        "fetched_at", "value", "ingestion_date"
+    # Null rows sort first, so that they never come between two values of their point.
+    order = ["has_value", "fetched_at", "value", "ingestion_date"]
+    distinct = (
+        slice_hot_keys(raw.withColumn("has_value", F.isnotnull("value")), POINT, order, slice_rows)
+        .groupBy(*POINT, SLICE, *order)
+        .agg(F.count("*").alias("copies"))
     )
+    value, previous = F.col("value"), F.col("previous.value")
     return (
-        raw.groupBy(*RAW_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("previous", F.lag(value).over(in_order))
+        with_neighbours(distinct, POINT, order)
         .groupBy("ingestion_date", "filter_id")
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -72,18 +76,22 @@ def load_classes(raw: DataFrame) -> DataFrame:
 
 def resolution_collisions(raw: DataFrame) -> DataFrame:
     """The instants at which values of several resolutions compete in the staging view."""
-    resolution = F.col("resolution")
-    present = [F.when(F.bool_or(resolution == name), name) for name in sorted(RESOLUTIONS)]
-    day_value_lost = F.col("day_value").isNotNull() & (F.col("kept_resolution") != "day")
+    names = sorted(RESOLUTIONS)
+    winners = (winning_fetch(among=F.col("resolution") == name).alias(name) for name in names)
+    present = F.concat_ws(",", *(F.when(F.isnotnull(name), name) for name in names))
+    kept = F.greatest(*names)
+    kept_resolution = F.coalesce(*(F.when(F.col(name) == kept, name) for name in names))
     return (
         with_values(raw)
         .groupBy(*INSTANT)
-        .agg(
-            F.concat_ws(",", *present).alias("resolutions"),
-            winning_row()["resolution"].alias("kept_resolution"),
-            winning_row()["value"].alias("kept_value"),
-            winning_fetch(among=resolution == "day")["value"].alias("day_value"),
+        .agg(*winners)
+        .where(present.contains(","))
+        .select(
+            *INSTANT,
+            present.alias("resolutions"),
+            kept_resolution.alias("kept_resolution"),
+            kept["value"].alias("kept_value"),
+            F.col("day.value").alias("day_value"),
+            (F.isnotnull("day") & (kept_resolution != "day")).alias("day_value_lost"),
         )
-        .where(F.col("resolutions").contains(","))
-        .withColumn("day_value_lost", day_value_lost)
     )

@@ -32,15 +32,14 @@ def fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every point in the stored payloads, whatever was asked for."""
-    return archive.replay(Dataset(spark, data_dir).read("bucket_responses"))
+    return archive.replay(Dataset(spark, data_dir).bucket_responses)
 
 
 def fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every run's points as keyed JSON-lines files, and return what the files hold."""
-    landing_path = scratch_folder(spark, "landing")
-    fetch.land(Archive.of(Dataset(spark, data_dir)), landing_path)
-    run_id = jsonl.folder_value("run").cast("bigint").alias("run_id")
-    return jsonl.read_points(spark, landing_path).select(run_id, *RAW_COLUMNS)
+    """Land every run's points as keyed JSON-lines files, and return them with their run."""
+    runs = Archive.of(Dataset(spark, data_dir))
+    fetch.land(runs, scratch_folder(spark, "landing"))
+    return archive.fetched_points(runs).select("run_id", *RAW_COLUMNS)
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +74,8 @@ def daily_append(
     spark: SparkSession, data_dir: str, run_date: date = date(2026, 12, 30)
 ) -> DataFrame:
     """Append one run date's files to the raw table, and count its rows per load date and id."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, starting_from=data.raw_points)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.adopt_raw_points(data)
     load.load_run_date(data.uploads, warehouse.raw, warehouse.quarantine, run_date)
 
     keys = ["ingestion_date", "filter_id"]
@@ -93,6 +92,6 @@ def daily_append(
 
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """After downtime, append the daily lines that the raw table lacks, and count them by date."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, starting_from=data.raw_points)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.adopt_raw_points(data)
     return load.catch_up(data.uploads, warehouse.raw, warehouse.quarantine)

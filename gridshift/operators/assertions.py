@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ def evaluate(
 ) -> DataFrame:
     """One row per test: relation, column_name, test, failures and passed.
 
-    All null tests share one pass. A uniqueness test counts the non-null values that repeat.
+    All null tests share one pass, whose filter lets Parquet skip every row group without nulls.
+    A uniqueness test counts the non-null values that repeat.
     """
     nulls = (
-        rows.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in not_null))
+        rows.where(reduce(or_, map(F.isnull, not_null)))
+        .agg(*(F.count_if(F.isnull(name)).alias(name) for name in not_null))
         .unpivot([], list(not_null), "column_name", "failures")
         .withColumn("test", F.lit("not_null"))
     )

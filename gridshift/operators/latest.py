@@ -1,12 +1,8 @@
-"""Settle repeated fetches of a point: the latest one wins.
-
-The winner is found by an aggregate, not a ranking window. Each map task therefore reduces its
-rows to one per key before the shuffle, however often a single point was loaded.
-"""
+"""Settle repeated fetches of a point: the latest one wins, and then the greatest value."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,35 +11,28 @@ def with_values(points: DataFrame) -> DataFrame:
     return points.where(F.col("value").isNotNull())
 
 
-def winning_fetch(among: Column | None = None) -> Column:
-    """Aggregate: (fetched_at, value) of the latest fetch, ties going to the greatest value."""
-    fetch = F.struct("fetched_at", "value")
-    return F.max(fetch if among is None else F.when(among, fetch))
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The row of each key that comes first in ``order``.
 
+    Spark applies the rank limit in every map task before the shuffle. However often one key was
+    loaded, its window therefore gets at most one row from each task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
-def winning_row() -> Column:
-    """Aggregate: like ``winning_fetch``, with the winner's resolution and ingestion_date.
 
-    Remaining ties go to the alphabetically first resolution, then to the latest ingestion date.
-    """
-    # Text cannot be negated, so the other three are, and the least struct wins.
-    least = F.min(
-        F.struct(
-            (-F.unix_micros("fetched_at")).alias("fetched"),
-            (-F.col("value")).alias("value"),
-            "resolution",
-            (-F.unix_date("ingestion_date")).alias("ingested"),
-        )
-    )
-    return F.struct(
-        F.timestamp_micros(-least["fetched"]).alias("fetched_at"),
-        (-least["value"]).alias("value"),
-        least["resolution"].alias("resolution"),
-        F.date_from_unix_date(-least["ingested"]).alias("ingestion_date"),
-    )
+def winner_first() -> list[Column]:
+    """The order in which the fetches of a point compete."""
+    return [F.desc("fetched_at"), F.desc("value")]
 
 
 def keep_latest(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that ever had a value: the keys, ``value`` and ``fetched_at``."""
-    winners = with_values(points).groupBy(*keys).agg(winning_fetch().alias("winner"))
-    return winners.select(*keys, "winner.value", "winner.fetched_at")
+    fetches = with_values(points).select(*keys, "value", "fetched_at")
+    return first_per_key(fetches, keys, winner_first())
+
+
+def winning_fetch(among: Column | None = None) -> Column:
+    """The same rule as an aggregate, (fetched_at, value), for use beside other aggregates."""
+    fetch = F.struct("fetched_at", "value")
+    return F.max(fetch if among is None else F.when(among, fetch))

@@ -15,28 +15,42 @@ _CORES_PER_REGION_GROUP = 8
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def merge_partitions(table: Table, rows: DataFrame, combine: Combine, **marks: Any) -> DataFrame:
+def merge_partitions(
+    table: Table, rows: DataFrame, partition: Column, combine: Combine, **marks: Any
+) -> DataFrame:
     """Merge ``rows`` into their partitions in one atomic write, and return those as they were.
 
-    ``combine`` reduces stored and new rows to one per key and keeps their columns. A key must
-    always fall in the same partition.
+    ``combine`` reduces stored and new rows to one per key and keeps their columns. ``partition``
+    computes the table's partition column, and must follow from the key alone.
     """
-    before = table.read(table.partitions_of(rows)) if table.exists() else rows.where(F.lit(False))
-    table.replace_partitions(combine(rows.unionByName(before)), **marks)
+    before = rows.where(F.lit(False))
+    if table.exists():
+        touched = table.partitions_of(rows.withColumn(table.partition_by, partition))
+        before = table.read(touched).select(*rows.columns)
+    merged = combine(rows.unionByName(before))
+    table.replace_partitions(merged.withColumn(table.partition_by, partition), **marks)
     return before
 
 
+def shard_of(table: Table, period: Column) -> Column:
+    """A row's ``SHARD`` in ``table``: a period of time and a group of regions.
+
+    Both usual loads then touch a small part of the table: a daily load is one period of all
+    regions, and a backfill is all periods of one region.
+    """
+    group = F.pmod(F.hash("region"), _region_groups(table))
+    return F.concat_ws("_", period.cast("string"), group.cast("string"))
+
+
 def merge_shards(
     table: Table, rows: DataFrame, period: Column, combine: Combine, **marks: Any
 ) -> DataFrame:
-    """Like ``merge_partitions``, for a table partitioned by ``SHARD``: a period of some regions.
+    """Like ``merge_partitions``, for a table that is partitioned by ``SHARD``."""
+    marks = {**marks, "region_groups": _region_groups(table)}
+    return merge_partitions(table, rows, shard_of(table, period), combine, **marks)
 
-    Both usual loads then touch a small part of the table: a daily load is one period of all
-    regions, and a backfill is all periods of one region. The number of region groups follows
-    the size of the cluster that creates the table, and is fixed from then on.
-    """
+
+def _region_groups(table: Table) -> int:
+    """Follows the size of the cluster that creates the table, and is fixed from then on."""
     cores = table.spark.sparkContext.defaultParallelism
-    groups = table.mark("region_groups", max(1, cores // _CORES_PER_REGION_GROUP))
-    shard = F.concat_ws("_", period.cast("string"), F.pmod(F.hash("region"), groups).cast("string"))
-    sharded = rows.withColumn(SHARD, shard)
-    return merge_partitions(table, sharded, combine, region_groups=groups, **marks)
+    return table.mark("region_groups", max(1, cores // _CORES_PER_REGION_GROUP))

@@ -12,28 +12,36 @@ from pyspark.sql import functions as F
 from gridshift.domain import BASELINE_PRICE_ID, DAILY_SERIES, HOME_PRICE_ID, INSTANT, POINT, Study
 from gridshift.functions.clock import local_date, on_dates
 from gridshift.functions.labels import comparison_window
-from gridshift.operators.latest import keep_latest, winning_fetch, winning_row, with_values
+from gridshift.operators.latest import (
+    first_per_key,
+    keep_latest,
+    winner_first,
+    winning_fetch,
+    with_values,
+)
 
 
 def clean_points(raw: DataFrame) -> DataFrame:
     """The staging view: one value per id, region and instant, with its market date.
 
     The resolution is not part of the key, so a day total and its midnight hour compete.
+    Remaining ties go to the alphabetically first resolution, then to the latest ingestion date.
     ``mwh`` holds EUR/MWh for prices.
     """
-    winners = with_values(raw).groupBy(*INSTANT).agg(winning_row().alias("winner"))
+    order = [*winner_first(), F.asc("resolution"), F.desc("ingestion_date")]
+    winners = first_per_key(with_values(raw), INSTANT, order)
     return winners.withColumn("date", local_date()).select(
         "filter_id",
         "region",
-        "winner.resolution",
+        "resolution",
         "timestamp_ms",
         F.timestamp_millis("timestamp_ms").alias("ts_utc"),
         "date",
         F.year("date").alias("year"),
         F.month("date").alias("month"),
-        F.col("winner.value").alias("mwh"),
-        "winner.ingestion_date",
-        "winner.fetched_at",
+        F.col("value").alias("mwh"),
+        "ingestion_date",
+        "fetched_at",
     )
 
 

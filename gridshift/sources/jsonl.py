@@ -49,15 +49,14 @@ def write_points(points: DataFrame, path: str, **subfolders: Column) -> int:
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """The points in files that ``write_points`` made, each with its ``file_path``.
+    """The points in files that ``write_points`` made.
 
     A line that does not fit the schema fails the job. Files from elsewhere should go through
     ``parse_lines``, which tells good lines from bad ones.
     """
     reader = spark.read.schema(SCHEMAS["raw_points"])
     with batched_listing(spark):
-        points = reader.json(path, mode="FAILFAST", recursiveFileLookup=True)
-    return points.select(*RAW_COLUMNS, "_metadata.file_path")
+        return reader.json(path, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def folder_value(name: str) -> Column:

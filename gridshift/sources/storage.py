@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridshift.session import default_setting
 
@@ -40,6 +41,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty, and so drops from the plans that use it."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).where(F.lit(False)).select(*nulls)
+
+
 def write_files(
     rows: DataFrame,
     path: str,
@@ -74,7 +81,8 @@ class Folder:
     """The names and small text files in one folder, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -82,7 +90,11 @@ class Folder:
         """The visible entries in alphabetical order; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The paths leave the JVM as one string; a call for each would take longer than listing.
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

@@ -4,29 +4,31 @@ Spark's own overwrite deletes the old files before it writes the new ones, and a
 its files one by one. A job that stops halfway would leave readers a broken table. So each write
 goes to a new folder, and a small version file, added last, names the folders that now count::
 
-    raw_points/write=3f9c.../ingestion_date=2026-12-31/part-00000.parquet
+    raw_points/write=w3f9c.../ingestion_date=2026-12-31/part-00000.parquet
     raw_points/_versions/000000002.json
 
-Nothing is overwritten or deleted. A table takes one writer at a time.
+Nothing is overwritten or deleted. A table takes one writer at a time; of two that overlap, the
+second to finish fails and changes nothing.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridshift.sources.storage import Folder, batched_listing, write_files
+from gridshift.sources.storage import Folder, batched_listing, no_rows, write_files
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict[str, Any] | None = None
+    adopted_path: str | None = None
     kept_folders: list[str] = field(default_factory=list)
     new_folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
@@ -42,7 +44,7 @@ def _partition_of(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by one column and sorted within its files.
+    """A stored table, optionally partitioned by a date or plain name and sorted within its files.
 
     Every write returns its number of rows and may set ``marks``: small JSON values, such as the
     last batch applied, that become visible together with the rows. They let a restarted job see
@@ -68,10 +70,17 @@ class Table:
         With ``partitions``, the folders of all other partition values are not even listed.
         """
         version = self._current()
-        if partitions is None:
-            return self._scan(version, version.folders)
-        wanted = {str(value) for value in partitions}
-        return self._scan(version, [f for f in version.folders if _partition_of(f) in wanted])
+        folders = version.folders
+        if partitions is not None:
+            wanted = {str(value) for value in partitions}
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        rows = self._scan(version, folders)
+        if version.adopted_path is None:
+            return rows
+        adopted = self.spark.read.schema(rows.schema).parquet(version.adopted_path)
+        if partitions is not None:
+            adopted = adopted.where(F.col(self.partition_by).isin(*partitions))
+        return rows.unionByName(adopted)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest write stored."""
@@ -82,19 +91,35 @@ class Table:
         """The partition values among ``rows``: as many as the folders they would fill."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def adopt(self, parquet_path: str, schema: StructType) -> None:
+        """Start the table from existing Parquet files, which are read in place and never copied."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} has been written already")
+        self._commit(_Version(number=1, schema=schema.jsonValue(), adopted_path=parquet_path))
+
     def append(self, rows: DataFrame, **marks: Any) -> int:
         """Add ``rows`` to those already stored."""
-        return self._write(rows, "append", marks)
+        version, count = self._stage(self._current(), rows, marks)
+        self._commit(version)
+        return count
 
     def replace(self, rows: DataFrame, **marks: Any) -> int:
         """Make ``rows`` the whole table."""
-        return self._write(rows, "replace", marks)
+        current = self._current()
+        version, count = self._stage(_Version(current.number, marks=current.marks), rows, marks)
+        self._commit(version)
+        return count
 
     def replace_partitions(self, rows: DataFrame, **marks: Any) -> int:
         """Replace the partitions that occur in ``rows`` and keep the files of all others."""
-        if self.partition_by is None:
-            raise ValueError(f"{self.path} is not partitioned")
-        return self._write(rows, "replace_partitions", marks)
+        current = self._current()
+        if self.partition_by is None or current.adopted_path is not None:
+            raise ValueError(f"{self.path} has rows outside partition folders of its own")
+        version, count = self._stage(current, rows, marks)
+        replaced = {_partition_of(folder) for folder in version.new_folders}
+        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
+        self._commit(replace(version, kept_folders=kept))
+        return count
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the storage's own retention to remove."""
@@ -112,6 +137,36 @@ class Table:
         names = versions.names()
         return _Version(**json.loads(versions.read_text(names[-1]))) if names else _Version()
 
+    def _commit(self, version: _Version) -> None:
+        self._versions.create_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
+
+    def _stage(self, base: _Version, rows: DataFrame, marks: dict) -> tuple[_Version, int]:
+        """Write ``rows`` out of sight. Returns ``base`` with them added, and their number."""
+        if base.schema is not None:
+            rows = self._conform(rows, StructType.fromJson(base.schema))
+        write = f"write=w{uuid.uuid4().hex}"
+        partition_by = [self.partition_by] if self.partition_by else []
+        count = write_files(rows, f"{self.path}/{write}", "parquet", partition_by, self.cluster_by)
+        version = _Version(
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            adopted_path=base.adopted_path,
+            kept_folders=base.folders,
+            new_folders=self._folders_of(write),
+            marks={**base.marks, **marks},
+        )
+        return version, count
+
+    def _conform(self, rows: DataFrame, stored: StructType) -> DataFrame:
+        """Columns may be added or left out, and are null where absent. They never change type."""
+        types = dict(rows.dtypes)
+        for column in stored:
+            if column.name not in types:
+                rows = rows.withColumn(column.name, F.lit(None).cast(column.dataType))
+            elif types[column.name] != column.dataType.simpleString():
+                raise ValueError(f"{column.simpleString()} in {self.path} can't change its type")
+        return rows.select(*stored.names, *(name for name in types if name not in stored.names))
+
     def _folders_of(self, write: str) -> list[str]:
         if self.partition_by is None:
             return [write]
@@ -122,43 +177,8 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(version.schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         with batched_listing(self.spark):
             rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.select(*schema.names)
-
-    def _conform(self, rows: DataFrame, stored: StructType) -> DataFrame:
-        """Columns may be added or left out, and are null where absent. They never change type."""
-        types = dict(rows.dtypes)
-        for column in stored:
-            if column.name not in types:
-                rows = rows.withColumn(column.name, F.lit(None).cast(column.dataType))
-            elif types[column.name] != column.dataType.simpleString():
-                raise ValueError(f"{column.simpleString()} in {self.path} can't change its type")
-        return rows.select(*stored.names, *(name for name in types if name not in stored.names))
-
-    def _write(self, rows: DataFrame, mode: str, marks: dict[str, Any]) -> int:
-        previous = self._current()
-        if previous.schema is not None and mode != "replace":
-            rows = self._conform(rows, StructType.fromJson(previous.schema))
-
-        write = f"write=w{uuid.uuid4().hex}"
-        partition_by = [self.partition_by] if self.partition_by else []
-        count = write_files(rows, f"{self.path}/{write}", "parquet", partition_by, self.cluster_by)
-
-        new_folders = self._folders_of(write)
-        kept_folders = [] if mode == "replace" else previous.folders
-        if mode == "replace_partitions":
-            replaced = {_partition_of(folder) for folder in new_folders}
-            kept_folders = [f for f in kept_folders if _partition_of(f) not in replaced]
-        version = _Version(
-            number=previous.number + 1,
-            schema=rows.schema.jsonValue(),
-            kept_folders=kept_folders,
-            new_folders=new_folders,
-            marks={**previous.marks, **marks},
-        )
-        self._versions.create_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
-        return count

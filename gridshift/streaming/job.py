@@ -74,7 +74,7 @@ class MergingJob(StreamJob):
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored and new rows to one per key, keeping their columns and ``SHARD``.
+        """Reduce stored and new rows to one per key, keeping their columns.
 
         The outcome must not depend on the order or batching of the rows.
         """

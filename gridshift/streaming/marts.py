@@ -32,7 +32,7 @@ class LatestPoints(MergingJob):
         return with_values(arrivals).select(*INSTANT, "value", "fetched_at")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, [*INSTANT, SHARD])
+        return keep_latest(rows, INSTANT)
 
     def result(self) -> DataFrame:
         day, mwh = local_date().alias("date"), F.col("value").alias("mwh")
@@ -51,7 +51,7 @@ class DailyRollup(DerivingJob):
         return with_values(arrivals).select(*POINT, "value", "fetched_at")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, [*POINT, SHARD])
+        return keep_latest(rows, POINT)
 
     def derive(self, state: DataFrame) -> DataFrame:
         return state.groupBy(*SERIES, local_date().alias("date"), SHARD).agg(
@@ -83,7 +83,7 @@ class PriceSpread(DerivingJob):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         latest = (F.max(side).alias(side) for side in ("de", "fr"))
-        return rows.groupBy(*self._keys, SHARD).agg(*latest)
+        return rows.groupBy(*self._keys).agg(*latest)
 
     def derive(self, state: DataFrame) -> DataFrame:
         de, fr = F.col("de.value"), F.col("fr.value")
@@ -114,7 +114,7 @@ class GenerationMix(DerivingJob):
         return comparison_window(local_date(), self.study)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, [*INSTANT, SHARD])
+        return keep_latest(rows, INSTANT)
 
     def derive(self, state: DataFrame) -> DataFrame:
         means = state.groupBy("region", "filter_id", self.period(), SHARD).agg(

@@ -29,7 +29,7 @@ class RevisionAlerts(DerivingJob):
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*POINT, SHARD).agg(
+        return rows.groupBy(*POINT).agg(
             F.min("first").alias("first"),
             F.max("latest").alias("latest"),
             F.min("min_value").alias("min_value"),
@@ -68,7 +68,7 @@ class LoadMonitor(MergingJob):
         return F.trunc(utc_date("hour_start"), "month")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("region", "hour_start", SHARD).agg(
+        return rows.groupBy("region", "hour_start").agg(
             F.sum("loaded_rows").alias("loaded_rows"),
             F.sum("null_rows").alias("null_rows"),
             F.min("first_ms").alias("first_ms"),

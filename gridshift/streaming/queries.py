@@ -1,27 +1,18 @@
 """The streaming jobs, each run on a dataset until it has caught up, in a scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridshift.domain import PHASE_OUT, Study
 from gridshift.sources import jsonl
 from gridshift.sources.dataset import Dataset
-from gridshift.sources.storage import scratch_folder
 from gridshift.streaming import ingest, marts, monitors
 from gridshift.warehouse.layout import Warehouse
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file once as it lands, with a restart between the earlier and the later files."""
-    uploads = Dataset(spark, data_dir).uploads
-    landed_at = F.unix_seconds("landed_at")
-    is_early = landed_at <= uploads.agg(F.avg(landed_at)).head()[0]
-    inbox, warehouse = Dataset(spark, scratch_folder(spark, "inbox")), Warehouse.scratch(spark)
-    for landed in (is_early, ~is_early):
-        uploads.where(landed).write.mode("append").parquet(inbox.path_of("landing_files"))
-        lines = jsonl.upload_lines(inbox.stream("landing_files"))
-        ingest.LandingIngest(warehouse).start(lines, availableNow=True).awaitTermination()
-    return warehouse.raw.read()
+    """Load each JSON-lines file into the raw table once, as it lands."""
+    job = ingest.LandingIngest(Warehouse.scratch(spark))
+    return job.catch_up(jsonl.upload_lines(Dataset(spark, data_dir).stream("landing_files")))
 
 
 def stream_payload_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from gridshift.domain import Study
 from gridshift.operators import assertions
 from gridshift.plans import marts, staging
+from gridshift.sources import catalog_csv
 from gridshift.warehouse import layout
 from gridshift.warehouse.layout import Relation, Warehouse
 
 Relations = dict[Relation, DataFrame]
 
 
+def load_catalog(warehouse: Warehouse, csv_path: str) -> DataFrame:
+    """Replace the lookup table by the hand-kept CSV file, test it and return it as stored."""
+    catalog = catalog_csv.read_catalog(warehouse.spark, csv_path)
+    return warehouse.publish_tested(layout.SERIES_CATALOG, catalog)
+
+
 def derive(
     raw: DataFrame,
     catalog: DataFrame,

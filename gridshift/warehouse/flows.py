@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from datetime import date
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -21,20 +22,9 @@ class RefreshFailed(RuntimeError):
     """A stage of the daily refresh failed; the stages after it did not run."""
 
 
-def land_and_load(warehouse: Warehouse, archive: Archive) -> int:
-    """Land the runs' points as JSON-lines files and append those files to the raw table.
-
-    Each call lands under a folder of its own, so that it lists and loads only its own files.
-    """
-    landing_path = f"{warehouse.root}/landing/{uuid.uuid4().hex}"
-    fetch.land(archive, landing_path)
-    lines = jsonl.folder_lines(warehouse.spark, landing_path)
-    return load.load_lines(lines, warehouse.raw, warehouse.quarantine)
-
-
-def backfill(warehouse: Warehouse, archive: Archive, catalog: DataFrame, study: Study) -> DataFrame:
-    """Load all backfill runs, build every region's generation and mix, and return the mix."""
-    land_and_load(warehouse, archive.backfills())
+def backfill(warehouse: Warehouse, runs: Archive, catalog: DataFrame, study: Study) -> DataFrame:
+    """Land and load the runs, build every region's generation and mix, and return the mix."""
+    _load(warehouse, _land(warehouse, runs))
     raw = warehouse.raw.read()
     clean = staging.clean_points(raw.where(raw["resolution"] == "day"))
     generation = marts.regional_generation(clean, catalog, study)
@@ -43,22 +33,39 @@ def backfill(warehouse: Warehouse, archive: Archive, catalog: DataFrame, study:
 
 
 def refresh(
-    warehouse: Warehouse,
-    archive: Archive,
-    catalog: DataFrame,
-    study: Study,
-    run_date: date | None = None,
+    warehouse: Warehouse, runs: Archive, catalog: DataFrame, study: Study
 ) -> build.Relations:
-    """Load the daily runs of ``run_date``, or all of them, then rebuild and test the marts.
+    """Land and load the runs, usually one day's, then rebuild and test the marts.
 
-    A run without dates of its own is for the day before it started.
+    It is safe to repeat after a failure: rows that are loaded twice are settled in staging.
     """
-    stage = "load"
-    try:
-        land_and_load(warehouse, archive.daily_runs(run_date))
-        stage = "transform"
+    first, last = runs.days()
+    days = str(first or "no run") if first == last else f"{first} to {last}"
+    with _stage("fetch", days):
+        landing_path = _land(warehouse, runs)
+    with _stage("load", days):
+        _load(warehouse, landing_path)
+    with _stage("transform", days):
         return build.rebuild(warehouse, warehouse.raw.read(), catalog, study)
+
+
+def _land(warehouse: Warehouse, runs: Archive) -> str:
+    """Each flow lands under a folder of its own, so that it lists and loads only its own files."""
+    landing_path = f"{warehouse.root}/landing/{uuid.uuid4().hex}"
+    fetch.land(runs, landing_path)
+    return landing_path
+
+
+def _load(warehouse: Warehouse, landing_path: str) -> None:
+    lines = jsonl.folder_lines(warehouse.spark, landing_path)
+    load.load_lines(lines, warehouse.raw, warehouse.quarantine)
+
+
+@contextmanager
+def _stage(name: str, days: str) -> Iterator[None]:
+    try:
+        yield
     except Exception as error:
-        message = f"the refresh for {run_date or 'all run dates'} failed in its {stage} stage"
+        message = f"the refresh for {days} failed in its {name} stage"
         log.error(message)
         raise RefreshFailed(message) from error

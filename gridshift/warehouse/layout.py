@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from gridshift.operators import assertions
+from gridshift.sources.dataset import Dataset
 from gridshift.sources.storage import scratch_folder
 from gridshift.sources.table import Table
 
@@ -72,12 +73,13 @@ class Warehouse:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, starting_from: DataFrame | None = None) -> Self:
-        """A new warehouse in the shared scratch space, empty or with a copy of some raw rows."""
-        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        if starting_from is not None:
-            warehouse.raw.append(starting_from)
-        return warehouse
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty warehouse in the shared scratch space."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
+    def adopt_raw_points(self, data: Dataset) -> None:
+        """Start the raw table from a dataset's raw points, without copying them."""
+        self.raw.adopt(data.path_of("raw_points"), data.raw_points.schema)
 
     def table(
         self, name: str, partition_by: str | None = None, cluster_by: tuple[str, ...] = ()
@@ -100,12 +102,16 @@ class Warehouse:
         """The record of which backfill runs went into which load."""
         return self.table("backfill_ledger")
 
+    def table_of(self, relation: Relation) -> Table:
+        """Where a relation is stored."""
+        return self.table(relation.name, relation.partition_by, relation.cluster_by)
+
     def publish(self, relation: Relation, rows: DataFrame) -> DataFrame:
         """Replace the relation's table or session view by ``rows``, and return it as stored."""
         if relation.materialized == "view":
             rows.createOrReplaceTempView(relation.name)
             return self.spark.table(relation.name)
-        table = self.table(relation.name, relation.partition_by, relation.cluster_by)
+        table = self.table_of(relation)
         table.replace(rows)
         return table.read()
 

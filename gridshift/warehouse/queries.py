@@ -10,21 +10,13 @@ from gridshift.ingest import load
 from gridshift.ingest.archive import Archive
 from gridshift.operators.merge import SHARD
 from gridshift.plans import marts, staging
-from gridshift.sources import catalog_csv, jsonl
+from gridshift.sources import jsonl
 from gridshift.sources.dataset import RAW_COLUMNS, Dataset
 from gridshift.sources.storage import scratch_folder
 from gridshift.warehouse import build, flows, layout, maintenance, price_refresh
 from gridshift.warehouse.layout import Warehouse
 
 
-def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the series lookup as CSV, load that file into the lookup table and test it."""
-    csv_path = scratch_folder(spark, "catalog-csv")
-    catalog_csv.write_catalog(Dataset(spark, data_dir).catalog, csv_path)
-    catalog = catalog_csv.read_catalog(spark, csv_path)
-    return Warehouse.scratch(spark).publish_tested(layout.SERIES_CATALOG, catalog)
-
-
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: one latest, non-null value per id, region and instant."""
     clean = staging.clean_points(Dataset(spark, data_dir).raw_points)
@@ -78,16 +70,17 @@ def warehouse_build(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT
 def backfill_to_mix(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """The backfill from responses through landing files and raw table to each region's mix."""
     data = Dataset(spark, data_dir)
-    mix = flows.backfill(Warehouse.scratch(spark), Archive.of(data), data.catalog, study)
+    runs = Archive.of(data).backfills()
+    mix = flows.backfill(Warehouse.scratch(spark), runs, data.catalog, study)
     keys = ["region", "filter_id", "comparison_window"]
     return mix.select(*keys, "energy_source", "avg_gwh_per_day", "days_in_period")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """The scheduled flow: land and append the daily runs, rebuild the marts, return the prices."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, starting_from=data.raw_points)
-    relations = flows.refresh(warehouse, Archive.of(data), data.catalog, study)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.adopt_raw_points(data)
+    relations = flows.refresh(warehouse, Archive.of(data).daily_runs(), data.catalog, study)
     return relations[layout.DAILY_PRICES].select(
         "date", "de_avg_price_eur_mwh", "fr_avg_price_eur_mwh", "de_fr_price_spread"
     )
@@ -109,9 +102,10 @@ def range_by_source(
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the raw table to one row per point, leaving the staging view's values as they are."""
-    compacted = Warehouse.scratch(spark).raw
-    maintenance.compact(Dataset(spark, data_dir).raw_points, compacted)
-    return compacted.read()
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt_raw_points(Dataset(spark, data_dir))
+    maintenance.compact(warehouse.raw)
+    return warehouse.raw.read()
 
 
 def raw_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
