@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.domain import DAILY_SERIES, SERIES, Study
+from gridshift.domain import DAILY_SERIES, POINT, SERIES, Study
 from gridshift.functions import clock
 from gridshift.functions.labels import phaseout_period
 from gridshift.plans.staging import with_catalog
@@ -65,3 +65,24 @@ def profiles(points: DataFrame, study: Study) -> DataFrame:
         )
         .agg(F.count("*").alias("points"), F.avg("value").alias("mean_value"))
     )
+
+
+def ramps(points: DataFrame, study: Study) -> DataFrame:
+    """How far each series moves from one interval to the next, before and after the cut-off.
+
+    Steeper ramps need more flexible plants. Points on either side of a gap make no ramp.
+    """
+    fine = _fine_points(points)
+    next_ms = (F.col("timestamp_ms") + clock.step_ms()).alias("timestamp_ms")
+    earlier = fine.select(*SERIES, next_ms, F.col("value").alias("earlier"))
+    ramp = F.col("value") - F.col("earlier")
+    return (
+        fine.join(earlier, list(POINT))
+        .groupBy(*SERIES, phaseout_period(F.col("date"), study))
+        .agg(
+            F.count("*").alias("ramps"),
+            F.avg(F.abs(ramp)).alias("mean_abs_ramp"),
+            F.min(ramp).alias("min_ramp"),
+            F.max(ramp).alias("max_ramp"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshift.domain import BASELINE_PRICE_ID, HOME_PRICE_ID, POINT, PRICE_IDS, SERIES, Study
-from gridshift.functions.clock import HOUR_MS, local_date, next_midnight_ms, step_ms
+from gridshift.functions.clock import local_date, next_midnight_ms, step_ms
 from gridshift.functions.labels import is_energy, is_generation, phaseout_period
 from gridshift.operators import sequences
 from gridshift.plans.marts import TRAILING_ROWS, trailing_frame
@@ -158,9 +158,9 @@ def interval_values(points: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def negative_episodes(points: DataFrame) -> DataFrame:
-    """The unbroken spells of negative prices. Daily points may be 25 hours apart in autumn."""
+    """The unbroken spells of negative prices."""
     prices = points.where(F.col("filter_id").isin(*PRICE_IDS))
-    runs = sequences.unbroken_runs(prices, F.col("value") < 0, step_ms(day_ms=25 * HOUR_MS))
+    runs = sequences.unbroken_runs(prices, F.when(F.col("value") < 0, True))
     return runs.withColumnsRenamed({"min_value": "min_price", "mean_value": "mean_price"})
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshift.analysis import daily, generation, intraday, prices, shapes, studies
+from gridshift.analysis import daily, generation, intraday, prices, shapes, studies, system
 from gridshift.domain import ENERGY_IDS, PHASE_OUT, PRICE_IDS, Study
 from gridshift.functions.clock import on_dates
+from gridshift.functions.labels import is_generation
 from gridshift.operators import sequences
 from gridshift.plans import marts, staging
 from gridshift.sources.dataset import Dataset
@@ -124,6 +125,12 @@ def study_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.price_effects(data.studies, staging.daily_price_pairs(data.raw_points))
 
 
+def study_event_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved study's price spread in four-week steps, to see when it began to move."""
+    data = Dataset(spark, data_dir)
+    return studies.event_curves(data.studies, staging.daily_price_pairs(data.raw_points))
+
+
 def season_matched_delta(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Each series' change, free of season and weekday: every day against 52 weeks earlier."""
     raw = Dataset(spark, data_dir).raw_points
@@ -173,6 +180,11 @@ def intraday_profile(spark: SparkSession, data_dir: str, study: Study = PHASE_OU
     return intraday.profiles(staging.current_points(Dataset(spark, data_dir).raw_points), study)
 
 
+def ramp_rates(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
+    """How steeply every fine series moves between intervals, before and after the cut-off."""
+    return intraday.ramps(staging.current_points(Dataset(spark, data_dir).raw_points), study)
+
+
 def duration_curve(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Exact load, output and price duration curves, before and after the cut-off."""
     points = staging.current_points(Dataset(spark, data_dir).raw_points)
@@ -190,3 +202,24 @@ def approx_value_quantiles(
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long series thinned for charts to each week's first, last, lowest and highest point."""
     return shapes.downsample(staging.current_points(Dataset(spark, data_dir).raw_points))
+
+
+def carbon_intensity(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
+    """Every region's estimated CO2 emissions per day and per kWh, before and after."""
+    data = Dataset(spark, data_dir)
+    means = generation.window_means(staging.window_values(data.raw_points, study))
+    return system.carbon_intensity(staging.with_catalog(means, data.catalog, only=is_generation()))
+
+
+def renewable_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of three days or more in which renewables met under 30% of consumption."""
+    data = Dataset(spark, data_dir)
+    days = staging.market_days(staging.daily_values(data.raw_points), data.catalog)
+    return system.renewable_droughts(days)
+
+
+def merit_order_curve(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
+    """Every region's mean price by residual load, before and after the cut-off."""
+    data = Dataset(spark, data_dir)
+    days = staging.market_days(staging.daily_values(data.raw_points), data.catalog)
+    return system.merit_order(days, study)

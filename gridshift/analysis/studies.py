@@ -11,6 +11,7 @@ from gridshift.functions.numeric import or_zero
 from gridshift.operators.ranges import range_statistics
 
 _MATCHED_LAG_DAYS = 52 * 7
+_PERIOD_DAYS = 4 * 7
 
 
 def _study_sides(studies: DataFrame, daily: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,10 +50,9 @@ def compare_series(studies: DataFrame, daily: DataFrame) -> DataFrame:
 
 def price_effects(studies: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each saved study's difference in differences: the change of the mean price spread."""
-    spreads = pairs.select("region", "date", F.col("spread").alias("value"))
     before, after = (F.col(f"variance_{s}") / F.col(f"days_{s}") for s in ("before", "after"))
     return (
-        studies.join(_study_sides(studies, spreads, by=[]), "study_id", "left")
+        studies.join(_study_sides(studies, _spreads(pairs), by=[]), "study_id", "left")
         .select(
             "study_id",
             "days_before",
@@ -64,6 +64,33 @@ def price_effects(studies: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def event_curves(studies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each saved study's mean price spread in the four-week periods around its cut-off.
+
+    Period 0 starts on the cut-off, and ``change`` is measured from period -1. A difference in
+    differences deserves trust only if the curve is flat up to there.
+    """
+    periods = WINDOW_DAYS // _PERIOD_DAYS
+    first = F.col("cutoff_date") + F.col("period") * _PERIOD_DAYS
+    windows = studies.withColumn("period", F.explode(F.lit(list(range(-periods, periods))))).select(
+        "study_id",
+        "region",
+        "period",
+        F.greatest(first, "start_date").alias("first_date"),
+        F.least(first + (_PERIOD_DAYS - 1), "end_date").alias("last_date"),
+    )
+    statistics = range_statistics(_spreads(pairs), windows, on=["region"])
+    on_eve = F.max(F.when(F.col("period") == -1, F.col("mean")))
+    change = F.col("mean") - on_eve.over(Window.partitionBy("study_id"))
+    return windows.join(statistics, ["region", "first_date", "last_date"]).select(
+        "study_id", "period", "days", F.col("mean").alias("mean_spread"), change.alias("change")
+    )
+
+
+def _spreads(pairs: DataFrame) -> DataFrame:
+    return pairs.select("region", "date", F.col("spread").alias("value"))
+
+
 def matched_days(daily: DataFrame, study: Study) -> DataFrame:
     """Each day after the cut-off against the same weekday 52 weeks earlier, per series."""
     day, value = F.col("date"), F.col("value")

@@ -1,10 +1,17 @@
 """Which series the raw table holds, where they have holes and how late their points came."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshift.domain import POINT, RESOLUTIONS, SERIES
-from gridshift.functions.clock import HOUR_MS, local_date, local_midnight_ms, local_month, step_ms
+from gridshift.functions.clock import (
+    HOUR_MS,
+    local_date,
+    local_midnight_ms,
+    local_month,
+    step_ms,
+    utc_date,
+)
 from gridshift.operators.gaps import absent_runs
 from gridshift.operators.latest import with_values
 from gridshift.plans.staging import with_catalog
@@ -60,6 +67,59 @@ def gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def refetch_requests(holes: DataFrame) -> DataFrame:
+    """The ranges of UTC days to fetch again for ``holes`` from ``gaps``; adjacent days are joined.
+
+    The holes are first summed up per day, so the calendar bounds the window over a series.
+    """
+    # Market midnight lies late in the UTC day before, in winter as in summer.
+    last_slot_ms = F.col("gap_end_ms") - step_ms()
+    by_day = Window.partitionBy(*SERIES).orderBy("day")
+    continues = F.datediff("day", F.lag("end_date").over(by_day)) <= 1
+    return (
+        holes.groupBy(*SERIES, utc_date(F.timestamp_millis("gap_start_ms")).alias("day"))
+        .agg(
+            utc_date(F.timestamp_millis(F.max(last_slot_ms))).alias("end_date"),
+            F.count("*").alias("gaps"),
+            F.sum("missing_slots").alias("missing_slots"),
+        )
+        .withColumn("opening_day", F.when(continues, None).otherwise(F.col("day")))
+        .withColumn("start_date", F.max("opening_day").over(by_day))
+        .groupBy(*SERIES, "start_date")
+        .agg(
+            F.max("end_date").alias("end_date"),
+            F.sum("gaps").alias("gaps"),
+            F.sum("missing_slots").alias("missing_slots"),
+        )
+    )
+
+
+def misfiled(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per series and ``problem``, the rows whose key keeps them apart from those they belong with.
+
+    The marts miss an unknown id or a region in lower case, and count a point off its grid twice.
+    """
+    instant = F.col("timestamp_ms")
+    on_grid = F.when(F.col("resolution") == "day", instant == local_midnight_ms(local_date()))
+    problems = {
+        "uncatalogued_id": F.col("category").isNull(),
+        "region_not_upper_case": F.col("region") != F.upper("region"),
+        "off_grid_timestamp": ~on_grid.otherwise(instant % step_ms() == 0),
+    }
+    found = F.array_compact(F.array(*(F.when(test, name) for name, test in problems.items())))
+    return (
+        with_catalog(raw, catalog)
+        .where(F.greatest(*problems.values()))
+        .withColumn("problem", F.explode(found))
+        .groupBy(*SERIES, "problem")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.min(instant).alias("first_ms"),
+            F.max(instant).alias("last_ms"),
+        )
+    )
+
+
 def arrival_delays(raw: DataFrame) -> DataFrame:
     """The hours from a point's start to its first value, per region, resolution and month.
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridshift.audits import coverage, landing, revisions, sketches, values
+from gridshift.domain import PHASE_OUT, Study
 from gridshift.plans import staging
 from gridshift.sources.dataset import Dataset
 from gridshift.warehouse.layout import Warehouse
@@ -41,6 +42,17 @@ def points_as_of(
     return revisions.as_of(Dataset(spark, data_dir).raw_points, instant)
 
 
+def mix_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = PHASE_OUT,
+    reported_at: datetime = datetime(2024, 5, 1, tzinfo=UTC),
+) -> DataFrame:
+    """How far revisions and late points have moved the before/after means since a report."""
+    data = Dataset(spark, data_dir)
+    return revisions.restated_mix(data.raw_points, data.catalog, study, reported_at)
+
+
 def duplicate_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date and id: the rows that were new, revised, confirmed, null or loaded twice."""
     return revisions.load_classes(Dataset(spark, data_dir).raw_points)
@@ -62,6 +74,17 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gaps(Dataset(spark, data_dir).raw_points)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch requests, as ranges of UTC days, that would fill every gap."""
+    return coverage.refetch_requests(coverage.gaps(Dataset(spark, data_dir).raw_points))
+
+
+def misfiled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series with rows under an unknown id, a misspelt region or a time off their grid."""
+    data = Dataset(spark, data_dir)
+    return coverage.misfiled(data.raw_points, data.catalog)
+
+
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long points took to arrive with a value, per region, resolution and month."""
     return coverage.arrival_delays(Dataset(spark, data_dir).raw_points)
@@ -72,6 +95,11 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.outliers(staging.daily_values(Dataset(spark, data_dir).raw_points))
 
 
+def stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a series repeats one value, as a frozen feed does."""
+    return values.stuck_runs(staging.current_points(Dataset(spark, data_dir).raw_points))
+
+
 def approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct points per id as loads pile up, estimated from stored monthly sketches."""
     stored = Warehouse.scratch(spark).table("point_sketches")

@@ -1,14 +1,18 @@
 """How the values of points changed from fetch to fetch."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.domain import INSTANT, POINT, RESOLUTIONS
-from gridshift.functions.numeric import or_zero
+from gridshift.domain import DAILY_SERIES, INSTANT, POINT, RESOLUTIONS, Study
+from gridshift.functions.clock import on_dates
+from gridshift.functions.labels import comparison_window, is_energy
+from gridshift.functions.numeric import MWH_PER_GWH, or_zero
 from gridshift.operators.hot_keys import SLICE, SLICE_ROWS, slice_hot_keys, with_neighbours
 from gridshift.operators.latest import winning_fetch, with_values
+from gridshift.plans.staging import day_points
 
 
 def history(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -39,14 +43,30 @@ def as_of(raw: DataFrame, instant: datetime) -> DataFrame:
     """Each staged value now and as it stood at ``instant``, and how the two differ."""
     then, now = F.col("value_then"), F.col("value_now")
     change = F.when(then.isNull(), "added").when(then != now, "revised").otherwise("same")
+    return _then_and_now(with_values(raw), INSTANT, instant).withColumn("change", change)
+
+
+def restated_mix(raw: DataFrame, catalog: DataFrame, study: Study, instant: datetime) -> DataFrame:
+    """Each source's mean per comparison window, as reported at ``instant`` and as it is now."""
+    points = day_points(raw.where(on_dates(study.windows_start, study.windows_end)))
+    energy = points.join(catalog.where(is_energy()), "filter_id", "left_semi")
     return (
-        with_values(raw)
-        .groupBy(*INSTANT)
+        _then_and_now(energy, [*DAILY_SERIES, "date"], instant)
+        .groupBy("region", "filter_id", comparison_window(F.col("date"), study))
         .agg(
-            winning_fetch(among=F.col("fetched_at") <= instant)["value"].alias("value_then"),
-            winning_fetch()["value"].alias("value_now"),
+            F.count("value_then").alias("days_then"),
+            F.count("value_now").alias("days_now"),
+            (F.avg("value_then") / MWH_PER_GWH).alias("gwh_per_day_then"),
+            (F.avg("value_now") / MWH_PER_GWH).alias("gwh_per_day_now"),
         )
-        .withColumn("change", change)
+        .withColumn("restated_by", F.col("gwh_per_day_now") - F.col("gwh_per_day_then"))
+    )
+
+
+def _then_and_now(valued: DataFrame, keys: Sequence[str], instant: datetime) -> DataFrame:
+    return valued.groupBy(*keys).agg(
+        winning_fetch(among=F.col("fetched_at") <= instant)["value"].alias("value_then"),
+        winning_fetch()["value"].alias("value_now"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridshift.domain import DAILY_SERIES
 from gridshift.functions.evaluation import once
 from gridshift.functions.numeric import MADS_PER_SIGMA, median_of_sorted
+from gridshift.operators.sequences import unbroken_runs
 
 
 def outliers(
@@ -37,3 +38,12 @@ def outliers(
         .where((mad > 0) & (distance > limit * mad))
         .select(*DAILY_SERIES, "date", "value", "median", "mad")
     )
+
+
+def stuck_runs(points: DataFrame, min_points: int = 4) -> DataFrame:
+    """The runs in which a series repeats one value, as it does when a meter's feed freezes.
+
+    Zero is left out: plants do stand still. ``points`` are the current points.
+    """
+    runs = unbroken_runs(points, F.nullif("value", F.lit(0.0)), min_points)
+    return runs.drop("mean_value").withColumnRenamed("min_value", "value")

@@ -24,7 +24,7 @@ _VARIANCE_FLOOR = 0.01
 
 
 def score_days(days: DataFrame) -> DataFrame:
-    """Score each of ``features.market_days`` on the measures that it has.
+    """Score each of ``staging.market_days`` on the measures that it has.
 
     ``score`` is the distance in standard deviations and ``single_score`` the largest that one
     measure reaches alone. ``suspect`` is the measure that fits the others worst. ``joint_only``

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridshift.domain import Study
 from gridshift.functions.clock import is_weekend
 from gridshift.functions.numeric import clamp, or_zero
-from gridshift.models.features import priced_days
+from gridshift.plans.staging import priced_days
 from gridshift.sources.storage import materialize
 
 # Rounding the weights hides the order in which the executors' sums arrived.

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from gridshift.domain import Study
 from gridshift.functions.numeric import MWH_PER_GWH
-from gridshift.models.features import priced_days
 from gridshift.operators.regression import least_squares
+from gridshift.plans.staging import priced_days
 
 
 def price_regression(days: DataFrame, study: Study, min_days: int = 15) -> DataFrame:
     """Per region: the price explained by consumption, renewable output and a step at the cut-off.
 
-    Energy is in GWh. A region needs ``min_days`` of ``features.market_days`` on each side.
+    Energy is in GWh. A region needs ``min_days`` of ``staging.market_days`` on each side.
     """
     is_after = F.col("date") >= study.cutoff
     examples = priced_days(days).withColumns(

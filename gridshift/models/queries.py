@@ -13,13 +13,12 @@ from gridshift.models import (
     series,
     synthetic,
 )
-from gridshift.models.features import market_days
 from gridshift.plans import staging
 from gridshift.sources.dataset import Dataset
 
 
 def _market_days(data: Dataset) -> DataFrame:
-    return market_days(staging.daily_values(data.raw_points), data.catalog)
+    return staging.market_days(staging.daily_values(data.raw_points), data.catalog)
 
 
 def mix_change_uncertainty(
@@ -92,5 +91,5 @@ def synthetic_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's generation and prices against a blend of regions that had no shutdown."""
     data = Dataset(spark, data_dir)
     daily = staging.daily_values(data.raw_points)
-    shutdowns = generation.shutdowns(daily, data.catalog)
-    return synthetic.estimate_effects(data.studies, market_days(daily, data.catalog), shutdowns)
+    days = staging.market_days(daily, data.catalog)
+    return synthetic.estimate_effects(data.studies, days, generation.shutdowns(daily, data.catalog))

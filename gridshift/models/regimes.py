@@ -5,8 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.analysis.generation import category_sum
-from gridshift.functions.labels import is_generation
+from gridshift.functions.labels import category_sum, is_generation
 from gridshift.functions.numeric import or_zero
 from gridshift.plans.staging import with_catalog
 from gridshift.sources.storage import materialize

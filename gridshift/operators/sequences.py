@@ -7,11 +7,11 @@ block. Their input has one row per point: the series key, ``timestamp_ms`` and `
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridshift.domain import POINT, SERIES
-from gridshift.functions.clock import step_ms
+from gridshift.functions.clock import HOUR_MS, step_ms
 from gridshift.functions.numeric import or_zero
 
 # Six weeks of quarter hours, half a year of hours or eleven years of days.
@@ -96,29 +96,36 @@ def exponential_mean(points: DataFrame, span: int, block_steps: int = BLOCK_STEP
 
 
 def unbroken_runs(
-    points: DataFrame, condition: Column, max_gap_ms: Column, block_steps: int = BLOCK_STEPS
+    points: DataFrame, label: Column, min_points: int = 1, block_steps: int = BLOCK_STEPS
 ) -> DataFrame:
-    """The maximal runs of consecutive points that meet ``condition``.
+    """The maximal runs of consecutive points that have the same ``label``.
 
-    A point that fails it ends a run, and so does a pause above ``max_gap_ms``, which must be
-    shorter than a block. Each run has first_ms, last_ms, points, min_value and mean_value.
+    A point with a null label is in no run, and a pause of more than one step ends a run. Each
+    run has first_ms, last_ms, points, min_value and mean_value.
     """
+    # Daily points are 25 hours apart when the clocks go back.
+    max_gap_ms = step_ms(day_ms=25 * HOUR_MS)
+
+    def follows_on(window: WindowSpec, first_ms: str, last_ms: str) -> Column:
+        is_near = F.col(first_ms) - F.lag(last_ms).over(window) <= max_gap_ms
+        return is_near & (F.col("label") == F.lag("label").over(window))
+
     in_block = Window.partitionBy(*_BLOCK).orderBy("timestamp_ms")
     instant = F.col("timestamp_ms")
-    previous = F.lag(instant).over(in_block)
-    extends_run = F.lag(condition).over(in_block) & (instant - previous <= max_gap_ms)
+    extends_run = follows_on(in_block, "timestamp_ms", "timestamp_ms")
     pieces = (
         _in_blocks(points, block_steps)
+        .withColumn("label", label)
         .withColumns(
             {
                 "start_ms": F.when(extends_run, None).otherwise(instant),
-                "opens_block": previous.isNull(),
+                "opens_block": F.lag(instant).over(in_block).isNull(),
                 "closes_block": F.lead(instant).over(in_block).isNull(),
             }
         )
         .withColumn("first_ms", F.max("start_ms").over(in_block))
-        .where(condition)
-        .groupBy(*_BLOCK, "first_ms")
+        .where(F.col("label").isNotNull())
+        .groupBy(*_BLOCK, "first_ms", "label")
         .agg(
             F.max(instant).alias("last_ms"),
             F.count("*").alias("points"),
@@ -130,15 +137,14 @@ def unbroken_runs(
     )
 
     # At most two pieces per block touch a seam. Every other piece is a window of its own.
-    apart = F.when(~F.col("opens_block") & ~F.col("closes_block"), F.col("first_ms"))
+    at_seam = F.col("opens_block") | F.col("closes_block")
+    is_long = F.col("points") >= min_points
     seams = Window.partitionBy(*SERIES, "apart").orderBy("first_ms")
-    extends_piece = (
-        F.col("opens_block")
-        & F.lag("closes_block").over(seams)
-        & (F.col("first_ms") - F.lag("last_ms").over(seams) <= max_gap_ms)
-    )
+    across_seam = F.col("opens_block") & F.lag("closes_block").over(seams)
+    extends_piece = across_seam & follows_on(seams, "first_ms", "last_ms")
     return (
-        pieces.withColumn("apart", apart)
+        pieces.where(at_seam | is_long)
+        .withColumn("apart", F.when(~at_seam, F.col("first_ms")))
         .withColumn("start_ms", F.when(extends_piece, None).otherwise(F.col("first_ms")))
         .withColumn("first_ms", F.max("start_ms").over(seams))
         .groupBy(*SERIES, "apart", "first_ms")
@@ -148,5 +154,6 @@ def unbroken_runs(
             F.min("min_value").alias("min_value"),
             (F.sum("total") / F.sum("points")).alias("mean_value"),
         )
+        .where(is_long)
         .drop("apart")
     )

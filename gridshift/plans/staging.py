@@ -9,9 +9,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.domain import BASELINE_PRICE_ID, DAILY_SERIES, HOME_PRICE_ID, INSTANT, POINT, Study
+from gridshift.domain import (
+    BASELINE_PRICE_ID,
+    CONSUMPTION_ID,
+    DAILY_SERIES,
+    HOME_PRICE_ID,
+    INSTANT,
+    POINT,
+    Study,
+)
 from gridshift.functions.clock import local_date, on_dates
-from gridshift.functions.labels import comparison_window
+from gridshift.functions.labels import category_sum, comparison_window, is_generation
 from gridshift.operators.latest import (
     first_per_key,
     keep_latest,
@@ -50,7 +58,8 @@ def current_points(raw: DataFrame) -> DataFrame:
     return keep_latest(raw, POINT).drop("fetched_at")
 
 
-def _day_points(raw: DataFrame) -> DataFrame:
+def day_points(raw: DataFrame) -> DataFrame:
+    """The raw 'day' rows that have a value, with their market ``date``."""
     return with_values(raw).where(F.col("resolution") == "day").withColumn("date", local_date())
 
 
@@ -60,7 +69,7 @@ def daily_values(raw: DataFrame) -> DataFrame:
     However often it was fetched, a daily series has at most 366 rows a year here. That bound is
     what lets the analyses hold one daily series in one window or group.
     """
-    return keep_latest(_day_points(raw), [*DAILY_SERIES, "date"]).drop("fetched_at")
+    return keep_latest(day_points(raw), [*DAILY_SERIES, "date"]).drop("fetched_at")
 
 
 def window_values(raw: DataFrame, study: Study) -> DataFrame:
@@ -76,7 +85,7 @@ def daily_columns(raw: DataFrame, columns: Mapping[str, int]) -> DataFrame:
     """
     filter_id = F.col("filter_id")
     cells = [winning_fetch(filter_id == id_)["value"].alias(name) for name, id_ in columns.items()]
-    points = _day_points(raw).where(filter_id.isin(*columns.values()))
+    points = day_points(raw).where(filter_id.isin(*columns.values()))
     return points.groupBy("region", "date").agg(*cells)
 
 
@@ -107,3 +116,31 @@ def with_catalog(rows: DataFrame, catalog: DataFrame, only: Column | None = None
     if only is None:
         return rows.join(names, "filter_id", "left")
     return rows.join(names.where(only), "filter_id")
+
+
+def market_days(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per region and date: the home ``price``, ``consumption`` and generation, in all and by kind.
+
+    ``daily`` are the daily values. Whatever the region did not report on that date is null.
+    """
+
+    def value_of(filter_id: int) -> Column:
+        return F.max(F.when(F.col("filter_id") == filter_id, F.col("value")))
+
+    return (
+        with_catalog(daily, catalog)
+        .groupBy("region", "date")
+        .agg(
+            value_of(HOME_PRICE_ID).alias("price"),
+            value_of(CONSUMPTION_ID).alias("consumption"),
+            F.sum(F.when(is_generation(), F.col("value"))).alias("generation"),
+            category_sum("generation_renewable").alias("renewable"),
+            category_sum("generation_fossil").alias("fossil"),
+            category_sum("generation_nuclear").alias("nuclear"),
+        )
+    )
+
+
+def priced_days(days: DataFrame) -> DataFrame:
+    """The market days that have a price, consumption and renewable output."""
+    return days.dropna(subset=["price", "consumption", "renewable"])

@@ -52,6 +52,15 @@ def rebuild(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame, study: Stu
     return relations
 
 
+def stored(warehouse: Warehouse) -> Relations:
+    """The six relations as the last build left them, with the view over today's raw table."""
+    return {
+        layout.SERIES_CATALOG: warehouse.catalog,
+        layout.CLEAN_POINTS: staging.clean_points(warehouse.raw.read()),
+        **{mart: warehouse.table_of(mart).read() for mart in layout.MARTS},
+    }
+
+
 def outcomes(relations: Relations) -> DataFrame:
     """One row per declared data test, with its number of failures."""
     return reduce(DataFrame.union, (relation.test(rows) for relation, rows in relations.items()))

@@ -55,6 +55,8 @@ DAILY_PRICES = Relation(
     cluster_by=("date",),
 )
 
+MARTS = (DAILY_GENERATION, DAILY_PRICES_BASE, GENERATION_MIX, DAILY_PRICES)
+
 # The generation and mix marts for all regions instead of the home region.
 REGIONAL_GENERATION = Relation(
     "regional_generation",
@@ -102,6 +104,16 @@ class Warehouse:
         """The record of which backfill runs went into which load."""
         return self.table("backfill_ledger")
 
+    @property
+    def incremental_prices(self) -> Table:
+        """The daily price averages that are repaired after each load rather than rebuilt."""
+        return self.table("incremental_prices", cluster_by=("date",))
+
+    @property
+    def catalog(self) -> DataFrame:
+        """The series lookup as last loaded."""
+        return self.table_of(SERIES_CATALOG).read()
+
     def table_of(self, relation: Relation) -> Table:
         """Where a relation is stored."""
         return self.table(relation.name, relation.partition_by, relation.cluster_by)

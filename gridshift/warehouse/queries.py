@@ -11,7 +11,7 @@ from gridshift.ingest.archive import Archive
 from gridshift.operators.merge import SHARD
 from gridshift.plans import marts, staging
 from gridshift.sources import jsonl
-from gridshift.sources.dataset import RAW_COLUMNS, Dataset
+from gridshift.sources.dataset import Dataset
 from gridshift.sources.storage import scratch_folder
 from gridshift.warehouse import build, flows, layout, maintenance, price_refresh
 from gridshift.warehouse.layout import Warehouse
@@ -112,7 +112,7 @@ def raw_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw table to keyed JSON-lines files and read it back without loss."""
     export_path = scratch_folder(spark, "export")
     maintenance.export(Dataset(spark, data_dir).raw_points, export_path)
-    return jsonl.read_points(spark, export_path).select(*RAW_COLUMNS)
+    return jsonl.read_points(spark, export_path)
 
 
 def points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def incremental_price_refresh(
 ) -> DataFrame:
     """Build the price mart from the early loads, then repair it from the later ones."""
     raw = Dataset(spark, data_dir).raw_points
-    mart = Warehouse.scratch(spark).table("incremental_prices", cluster_by=("date",))
+    mart = Warehouse.scratch(spark).incremental_prices
     price_refresh.refresh_prices(mart, raw, study, through=first_load_through)
     price_refresh.refresh_prices(mart, raw, study)
     touched = F.col("refreshed_through") > first_load_through
