@@ -17,13 +17,15 @@ def json_object(text: Column, fields: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value and may return the
     readable part of a cut-off document. So the text is parsed as the first of two array
-    elements: the second is reached only if the text ends exactly where its object does.
+    elements: the second is reached only if the text ends exactly where its object does. It
+    holds the text's hash, so that no text can supply that element itself.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _end: boolean>>", _STRICT_JSON)
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(framed, f"array<struct<{fields}, _seal: bigint>>", _STRICT_JSON)
 
     def first_if_complete(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)["_end"], F.get(pair, 0))
+        return F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0))
 
     return let(parsed, first_if_complete)
 

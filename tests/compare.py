@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's, or with each other, as unordered tables."""
+"""Compare Spark results with DuckDB's, with each other or with plain rows, in any order."""
 
 from pathlib import Path
 
@@ -13,18 +13,30 @@ from gridshift.sources.dataset import SCHEMAS
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL files on a dataset."""
+    return run_statement(sql_of(name), data_dir)
+
+
+def run_statement(sql: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB query over the tables of a dataset."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(connection.sql(sql_of(name)))
+        return pa.table(connection.sql(sql))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls last, of ``columns`` or of all columns."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    ordered = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [tuple(row.values()) for row in ordered.to_pylist()]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [_as_arrow(actual), _as_arrow(expected)]
     found, wanted = ([(field.name, field.type) for field in table.schema] for table in tables)
     assert found == wanted
     frames = [_in_order(table) for table in tables]
@@ -35,6 +47,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [tables[0][n].null_count for n in doubles] == [tables[1][n].null_count for n in doubles]
 
 
+def data_files(path: str | Path) -> set[Path]:
+    """The files that Spark has written under a folder."""
+    return set(Path(path).rglob("part-*"))
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
