@@ -1,4 +1,4 @@
-"""The analyses, each run on a dataset. They are lazy plans and write nothing."""
+"""The analyses, each run on a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -187,8 +187,7 @@ def ramp_rates(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) ->
 
 def duration_curve(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Exact load, output and price duration curves, before and after the cut-off."""
-    points = staging.current_points(Dataset(spark, data_dir).raw_points)
-    return shapes.duration_curves(points, study)
+    return shapes.duration_curves(Dataset(spark, data_dir).raw_points, study)
 
 
 def approx_value_quantiles(

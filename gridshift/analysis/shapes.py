@@ -3,19 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.domain import SERIES, Study
+from gridshift.domain import POINT, SERIES, Study
 from gridshift.functions.clock import local_date
 from gridshift.functions.labels import phaseout_period
+from gridshift.operators.hot_keys import SLICE_ROWS, in_slices
+from gridshift.operators.latest import first_per_key, winner_first, with_values
 from gridshift.operators.quantiles import exact_percentiles
 
 # An approximate quantile is off by at most one thousandth of the ranks.
 _QUANTILE_ACCURACY = 1000
 
 
-def duration_curves(points: DataFrame, study: Study) -> DataFrame:
-    """The exact deciles of each series, before and after the cut-off."""
-    labelled = points.select("*", phaseout_period(local_date(), study))
-    return exact_percentiles(labelled, [*SERIES, "phaseout_period"], range(0, 101, 10))
+def duration_curves(raw: DataFrame, study: Study, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The exact deciles of each series' current points, before and after the cut-off."""
+    keys, order = [*SERIES, "phaseout_period"], ["value", "timestamp_ms"]
+
+    def deciles(sliced: DataFrame) -> DataFrame:
+        points = first_per_key(sliced, POINT, winner_first())
+        return exact_percentiles(points, keys, order, range(0, 101, 10))
+
+    # Slicing the raw rows takes a plain scan; slicing the winners would mean finding them twice.
+    labelled = with_values(raw).select("*", phaseout_period(local_date(), study))
+    return in_slices(labelled, keys, order, deciles, slice_rows)
 
 
 def approximate_quantiles(points: DataFrame, study: Study) -> DataFrame:

@@ -10,25 +10,25 @@ from gridshift.domain import DAILY_SERIES, INSTANT, POINT, RESOLUTIONS, Study
 from gridshift.functions.clock import on_dates
 from gridshift.functions.labels import comparison_window, is_energy
 from gridshift.functions.numeric import MWH_PER_GWH, or_zero
-from gridshift.operators.hot_keys import SLICE, SLICE_ROWS, slice_hot_keys, with_neighbours
+from gridshift.operators.hot_keys import SLICE, SLICE_ROWS, in_slices, with_neighbours
 from gridshift.operators.latest import winning_fetch, with_values
 from gridshift.plans.staging import day_points
 
 
 def history(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per version of a point's value, with the interval in which it was the latest."""
-    fetches = (
-        slice_hot_keys(with_values(raw), POINT, ["fetched_at"], slice_rows)
-        .groupBy(*POINT, SLICE, "fetched_at")
-        .agg(F.max("value").alias("value"))
-    )
+    return in_slices(with_values(raw), POINT, ["fetched_at"], _versions, slice_rows)
+
+
+def _versions(sliced: DataFrame) -> DataFrame:
+    fetches = sliced.groupBy(*POINT, SLICE, "fetched_at").agg(F.max("value").alias("value"))
     starts = (
-        with_neighbours(fetches, POINT, ["fetched_at", "value"])
+        with_neighbours(fetches, POINT, ["fetched_at"], carried=["value"])
         .where(~F.col("value").eqNullSafe(F.col("previous.value")))
         .withColumn("fetches_left", F.col("total") - F.col("position") + 1)
         .select(*fetches.columns, "fetches_left")
     )
-    return with_neighbours(starts, POINT, ["fetched_at", "fetches_left"]).select(
+    return with_neighbours(starts, POINT, ["fetched_at"], carried=["fetches_left"]).select(
         *POINT,
         F.col("position").cast("int").alias("version"),
         "value",
@@ -74,14 +74,15 @@ def load_classes(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per load date and id, how many rows were repeats, nulls, new, confirming or revising."""
     # Null rows sort first, so that they never come between two values of their point.
     order = ["has_value", "fetched_at", "value", "ingestion_date"]
-    distinct = (
-        slice_hot_keys(raw.withColumn("has_value", F.isnotnull("value")), POINT, order, slice_rows)
-        .groupBy(*POINT, SLICE, *order)
-        .agg(F.count("*").alias("copies"))
-    )
+
+    def in_fetch_order(sliced: DataFrame) -> DataFrame:
+        distinct = sliced.groupBy(*POINT, SLICE, *order).agg(F.count("*").alias("copies"))
+        return with_neighbours(distinct, POINT, order)
+
+    rows = raw.withColumn("has_value", F.isnotnull("value"))
     value, previous = F.col("value"), F.col("previous.value")
     return (
-        with_neighbours(distinct, POINT, order)
+        in_slices(rows, POINT, order, in_fetch_order, slice_rows)
         .groupBy("ingestion_date", "filter_id")
         .agg(
             F.sum("copies").alias("raw_rows"),

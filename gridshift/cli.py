@@ -41,6 +41,7 @@ _RAW_STREAMS = {
 _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name shown by 'list'"},
+    "statement": {"help": "such as 'SELECT * FROM generation_mix'"},
     "job": {"choices": ["landing_ingest", "payload_points", "generation_mix", *_RAW_STREAMS]},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--warehouse": {"required": True, "help": "the folder of stored tables"},
@@ -202,9 +203,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a dataset."""
     query = QUERIES[args.query]
     settings = {"study": _study(args)} if "study" in inspect.signature(query).parameters else {}
-    result = query(spark, args.data, **settings)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(query(spark, args.data, **settings), args.output)
+
+
+@_command("sql", "statement", "--warehouse", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the raw table, the lookup, the staging view and the marts."""
+    build.register_views(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 

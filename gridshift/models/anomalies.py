@@ -7,7 +7,7 @@ series leaves its usual range.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshift.functions.numeric import MADS_PER_SIGMA
@@ -17,6 +17,7 @@ MEASURES = ("generation", "renewable", "consumption", "price")
 ANOMALY_SCORE = 5.0
 
 _LEVEL_WINDOW = "29D"
+_NEARBY_DAYS = 3
 _MIN_DAYS = 30
 _TRIMMING_PASSES = 3
 # Keeps the covariance invertible when two measures always move as one.
@@ -29,8 +30,14 @@ def score_days(days: DataFrame) -> DataFrame:
     ``score`` is the distance in standard deviations and ``single_score`` the largest that one
     measure reaches alone. ``suspect`` is the measure that fits the others worst. ``joint_only``
     marks the anomalies that a check on any single series would have let pass.
+
+    Where a source is missing that the days around have, the totals of generation are left out:
+    that is a gap, not an anomaly. A day without any measure has no score.
     """
-    rows = days.select("region", "date", *MEASURES).dropna(how="all", subset=list(MEASURES))
+    around = Window.partitionBy("region").orderBy("date").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    is_complete = F.col("sources") == F.max("sources").over(around)
+    totals = {name: F.when(is_complete, F.col(name)) for name in ("generation", "renewable")}
+    rows = days.withColumns(totals).select("region", "date", *MEASURES)
     columns = "date date, measures int, score double, single_score double, suspect string"
     is_anomaly = F.col("score") > ANOMALY_SCORE
     joint_only = is_anomaly & (F.col("single_score") <= ANOMALY_SCORE)
@@ -42,20 +49,21 @@ def _score_region(date: np.ndarray, **measures: np.ndarray) -> dict:
     deviations = _standard_deviations_from_level(pd.DataFrame(measures, index=date))
     covariance = _trimmed_covariance(deviations)
     present = ~np.isnan(deviations)
-    score, suspect = np.zeros(len(date)), np.zeros(len(date), dtype=int)
-    for pattern in np.unique(present, axis=0):
+    names = np.array(list(measures))
+    score, suspect = np.full(len(date), np.nan), np.full(len(date), None)
+    for pattern in np.unique(present[present.any(axis=1)], axis=0):
         days = (present == pattern).all(axis=1)
         precision = np.linalg.inv(covariance[np.ix_(pattern, pattern)])
         known = deviations[np.ix_(days, pattern)]
         score[days] = _distances(known, precision)
         misfit = np.abs(known @ precision) / np.sqrt(np.diag(precision))
-        suspect[days] = np.flatnonzero(pattern)[misfit.argmax(axis=1)]
+        suspect[days] = names[pattern][misfit.argmax(axis=1)]
     return {
         "date": date,
         "measures": present.sum(axis=1),
         "score": score,
-        "single_score": np.nanmax(np.abs(deviations) / np.sqrt(np.diag(covariance)), axis=1),
-        "suspect": np.array(list(measures))[suspect],
+        "single_score": np.fmax.reduce(np.abs(deviations) / np.sqrt(np.diag(covariance)), axis=1),
+        "suspect": suspect,
     }
 
 

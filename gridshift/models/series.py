@@ -39,7 +39,8 @@ def _bootstrap(value: np.ndarray, is_after: np.ndarray, **_: np.ndarray) -> dict
 
     def resampled_means(days: np.ndarray) -> np.ndarray:
         draws = random.integers(len(days), size=(RESAMPLES, len(days)), dtype=np.uint16)
-        return days.take(draws).mean(axis=1)
+        # A few resamples at a time stay in the processor's cache.
+        return np.concatenate([days.take(some).mean(axis=1) for some in np.array_split(draws, 25)])
 
     changes = resampled_means(after) - resampled_means(before)
     low, high = np.quantile(changes, [0.025, 0.975])

@@ -5,62 +5,76 @@ for that and cuts each into slices along its order. The slices are sorted in par
 up from one summary row each. The sample only decides where the work is done, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshift.functions.numeric import or_zero
 from gridshift.sources.storage import materialize
 
 SLICE = "slice"
-SLICE_ROWS = 100_000
+SLICE_ROWS = 250_000
 
-# Slices grow with the table so that there are about this many at most. That bounds the cuts and
-# the summaries, which are broadcast.
-_MAX_SLICES = 50_000
+# Slices grow with the table so that there are about this many at most. That bounds the sample,
+# and with it the cuts and summaries that are broadcast.
+_MAX_SLICES = 20_000
+_SAMPLES_PER_SLICE = 25
 
 
-def slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
+def in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    job: Callable[[DataFrame], DataFrame],
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add ``SLICE``, which rises along ``order`` within a hot key and is null for all others.
+    """Apply ``job`` to the ordinary keys and to the hot ones, if any, and unite the results.
 
-    Rows that are equal in ``order`` share a slice, so they should be aggregated next.
+    Its input has a further column, ``SLICE``, which rises along ``order`` within a hot key and is
+    null otherwise. Rows that are equal in ``order`` share a slice, so it should aggregate them.
     """
-    unsliced = rows.withColumn(SLICE, F.lit(None).cast("int"))
+    ordinary = rows.withColumn(SLICE, F.lit(None).cast("int"))
     total = rows.count()
     if total <= slice_rows:
-        return unsliced
-
-    cuts = materialize(
-        rows.select(*keys, *order)
-        .sample(min(1 / slice_rows, _MAX_SLICES / total), seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("cuts"))
-        .where(F.size("cuts") > 1),
-        "hot-key-cuts",
-    )
+        return job(ordinary)
+    cuts = _cuts(rows, keys, order, max(slice_rows, total // _MAX_SLICES))
     most_cuts = cuts.agg(F.max(F.size("cuts"))).head()[0]
     if most_cuts is None:
-        return unsliced
+        return job(ordinary)
 
     # A binary search for the number of cuts before each row.
-    sliced = rows.join(F.broadcast(cuts.withColumn(SLICE, F.lit(0))), list(keys), "left")
+    hot = rows.join(F.broadcast(cuts), list(keys)).withColumn(SLICE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + 2**power
         is_beyond = F.struct(*order) > F.get("cuts", further - 1)
-        sliced = sliced.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
-    return sliced.drop("cuts")
+        hot = hot.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
+    ordinary = ordinary.join(F.broadcast(cuts), list(keys), "left_anti")
+    return job(ordinary).unionByName(job(hot.drop("cuts")))
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+    """For each key with more than a slice of rows, the ``order`` values at which to cut it."""
 
+    def ends_slice(_: Column, index: Column) -> Column:
+        return (index + 1) % _SAMPLES_PER_SLICE == 0
 
-def with_neighbours(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    sample = rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
+    in_order = F.sort_array(F.collect_set(F.struct(*order)))
+    cuts = sample.groupBy(*keys).agg(F.filter(in_order, ends_slice).alias("cuts"))
+    return materialize(cuts.where(F.size("cuts") > 0), "hot-key-cuts")
+
+
+def with_neighbours(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Add what a window over the whole key would tell each row. ``order`` must have no ties.
 
-    ``position`` counts from 1 up to ``total``. ``previous`` and ``next`` hold the ``order``
-    columns of the adjacent rows, and are null at the ends.
+    ``position`` counts from 1 up to ``total``. ``previous`` and ``next`` hold the ``order`` and
+    ``carried`` columns of the adjacent rows, and are null at the ends. For the ordinary keys of
+    ``in_slices``, Spark sees that there are no seams and plans a single window.
     """
-    entry = F.struct(*order)
+    entry = F.struct(*order, *carried)
     across = Window.partitionBy(*keys).orderBy(SLICE)
     seams = (
         sliced.where(F.col(SLICE).isNotNull())

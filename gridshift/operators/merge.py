@@ -32,25 +32,16 @@ def merge_partitions(
     return before
 
 
-def shard_of(table: Table, period: Column) -> Column:
-    """A row's ``SHARD`` in ``table``: a period of time and a group of regions.
-
-    Both usual loads then touch a small part of the table: a daily load is one period of all
-    regions, and a backfill is all periods of one region.
-    """
-    group = F.pmod(F.hash("region"), _region_groups(table))
-    return F.concat_ws("_", period.cast("string"), group.cast("string"))
-
-
 def merge_shards(
     table: Table, rows: DataFrame, period: Column, combine: Combine, **marks: Any
 ) -> DataFrame:
-    """Like ``merge_partitions``, for a table that is partitioned by ``SHARD``."""
-    marks = {**marks, "region_groups": _region_groups(table)}
-    return merge_partitions(table, rows, shard_of(table, period), combine, **marks)
-
+    """Like ``merge_partitions``, for a table partitioned by ``SHARD``: a period of some regions.
 
-def _region_groups(table: Table) -> int:
-    """Follows the size of the cluster that creates the table, and is fixed from then on."""
+    Both usual loads then touch a small part of the table: a daily load is one period of all
+    regions, and a backfill is all periods of one region. The number of region groups follows
+    the size of the cluster that creates the table, and is fixed from then on.
+    """
     cores = table.spark.sparkContext.defaultParallelism
-    return table.mark("region_groups", max(1, cores // _CORES_PER_REGION_GROUP))
+    groups = table.mark("region_groups", max(1, cores // _CORES_PER_REGION_GROUP))
+    shard = F.concat_ws("_", period.cast("string"), F.pmod(F.hash("region"), groups).cast("string"))
+    return merge_partitions(table, rows, shard, combine, region_groups=groups, **marks)

@@ -1,57 +1,40 @@
-"""Exact percentiles of groups that are too large for one task."""
+"""Exact percentiles of groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values are banded on a signed logarithmic scale; a band is about 3% wide.
-_BANDS_PER_UNIT = 32
+from gridshift.operators.hot_keys import with_neighbours
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     """Percentiles of ``value`` per group, interpolated linearly between neighbouring values.
 
+    ``sliced`` comes from ``in_slices`` with the same ``order``: "value", then a tie-breaker.
     The columns are the keys, ``percentile``, ``points`` (the group's size) and ``value``.
 
-    Spark's ``percentile`` gathers all values of a group in one buffer. Here a histogram first
-    tells which narrow bands of values hold the wanted ranks. Only those bands are sorted, each
-    on its own and with equal values counted rather than repeated.
+    Spark's ``percentile`` gathers all values of a group in one buffer. Here every row learns its
+    rank instead, and only the one or two rows at each wanted rank go on.
     """
-    band_keys = [*keys, "band"]
-    banded = rows.select(*keys, "value", F.floor(F.asinh("value") * _BANDS_PER_UNIT).alias("band"))
 
-    def position(percent: Column) -> Column:
-        return (F.col("points") - 1) * percent / 100
+    def hundredths(percent: Column | int) -> Column:
+        return (F.col("total") - 1) * percent
 
-    def holds(rank: Column) -> Column:
-        return (rank >= F.col("below")) & (rank < F.col("below") + F.col("count"))
+    def is_beside(percent: Column | int) -> Column:
+        return F.abs((F.col("position") - 1) * 100 - hundredths(percent)) < 100
 
-    def is_needed(percent: Column) -> Column:
-        return holds(F.floor(position(percent))) | holds(F.ceil(position(percent)))
-
-    def counted_before(partition: Sequence[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*partition).orderBy(order)) - F.col("count")
-
-    needed_bands = (
-        banded.groupBy(*band_keys)
-        .count()
-        .withColumn("below", counted_before(keys, "band"))
-        .withColumn("points", F.sum("count").over(Window.partitionBy(*keys)))
-        .withColumn("percents", F.filter(F.lit(list(percents)), is_needed))
-        .where(F.size("percents") > 0)
-        .drop("count")
-    )
-    neighbours = (
-        banded.groupBy(*band_keys, "value")
-        .count()
-        .join(needed_bands, band_keys)
-        .withColumn("below", F.col("below") + counted_before(band_keys, "value"))
-        .withColumn("percentile", F.explode("percents"))
-        .where(is_needed(F.col("percentile")))
-    )
+    percentile = F.col("percentile")
     lower, upper = F.min("value"), F.max("value")
-    fraction = (F.col("points") - 1) * F.col("percentile") % 100 / 100
-    return neighbours.groupBy(*keys, "percentile", "points").agg(
-        F.least(lower + fraction * (upper - lower), upper).alias("value")
+    between = lower + hundredths(percentile) % 100 / 100 * (upper - lower)
+    return (
+        with_neighbours(sliced, keys, order)
+        .where(F.greatest(F.lit(False), *map(is_beside, percents)))
+        .withColumn("percentile", F.explode(F.lit(list(percents))))
+        .where(is_beside(percentile))
+        .groupBy(*keys, "percentile", "total")
+        .agg(F.least(between, upper).alias("value"))
+        .withColumnRenamed("total", "points")
     )

@@ -122,6 +122,7 @@ def market_days(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per region and date: the home ``price``, ``consumption`` and generation, in all and by kind.
 
     ``daily`` are the daily values. Whatever the region did not report on that date is null.
+    ``sources`` counts the generation series that it did report.
     """
 
     def value_of(filter_id: int) -> Column:
@@ -133,6 +134,7 @@ def market_days(daily: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(
             value_of(HOME_PRICE_ID).alias("price"),
             value_of(CONSUMPTION_ID).alias("consumption"),
+            F.count_if(is_generation()).alias("sources"),
             F.sum(F.when(is_generation(), F.col("value"))).alias("generation"),
             category_sum("generation_renewable").alias("renewable"),
             category_sum("generation_fossil").alias("fossil"),

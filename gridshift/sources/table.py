@@ -121,12 +121,16 @@ class Table:
         self._commit(replace(version, kept_folders=kept))
         return count
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for the storage's own retention to remove."""
+    def unused_paths(self) -> list[str]:
+        """What replaced or unfinished writes left, for the storage's own retention to remove.
+
+        A write in progress is listed too, so only paths older than the longest job should go.
+        """
         in_use = set(self._current().folders)
         writes = Folder(self.spark, self.path).names()
-        folders = (folder for write in writes for folder in self._folders_of(write))
-        return [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
+        folders = [folder for write in writes for folder in self._folders_of(write)]
+        old_versions = [f"_versions/{name}" for name in self._versions.names()[:-1]]
+        return [f"{self.path}/{path}" for path in folders + old_versions if path not in in_use]
 
     @property
     def _versions(self) -> Folder:

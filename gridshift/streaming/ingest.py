@@ -27,7 +27,7 @@ class LandingIngest(StreamJob):
             return
         delivery = Delivery.of(batch)
         if self._lacks(quarantine, batch_id):
-            delivery.set_aside(quarantine, **self._mark(batch_id))
+            delivery = delivery.set_aside(quarantine, **self._mark(batch_id))
         raw.append(delivery.points, **self._mark(batch_id))
 
     def result(self) -> DataFrame:

@@ -10,6 +10,7 @@ from gridshift.domain import Study
 from gridshift.operators import assertions
 from gridshift.plans import marts, staging
 from gridshift.sources import catalog_csv
+from gridshift.sources.storage import materialize
 from gridshift.warehouse import layout
 from gridshift.warehouse.layout import Relation, Warehouse
 
@@ -52,6 +53,15 @@ def rebuild(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame, study: Stu
     return relations
 
 
+def trial(raw: DataFrame, catalog: DataFrame, study: Study) -> Relations:
+    """Build the marts in scratch space, to test them before any reader sees them."""
+
+    def build_aside(relation: Relation, rows: DataFrame) -> DataFrame:
+        return materialize(rows, relation.name) if relation in layout.MARTS else rows
+
+    return derive(raw, catalog, study, build_aside)
+
+
 def stored(warehouse: Warehouse) -> Relations:
     """The six relations as the last build left them, with the view over today's raw table."""
     return {
@@ -61,6 +71,13 @@ def stored(warehouse: Warehouse) -> Relations:
     }
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Make the raw table and the six relations available to SQL in this session, as of now."""
+    warehouse.raw.read().createOrReplaceTempView("raw_points")
+    for relation, rows in stored(warehouse).items():
+        rows.createOrReplaceTempView(relation.name)
+
+
 def outcomes(relations: Relations) -> DataFrame:
     """One row per declared data test, with its number of failures."""
     return reduce(DataFrame.union, (relation.test(rows) for relation, rows in relations.items()))

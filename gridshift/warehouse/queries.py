@@ -1,11 +1,11 @@
 """The warehouse jobs, each run on a dataset. They build their tables in a scratch warehouse."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshift.domain import DAILY_SERIES, INSTANT, PHASE_OUT, Study
+from gridshift.domain import DAILY_SERIES, PHASE_OUT, Study
 from gridshift.ingest import load
 from gridshift.ingest.archive import Archive
 from gridshift.operators.merge import SHARD
@@ -54,10 +54,9 @@ def daily_prices(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -
 
 
 def data_tests(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
-    """The failures of all 24 null and uniqueness tests, found without replacing any table."""
+    """The failures of all 24 null and uniqueness tests, on a build that replaces no table."""
     data = Dataset(spark, data_dir)
-    relations = build.derive(data.raw_points, data.catalog, study, publish=lambda _, rows: rows)
-    return build.outcomes(relations)
+    return build.outcomes(build.trial(data.raw_points, data.catalog, study))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
@@ -95,9 +94,10 @@ def range_by_source(
     """Store all generation by date, then total a date range by source from its partitions alone."""
     data = Dataset(spark, data_dir)
     clean = staging.clean_points(data.raw_points)
-    generation = marts.regional_generation(clean, data.catalog, PHASE_OUT)
-    stored = Warehouse.scratch(spark).publish(layout.REGIONAL_GENERATION, generation)
-    return marts.totals_by_source(stored, first, last)
+    table = Warehouse.scratch(spark).table_of(layout.REGIONAL_GENERATION)
+    table.replace(marts.regional_generation(clean, data.catalog, PHASE_OUT))
+    dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    return marts.totals_by_source(table.read(dates), first, last)
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,7 @@ def points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.upsert_latest(latest, data.raw_points)
 
     landed = load.screen(jsonl.upload_lines(data.uploads), warehouse.quarantine).points
-    actions = maintenance.upsert_latest(latest, landed)
-    merged = latest.read().drop(SHARD)
-    return merged.join(actions, list(INSTANT), "left").fillna({"action": "unchanged"})
+    return maintenance.upsert_latest(latest, landed)
 
 
 def generation_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

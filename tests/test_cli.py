@@ -3,8 +3,6 @@
 import shlex
 from datetime import date
 
-import pytest
-
 from gridshift import cli
 from gridshift.registry import QUERIES
 from gridshift.sources import catalog_csv
@@ -39,6 +37,10 @@ def test_fetch_load_and_build(odd, warehouse, tmp_path, capsys):
     assert tuples(prices, "de_avg_price_eur_mwh", "phaseout_period") == [(22.5, "before")]
     assert gridshift(f"test --warehouse {warehouse.root}") == 1
 
+    statement = "SELECT price_area FROM daily_prices_base JOIN clean_points USING (filter_id, date)"
+    gridshift(f"sql '{statement}' --warehouse {warehouse.root}")
+    assert "Price, home" in capsys.readouterr().out
+
 
 def test_the_daily_flow_takes_only_its_run_date(spark, warehouse, tmp_path):
     raw = [point(CUTOFF, 1, HOME_PRICE), point(CUTOFF, 2, BASELINE_PRICE)]
@@ -60,8 +62,8 @@ def test_the_daily_flow_takes_only_its_run_date(spark, warehouse, tmp_path):
 def test_loads_compaction_and_export(odd, warehouse, tmp_path):
     both = f"--data {odd.folder} --warehouse {warehouse.root}"
     sizes = []
-    for command in (f"backfill {both}", f"load-day {both} --run-date 2026-12-30", f"catch-up {both}"):
-        gridshift(command)
+    for command in ("backfill", "load-day --run-date 2026-12-30", "catch-up"):
+        gridshift(f"{command} {both}")
         sizes.append(warehouse.raw.read().count())
     assert 0 < sizes[0] < sizes[1] < sizes[2]
 

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridshift import PHASE_OUT
+from gridshift.analysis.shapes import duration_curves
 from gridshift.audits import revisions
 from gridshift.domain import POINT, SERIES
 from gridshift.operators import assertions, hot_keys, sequences
@@ -93,7 +96,8 @@ def test_full_words_of_slots_have_no_holes(spark):
     assert tuples(found) == [(1, 62, 63), (1, 126, 127)]
 
 
-def test_percentiles_are_exact(spark):
+@pytest.mark.parametrize("slice_rows", [10, hot_keys.SLICE_ROWS])
+def test_percentiles_are_exact(spark, slice_rows):
     dice = np.random.default_rng(2)
     groups = {
         "single": [7.0],
@@ -102,9 +106,11 @@ def test_percentiles_are_exact(spark):
         "crowded": dice.normal(1000, 0.5, 500).round(1),
         "both signs": dice.standard_cauchy(333),
     }
-    values = [(key, float(value)) for key, group in groups.items() for value in group]
+    values = [(key, *numbered) for key, group in groups.items() for numbered in enumerate(group)]
+    rows, order = frame(spark, values, "key string, id int, value double"), ["value", "id"]
     percents = [0, 10, 33, 50, 100]
-    found = exact_percentiles(frame(spark, values, "key string, value double"), ["key"], percents)
+    job = partial(exact_percentiles, keys=["key"], order=order, percents=percents)
+    found = hot_keys.in_slices(rows, ["key"], order, job, slice_rows)
     assert tuples(found) == [
         (key, percent, len(groups[key]), pytest.approx(np.percentile(groups[key], percent)))
         for key in sorted(groups)
@@ -117,9 +123,10 @@ def test_range_statistics_equal_those_of_the_days_inside(spark):
     calendar = days(CUTOFF, 400)
     values = {day: 1e9 + dice.random() for day in calendar if dice.random() < 0.8}
     ranges = {(first, first + timedelta(dice.randrange(-5, 300))) for first in calendar[::9]}
+    each_twice = [(1, *ends) for ends in ranges] * 2
     found = range_statistics(
         frame(spark, [(1, *day) for day in values.items()], "key int, date date, value double"),
-        frame(spark, [(1, *ends) for ends in ranges] * 2, "key int, first_date date, last_date date"),
+        frame(spark, each_twice, "key int, first_date date, last_date date"),
         on=["key"],
     )
     expected = []
@@ -136,7 +143,7 @@ def test_least_squares_agrees_with_numpy_and_declines_collinear_inputs(spark):
     a, b = dice.normal(1e4, 3, 60), dice.normal(0, 1, 60)
     y = 2 * a - 5 * b + dice.normal(0, 1, 60)
     inputs = {"fine": b, "collinear": 3 * a + 1, "constant": np.full(60, 0.1)}
-    groups = pd.concat(pd.DataFrame({"key": key, "a": a, "b": x, "y": y}) for key, x in inputs.items())
+    groups = pd.concat(pd.DataFrame({"key": k, "a": a, "b": x, "y": y}) for k, x in inputs.items())
     fits = tuples(least_squares(spark.createDataFrame(groups), ["key"], "y", ["a", "b"]))
 
     weights, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(60), a, b]), y)
@@ -159,22 +166,28 @@ def refetched(spark):
 
 
 def test_a_hot_key_is_cut_into_ordered_slices(refetched):
-    sliced = hot_keys.slice_hot_keys(refetched, POINT, ["fetched_at"], slice_rows=25)
-    hot = sliced.where(F.col("timestamp_ms") == midnight(CUTOFF))
+    sliced = hot_keys.in_slices(refetched, POINT, ["fetched_at"], lambda rows: rows, slice_rows=50)
+    hot = sliced.where(F.col("slice").isNotNull())
+    assert set(tuples(hot, "timestamp_ms")) == {(midnight(CUTOFF),)}
     slices = defaultdict(list)
     for number, fetched_at in tuples(hot, "slice", "fetched_at"):
         slices[number].append(fetched_at)
-    assert max(map(len, slices.values())) < hot.count() / 4
+    assert max(map(len, slices.values())) < 100
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(slices.values()))
 
 
-@pytest.mark.parametrize("audit", [revisions.history, revisions.load_classes])
-def test_slicing_a_hot_key_does_not_change_the_result(refetched, audit):
-    assert_same_rows(audit(refetched, slice_rows=25), audit(refetched))
+@pytest.mark.parametrize(
+    "report", [revisions.history, revisions.load_classes, partial(duration_curves, study=PHASE_OUT)]
+)
+def test_slicing_a_hot_key_does_not_change_the_result(refetched, report):
+    assert_same_rows(report(refetched, slice_rows=25), report(refetched))
 
 
 def test_data_tests_count_null_rows_and_repeated_values(spark):
     rows = [(1, None), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, None)]
     outcomes = assertions.evaluate("t", frame(spark, rows, "id int, name string"), ["name"], ["id"])
-    assert tuples(outcomes) == [("t", "id", "unique", 1, False), ("t", "name", "not_null", 2, False)]
+    assert tuples(outcomes) == [
+        ("t", "id", "unique", 1, False),
+        ("t", "name", "not_null", 2, False),
+    ]
     assert len(assertions.report(outcomes)) == 2

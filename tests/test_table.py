@@ -55,7 +55,8 @@ def test_replacing_partitions_keeps_the_files_of_the_others(table, rows):
     assert tuples(table.read()) == [(MON, 1), (TUE, 3)]
     assert tuples(table.read_last_write()) == [(TUE, 3)]
     assert table.read([MON]).inputFiles() == monday_files
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2024-01-02"]
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused == ["day=2024-01-02", "000000001.json"]
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace, Table.replace_partitions])

@@ -86,20 +86,25 @@ def test_compaction_keeps_the_staging_view_and_is_final(odd, warehouse):
 
 def test_an_upsert_takes_only_newer_values_and_can_be_repeated(spark, warehouse):
     table = warehouse.table("latest", SHARD)
-    maintenance.upsert_latest(table, frame(spark, [point(day, 1) for day in days(CUTOFF, 3)]))
+    stored = [point("2023-01-01", 9), *(point(day, 1) for day in days(CUTOFF, 3))]
+    maintenance.upsert_latest(table, frame(spark, stored))
     landed = [
         point("2023-04-15", 2, fetched="2023-05-01"),
         point("2023-04-16", 3, fetched="2025-01-01"),
         point("2023-04-17", None, fetched="2025-01-01"),
         point("2023-05-01", 4),
     ]
-    actions = maintenance.upsert_latest(table, frame(spark, landed))
-    assert tuples(actions, "timestamp_ms", "action") == [
-        (midnight("2023-04-16"), "updated"),
-        (midnight("2023-05-01"), "inserted"),
+    merged = maintenance.upsert_latest(table, frame(spark, landed))
+    assert tuples(merged, "timestamp_ms", "value", "action") == [
+        (midnight("2023-01-01"), 9, "unchanged"),
+        (midnight("2023-04-15"), 1, "unchanged"),
+        (midnight("2023-04-16"), 3, "updated"),
+        (midnight("2023-04-17"), 1, "unchanged"),
+        (midnight("2023-05-01"), 4, "inserted"),
     ]
-    assert maintenance.upsert_latest(table, frame(spark, landed)).isEmpty()
-    assert [value for _, value in tuples(table.read(), "timestamp_ms", "value")] == [1, 3, 1, 4]
+    repeated = maintenance.upsert_latest(table, frame(spark, landed))
+    assert set(tuples(repeated, "action")) == {("unchanged",)}
+    assert_same_rows(repeated.drop("action"), merged.drop("action"))
 
 
 def test_a_partition_refresh_leaves_the_files_of_other_dates(odd, warehouse):
