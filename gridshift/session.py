@@ -27,13 +27,16 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` inside the block, unless the session has its own value for ``key``."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` inside the block, and leave the session as it was."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridshift.session import default_setting
+from gridshift.session import temporary_settings
 
 # On a local or mounted disk Hadoop would put a checksum file beside every file, doubling their
 # number. Other file systems are not affected.
@@ -18,6 +18,10 @@ _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Opening a file takes the same time however little goes into it, so a write of many partitions
+# is worth many tasks even if it has few rows.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share."""
@@ -63,9 +67,7 @@ def write_files(
     rows = rows.hint("rebalance", *partition_by).observe(written, F.count("*").alias("rows"))
     if partition_by or cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
-    # Opening a file takes the same time however little goes into it, so keep all cores at work.
-    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    with default_setting(rows.sparkSession, smallest_task, "1k" if partition_by else "1m"):
+    with temporary_settings(rows.sparkSession, _USE_ALL_CORES if partition_by else {}):
         rows.write.save(path, file_format, "append", list(partition_by), **_NO_LOCAL_CHECKSUMS)
     return written.get["rows"]
 
@@ -74,7 +76,7 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders in a few tasks per core; Spark's default is one task for every folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return default_setting(spark, key, str(tasks))
+    return temporary_settings(spark, {key: str(tasks)})
 
 
 class Folder:

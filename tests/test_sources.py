@@ -116,3 +116,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_a_write_leaves_the_session_settings_as_they_were(spark, tmp_path):
+    before = spark.conf.getAll
+    jsonl.write_points(frame(spark, [GOOD]), str(tmp_path))
+    jsonl.read_points(spark, str(tmp_path))
+    assert spark.conf.getAll == before

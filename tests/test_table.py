@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from gridshift.sources import table as table_module
 from gridshift.sources.table import Table
 from tests.compare import data_files, tuples
 from tests.failures import Stop, stopping_before_commit
-from tests.rows import frame
+from tests.rows import days, frame
 
 MON, TUE = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -48,6 +49,11 @@ def test_each_partition_is_one_sorted_file(table, rows):
     assert sorted(files) == [("day=2024-01-01", [1, 2, 3]), ("day=2024-01-02", [9])]
 
 
+def test_many_small_partitions_are_written_by_several_tasks(table, rows):
+    table.append(rows(*product(days(MON, 40), range(100))))
+    assert len({file.name for file in data_files(table.path)}) > 1
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(table, rows):
     table.append(rows((MON, 1), (TUE, 2)))
     monday_files = table.read([MON]).inputFiles()
