@@ -44,9 +44,9 @@ class Backfill:
         noted = self.ledger.append(oldest.withColumn("load_id", F.lit(load_id)))
 
         batch = self.archive.runs.join(self.ledger.read_last_write(), "run_id", "left_semi")
-        points = fetched_points(replace(self.archive, runs=batch)).select(*RAW_COLUMNS, "run_id")
+        points = fetched_points(replace(self.archive, runs=batch).narrowed())
         loads = [*self.raw.mark("backfill_loads", []), load_id]
-        appended = self.raw.append(points, backfill_loads=loads)
+        appended = self.raw.append(points.select(*RAW_COLUMNS, "run_id"), backfill_loads=loads)
         log.info("finished %d runs with %d points", noted, appended)
         return noted
 

@@ -10,7 +10,8 @@ from gridshift.sources.table import Table
 
 SHARD = "shard"
 
-_CORES_PER_REGION_GROUP = 8
+# From this size of cluster on, a shard spans a single day.
+_CORES_FOR_DAILY_SHARDS = 256
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -33,15 +34,21 @@ def merge_partitions(
 
 
 def merge_shards(
-    table: Table, rows: DataFrame, period: Column, combine: Combine, **marks: Any
+    table: Table, rows: DataFrame, day: Column | None, combine: Combine, **marks: Any
 ) -> DataFrame:
-    """Like ``merge_partitions``, for a table partitioned by ``SHARD``: a period of some regions.
+    """Like ``merge_partitions``, for a table partitioned by ``SHARD``: some days of some regions.
 
-    Both usual loads then touch a small part of the table: a daily load is one period of all
-    regions, and a backfill is all periods of one region. The number of region groups follows
-    the size of the cluster that creates the table, and is fixed from then on.
+    Both usual loads then touch a small part of the table: a daily load is one day of all
+    regions, and a backfill is all days of one region. With ``day`` None, a region stays whole.
+    The larger the cluster that creates the table, the finer its shards; they never change.
     """
     cores = table.spark.sparkContext.defaultParallelism
-    groups = table.mark("region_groups", max(1, cores // _CORES_PER_REGION_GROUP))
-    shard = F.concat_ws("_", period.cast("string"), F.pmod(F.hash("region"), groups).cast("string"))
-    return merge_partitions(table, rows, shard, combine, region_groups=groups, **marks)
+    days = table.mark("shard_days", max(1, _CORES_FOR_DAILY_SHARDS // cores))
+    groups = cores if day is None else max(1, cores // _CORES_FOR_DAILY_SHARDS)
+    groups = table.mark("region_groups", groups)
+
+    first_day = F.lit("all") if day is None else F.date_sub(day, F.pmod(F.unix_date(day), days))
+    group = F.pmod(F.xxhash64("region"), groups)
+    shard = F.concat_ws("_", first_day.cast("string"), group.cast("string"))
+    marks |= {"shard_days": days, "region_groups": groups}
+    return merge_partitions(table, rows, shard, combine, **marks)

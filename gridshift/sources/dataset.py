@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridshift.sources.storage import is_file
+
 RAW_FIELDS = {
     "filter_id": "bigint",
     "region": "string",
@@ -62,9 +64,11 @@ class Dataset:
         """One of the tables as a stream of its files, those added later included."""
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        # A file stream refuses the plain path of a single file, but takes a pattern matching it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        path = self.path_of(name)
+        if is_file(self.spark, path):
+            # A file stream refuses the plain path of a file, but takes a pattern that matches it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     @property
     def raw_points(self) -> DataFrame:

@@ -79,6 +79,12 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {key: str(tasks)})
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(hadoop_path)
+
+
 class Folder:
     """The names and small text files in one folder, through Hadoop's file system API."""
 

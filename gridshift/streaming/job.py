@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridshift.functions.clock import local_month
+from gridshift.functions.clock import local_date
 from gridshift.operators.merge import SHARD, merge_shards
 from gridshift.sources.table import Table
 from gridshift.warehouse.layout import Warehouse
@@ -68,9 +68,9 @@ class MergingJob(StreamJob):
         """Everything that the job has to remember."""
         return self.warehouse.table(f"{self.name}_state", SHARD)
 
-    def period(self) -> Column:
-        """The span of time by which rows are sharded; it must follow from their key."""
-        return local_month()
+    def day(self) -> Column | None:
+        """The date by which rows are sharded, if any; it must follow from their key."""
+        return local_date()
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ class MergingJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.state, batch_id):
-            merge_shards(self.state, batch, self.period(), self.combine, **self._mark(batch_id))
+            merge_shards(self.state, batch, self.day(), self.combine, **self._mark(batch_id))
 
     def result(self) -> DataFrame:
         return self.state.read().drop(SHARD)

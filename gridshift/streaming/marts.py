@@ -1,6 +1,6 @@
 """Streams of raw rows into tables in which a revised value replaces the earlier one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshift.domain import (
@@ -110,14 +110,15 @@ class GenerationMix(DerivingJob):
             .select(*INSTANT, "value", "fetched_at")
         )
 
-    def period(self) -> Column:
-        return comparison_window(local_date(), self.study)
+    def day(self) -> None:
+        """A region's mix is derived from all its days, so they share a shard."""
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, INSTANT)
 
     def derive(self, state: DataFrame) -> DataFrame:
-        means = state.groupBy("region", "filter_id", self.period(), SHARD).agg(
+        window = comparison_window(local_date(), self.study)
+        means = state.groupBy("region", "filter_id", window, SHARD).agg(
             F.count("*").alias("points"), (F.avg("value") / MWH_PER_GWH).alias("avg_gwh_per_day")
         )
         share = share_of_generation("avg_gwh_per_day", within=["region", "comparison_window"])

@@ -64,8 +64,8 @@ class LoadMonitor(MergingJob):
             F.col("timestamp_ms").alias("last_ms"),
         )
 
-    def period(self) -> Column:
-        return F.trunc(utc_date("hour_start"), "month")
+    def day(self) -> Column:
+        return utc_date("hour_start")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("region", "hour_start").agg(
@@ -79,7 +79,8 @@ class LoadMonitor(MergingJob):
 class SeriesFreshness(StreamJob):
     """How far each series is behind the newest one of its region and resolution.
 
-    One row per series is all it has to remember, and that fits Spark's own state store.
+    One row per series is all it has to remember, and that fits Spark's own state store. A daily
+    load moves nearly every series, so the status table is replaced as a whole.
     """
 
     name = "series_freshness"

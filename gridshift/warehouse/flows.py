@@ -52,7 +52,7 @@ def refresh(
 def _land(warehouse: Warehouse, runs: Archive) -> str:
     """Each flow lands under a folder of its own, so that it lists and loads only its own files."""
     landing_path = f"{warehouse.root}/landing/{uuid.uuid4().hex}"
-    fetch.land(runs, landing_path)
+    fetch.land(runs.narrowed(), landing_path)
     return landing_path
 
 

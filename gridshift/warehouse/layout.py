@@ -122,7 +122,7 @@ class Warehouse:
         """Replace the relation's table or session view by ``rows``, and return it as stored."""
         if relation.materialized == "view":
             rows.createOrReplaceTempView(relation.name)
-            return self.spark.table(relation.name)
+            return rows
         table = self.table_of(relation)
         table.replace(rows)
         return table.read()

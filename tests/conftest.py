@@ -30,6 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             # Neither UTC nor the market's zone, so that any reliance on it shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # Lets the sessions of concurrent queries share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_START,

@@ -1,5 +1,7 @@
 """Every query against the SQL beside it, on sample data, on odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gridshift.registry import QUERIES, has_sql
@@ -9,18 +11,25 @@ STATED = [name for name in QUERIES if has_sql(name)]
 FITTED = [name for name in QUERIES if not has_sql(name)]
 
 
-@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(name, data_dir))
+def run_on_each(spark, name, data_dirs):
+    """Side by side, because such small jobs leave most cores idle."""
 
+    def run(data_dir):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
-@pytest.mark.parametrize("name", FITTED)
-def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(run, data_dirs))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_sql_states(spark, small_dir, odd_dir, empty_dir, name):
+    data_dirs = [small_dir, odd_dir, empty_dir]
+    for data_dir, result in zip(data_dirs, run_on_each(spark, name, data_dirs), strict=True):
+        assert_same_rows(result, run_sql(name, data_dir))
 
 
 @pytest.mark.parametrize("name", FITTED)
-def test_estimates_are_the_same_on_a_rerun(spark, odd_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), QUERIES[name](spark, odd_dir))
+def test_estimates_repeat_on_odd_rows_and_are_empty_without_rows(spark, odd_dir, empty_dir, name):
+    first, second, of_nothing = run_on_each(spark, name, [odd_dir, odd_dir, empty_dir])
+    assert_same_rows(first, second)
+    assert of_nothing.num_rows == 0

@@ -88,6 +88,13 @@ def test_a_stop_between_state_and_output_is_made_good(spark, warehouse, tmp_path
     assert tuples(job.output.read_last_write(), "date") == [(CUTOFF,)]
 
 
+def test_a_stream_follows_a_table_that_is_partitioned_into_folders(odd, warehouse, tmp_path):
+    partitioned = Dataset(odd.spark, str(tmp_path))
+    odd.raw_points.write.partitionBy("region").parquet(partitioned.path_of("raw_points"))
+    counts = monitors.LoadMonitor(warehouse).catch_up(partitioned.stream("raw_points"))
+    assert_same_rows(counts, run_sql("stream_load_monitor", odd.folder))
+
+
 def test_files_are_loaded_as_they_land_in_a_folder(spark, warehouse, tmp_path):
     def land(name, *lines):
         folder = tmp_path / "landing" / f"filter={name}"

@@ -2,8 +2,10 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 
 from gridshift import PHASE_OUT, Study
 from gridshift.ingest.archive import Archive
@@ -107,6 +109,16 @@ def test_an_upsert_takes_only_newer_values_and_can_be_repeated(spark, warehouse)
     assert_same_rows(repeated.drop("action"), merged.drop("action"))
 
 
+def test_shards_made_on_a_large_cluster_are_kept_on_a_small_one(spark, warehouse):
+    table = warehouse.table("latest", SHARD)
+    stored = [point(day, 1, region=region) for day in days(CUTOFF, 2) for region in ("DE", "FR")]
+    with patch.object(SparkContext, "defaultParallelism", 8000):
+        maintenance.upsert_latest(table, frame(spark, stored))
+    merged = maintenance.upsert_latest(table, frame(spark, [point(CUTOFF, 2)]))
+    assert tuples(merged, "value") == [(1,), (1,), (1,), (2,)]
+    assert tuples(table.read_last_write(), "value") == [(2,)]
+
+
 def test_a_partition_refresh_leaves_the_files_of_other_dates(odd, warehouse):
     def refresh(*rows):
         return maintenance.refresh_generation_dates(table, frame(odd.spark, rows), odd.catalog)
