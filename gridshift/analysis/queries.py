@@ -5,48 +5,56 @@ from pyspark.sql import DataFrame, SparkSession
 from gridshift.analysis import daily, generation, intraday, prices, shapes, studies, system
 from gridshift.domain import ENERGY_IDS, PHASE_OUT, PRICE_IDS, Study
 from gridshift.functions.clock import on_dates
-from gridshift.functions.labels import is_generation
 from gridshift.operators import sequences
 from gridshift.plans import marts, staging
 from gridshift.sources.dataset import Dataset
 
 
+def _generation(data: Dataset) -> DataFrame:
+    return staging.generation_rows(data.raw_points, data.catalog)
+
+
+def _energy(data: Dataset) -> DataFrame:
+    return staging.energy_rows(data.raw_points, data.catalog)
+
+
 def regional_generation_mix(
     spark: SparkSession, data_dir: str, study: Study = PHASE_OUT
 ) -> DataFrame:
     """Every region's average daily output and share of each source, before and after."""
     data = Dataset(spark, data_dir)
-    return generation.mix_by_source(staging.window_values(data.raw_points, study), data.catalog)
+    return generation.mix_by_source(staging.window_values(_energy(data), study), data.catalog)
 
 
 def mix_by_category(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Every region's fossil, nuclear, renewable and other generation, before and after."""
     data = Dataset(spark, data_dir)
-    return generation.mix_by_category(staging.window_values(data.raw_points, study), data.catalog)
+    windowed = staging.window_values(_generation(data), study)
+    return generation.mix_by_category(windowed, data.catalog)
 
 
 def mix_delta(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Which sources replaced the lost nuclear output, per region."""
     data = Dataset(spark, data_dir)
-    return generation.mix_delta(staging.window_values(data.raw_points, study), data.catalog)
+    return generation.mix_delta(staging.window_values(_generation(data), study), data.catalog)
 
 
 def daily_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's share of its region's generation on every day."""
     data = Dataset(spark, data_dir)
-    return generation.daily_shares(staging.daily_values(data.raw_points), data.catalog)
+    return generation.daily_shares(staging.daily_values(_energy(data)), data.catalog)
 
 
 def daily_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily generation against consumption, with residual load and renewables."""
     data = Dataset(spark, data_dir)
-    return generation.energy_balance(staging.daily_values(data.raw_points), data.catalog)
+    return generation.energy_balance(staging.daily_values(_energy(data)), data.catalog)
 
 
 def generation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation totals per region by category, month and year, with all subtotals."""
     data = Dataset(spark, data_dir)
-    return generation.rollup(staging.daily_values(data.raw_points), data.catalog)
+    return generation.rollup(staging.daily_values(_generation(data)), data.catalog)
 
 
 def source_shutdowns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +213,8 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carbon_intensity(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Every region's estimated CO2 emissions per day and per kWh, before and after."""
-    data = Dataset(spark, data_dir)
-    means = generation.window_means(staging.window_values(data.raw_points, study))
-    return system.carbon_intensity(staging.with_catalog(means, data.catalog, only=is_generation()))
+    windowed = staging.window_values(_generation(Dataset(spark, data_dir)), study)
+    return system.carbon_intensity(generation.window_means(windowed))
 
 
 def renewable_droughts(spark: SparkSession, data_dir: str) -> DataFrame:

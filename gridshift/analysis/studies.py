@@ -34,8 +34,7 @@ def _study_sides(studies: DataFrame, daily: DataFrame, by: Sequence[str]) -> Dat
         for measure in ("days", "mean", "variance")
         for side in ("before", "after")
     ]
-    joined = windows.join(statistics, ["region", "first_date", "last_date"])
-    return joined.groupBy("study_id", *by).agg(*cells)
+    return statistics.groupBy("study_id", *by).agg(*cells)
 
 
 def compare_series(studies: DataFrame, daily: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def event_curves(studies: DataFrame, pairs: DataFrame) -> DataFrame:
     statistics = range_statistics(_spreads(pairs), windows, on=["region"])
     on_eve = F.max(F.when(F.col("period") == -1, F.col("mean")))
     change = F.col("mean") - on_eve.over(Window.partitionBy("study_id"))
-    return windows.join(statistics, ["region", "first_date", "last_date"]).select(
+    return statistics.select(
         "study_id", "period", "days", F.col("mean").alias("mean_spread"), change.alias("change")
     )
 

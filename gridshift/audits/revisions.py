@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from gridshift.domain import DAILY_SERIES, INSTANT, POINT, RESOLUTIONS, Study
 from gridshift.functions.clock import on_dates
-from gridshift.functions.labels import comparison_window, is_energy
+from gridshift.functions.labels import comparison_window
 from gridshift.functions.numeric import MWH_PER_GWH, or_zero
 from gridshift.operators.hot_keys import SLICE, SLICE_ROWS, in_slices, with_neighbours
 from gridshift.operators.latest import winning_fetch, with_values
-from gridshift.plans.staging import day_points
+from gridshift.plans.staging import day_points, energy_rows
 
 
 def history(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -49,9 +49,8 @@ def as_of(raw: DataFrame, instant: datetime) -> DataFrame:
 def restated_mix(raw: DataFrame, catalog: DataFrame, study: Study, instant: datetime) -> DataFrame:
     """Each source's mean per comparison window, as reported at ``instant`` and as it is now."""
     points = day_points(raw.where(on_dates(study.windows_start, study.windows_end)))
-    energy = points.join(catalog.where(is_energy()), "filter_id", "left_semi")
     return (
-        _then_and_now(energy, [*DAILY_SERIES, "date"], instant)
+        _then_and_now(energy_rows(points, catalog), [*DAILY_SERIES, "date"], instant)
         .groupBy("region", "filter_id", comparison_window(F.col("date"), study))
         .agg(
             F.count("value_then").alias("days_then"),

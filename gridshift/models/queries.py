@@ -78,8 +78,8 @@ def negative_price_classifier(
 def mix_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All regions' days grouped into four typical generation mixes."""
     data = Dataset(spark, data_dir)
-    mixes = regimes.daily_mixes(staging.daily_values(data.raw_points), data.catalog)
-    return regimes.assign_regimes(mixes)
+    daily = staging.daily_values(staging.generation_rows(data.raw_points, data.catalog))
+    return regimes.assign_regimes(regimes.daily_mixes(daily, data.catalog))
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

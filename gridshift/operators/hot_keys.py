@@ -1,8 +1,7 @@
-"""Put the rows of each key in order, even if a single key holds much of the table.
+"""Windows and joins that stay parallel even if a single key holds much of the table.
 
-A window sorts all rows of a key in one task. Here a sample finds the keys that are too large
-for that and cuts each into slices along its order. The slices are sorted in parallel and joined
-up from one summary row each. The sample only decides where the work is done, never the result.
+Spark sends all rows of a key to one task. These operators first look for keys that are too large
+for that, and give them a path of their own. That decides where work is done, never the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +20,9 @@ SLICE_ROWS = 250_000
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25
 
+# A key that is not among this many of the most frequent holds under 0.01% of the rows.
+_MAX_BROADCAST_KEYS = 10_000
+
 
 def in_slices(
     rows: DataFrame,
@@ -31,8 +33,9 @@ def in_slices(
 ) -> DataFrame:
     """Apply ``job`` to the ordinary keys and to the hot ones, if any, and unite the results.
 
-    Its input has a further column, ``SLICE``, which rises along ``order`` within a hot key and is
-    null otherwise. Rows that are equal in ``order`` share a slice, so it should aggregate them.
+    A sample shows where to cut each hot key along ``order``. The job's input has a further column,
+    ``SLICE``, which numbers those pieces and is null for other keys; ``with_neighbours`` sorts
+    them in parallel. Rows that are equal in ``order`` share a slice and should be aggregated.
     """
     ordinary = rows.withColumn(SLICE, F.lit(None).cast("int"))
     total = rows.count()
@@ -112,3 +115,23 @@ def with_neighbours(
         .withColumns(in_key)
         .drop("seam")
     )
+
+
+def look_up(
+    rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str, hot_rows: int = 1000
+) -> DataFrame:
+    """An inner or left join of ``rows`` with ``results``, which have only a few rows per key.
+
+    The rows of the most frequent keys stay where they are, and get their results by broadcast.
+    All others are joined as usual. Spark's own skew handling goes by compressed bytes, and so
+    overlooks a key whose rows are copies of each other.
+    """
+    keys = list(keys)
+    frequent = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
+    found = frequent.limit(_MAX_BROADCAST_KEYS).select(*keys).toArrow()
+    if not found.num_rows:
+        return rows.join(results, keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found))
+    hot_results = F.broadcast(results.join(hot, keys, "left_semi"))
+    in_place = rows.join(hot, keys, "left_semi").join(hot_results, keys, how)
+    return rows.join(hot, keys, "left_anti").join(results, keys, how).unionByName(in_place)

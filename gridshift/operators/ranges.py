@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridshift.operators.hot_keys import look_up
+
 # Tile lengths in days, longest first. With single days, any year takes at most 33 tiles.
 _TILE_DAYS = (64, 8)
 
@@ -31,7 +33,7 @@ def _covering_tiles(ranges: DataFrame) -> DataFrame:
 def range_statistics(
     daily: DataFrame, ranges: DataFrame, on: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``days``, ``mean`` and sample ``variance`` of ``value`` for each distinct range with data.
+    """Add the ``days``, ``mean`` and sample ``variance`` of ``value`` to each range with data.
 
     ``ranges`` has the columns ``on``, ``first_date`` and ``last_date``. ``daily`` has one row per
     ``on``, ``by`` and ``date``. The result has one row per range and value of ``by``.
@@ -67,4 +69,5 @@ def range_statistics(
         return squares + tile["days"] * (tile["variance"] + offset * offset)
 
     variance = F.try_divide(F.aggregate("tiles", F.lit(0.0), add_squares), F.col("days") - 1)
-    return totals.select(*range_keys, *by, "days", "mean", variance.alias("variance"))
+    statistics = totals.select(*range_keys, *by, "days", "mean", variance.alias("variance"))
+    return look_up(ranges, statistics, range_keys, "inner")

@@ -19,7 +19,7 @@ from gridshift.domain import (
     Study,
 )
 from gridshift.functions.clock import local_date, on_dates
-from gridshift.functions.labels import category_sum, comparison_window, is_generation
+from gridshift.functions.labels import category_sum, comparison_window, is_energy, is_generation
 from gridshift.operators.latest import (
     first_per_key,
     keep_latest,
@@ -100,6 +100,16 @@ def daily_price_pairs(raw: DataFrame) -> DataFrame:
     return pairs.where(F.col("spread").isNotNull())
 
 
+def generation_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of generation ids. Spark can't move this test below a view, so apply it first."""
+    return raw.join(catalog.where(is_generation()), "filter_id", "left_semi")
+
+
+def energy_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Like ``generation_rows``, for all catalogued ids but prices."""
+    return raw.join(catalog.where(is_energy()), "filter_id", "left_semi")
+
+
 def with_catalog(rows: DataFrame, catalog: DataFrame, only: Column | None = None) -> DataFrame:
     """Add ``energy_source``, ``energy_source_de`` and ``category`` from the series catalog.
 

@@ -82,15 +82,8 @@ class Dataset:
 
     @property
     def bucket_responses(self) -> DataFrame:
-        """The source's stored answers, each with a week or a year of points.
-
-        They compress so well that a file too small to be split can take long to parse. Such a
-        table is spread over the cores; a larger one is parsed where it is read.
-        """
-        responses = self.read("bucket_responses")
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = responses.rdd.getNumPartitions() <= cores // 2
-        return responses.repartition(cores) if is_small else responses
+        """The source's stored answers, each with a week or a year of points."""
+        return self.read("bucket_responses")
 
     @property
     def uploads(self) -> DataFrame:

@@ -13,12 +13,12 @@ from gridshift.domain import (
     Study,
 )
 from gridshift.functions.clock import local_date, on_dates
-from gridshift.functions.labels import comparison_window, is_generation
+from gridshift.functions.labels import comparison_window
 from gridshift.functions.numeric import MWH_PER_GWH
 from gridshift.operators.latest import keep_latest, with_values
 from gridshift.operators.merge import SHARD
 from gridshift.plans.marts import share_of_generation
-from gridshift.plans.staging import with_catalog
+from gridshift.plans.staging import generation_rows, with_catalog
 from gridshift.streaming.job import DerivingJob, MergingJob
 from gridshift.warehouse.layout import Warehouse
 
@@ -104,9 +104,8 @@ class GenerationMix(DerivingJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         in_windows = on_dates(self.study.windows_start, self.study.windows_end)
         return (
-            with_values(arrivals)
+            with_values(generation_rows(arrivals, self.catalog))
             .where((F.col("resolution") == "day") & in_windows)
-            .join(self.catalog.where(is_generation()), "filter_id", "left_semi")
             .select(*INSTANT, "value", "fetched_at")
         )
 

@@ -25,7 +25,7 @@ class RefreshFailed(RuntimeError):
 def backfill(warehouse: Warehouse, runs: Archive, catalog: DataFrame, study: Study) -> DataFrame:
     """Land and load the runs, build every region's generation and mix, and return the mix."""
     _load(warehouse, _land(warehouse, runs))
-    raw = warehouse.raw.read()
+    raw = staging.energy_rows(warehouse.raw.read(), catalog)
     clean = staging.clean_points(raw.where(raw["resolution"] == "day"))
     generation = marts.regional_generation(clean, catalog, study)
     stored = warehouse.publish_tested(layout.REGIONAL_GENERATION, generation)

@@ -93,7 +93,7 @@ def range_by_source(
 ) -> DataFrame:
     """Store all generation by date, then total a date range by source from its partitions alone."""
     data = Dataset(spark, data_dir)
-    clean = staging.clean_points(data.raw_points)
+    clean = staging.clean_points(staging.energy_rows(data.raw_points, data.catalog))
     table = Warehouse.scratch(spark).table_of(layout.REGIONAL_GENERATION)
     table.replace(marts.regional_generation(clean, data.catalog, PHASE_OUT))
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

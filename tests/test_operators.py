@@ -134,7 +134,7 @@ def test_range_statistics_equal_those_of_the_days_inside(spark):
         if inside := [value for day, value in values.items() if first <= day <= last]:
             variance = pytest.approx(np.var(inside, ddof=1), rel=1e-5) if inside[1:] else None
             mean = pytest.approx(np.mean(inside), abs=1e-5)
-            expected.append((1, first, last, len(inside), mean, variance))
+            expected += [(1, first, last, len(inside), mean, variance)] * 2
     assert tuples(found) == expected
 
 
@@ -183,6 +183,14 @@ def test_slicing_a_hot_key_does_not_change_the_result(refetched, report):
     assert_same_rows(report(refetched, slice_rows=25), report(refetched))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_looking_up_hot_keys_equals_a_plain_join(spark, how):
+    rows = frame(spark, enumerate([1] * 9 + [2] * 9 + [None] * 9 + [3, 4]), "id int, key int")
+    results = frame(spark, [(1, "a"), (1, "b"), (3, "c"), (5, "d")], "key int, result string")
+    found = hot_keys.look_up(rows, results, ["key"], how, hot_rows=5)
+    assert_same_rows(found, rows.join(results, "key", how))
+
+
 def test_data_tests_count_null_rows_and_repeated_values(spark):
     rows = [(1, None), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, None)]
     outcomes = assertions.evaluate("t", frame(spark, rows, "id int, name string"), ["name"], ["id"])
