@@ -23,11 +23,11 @@ def missing_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_reconciliation(
-    spark: SparkSession, data_dir: str, now: datetime = datetime(2027, 1, 6, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2027, 1, 6, tzinfo=UTC)
 ) -> DataFrame:
     """Which landed files are fully in the raw table, and which are past their retention."""
     data = Dataset(spark, data_dir)
-    return landing.reconciliation(data.uploads, data.raw_points, now)
+    return landing.reconciliation(data.uploads, data.raw_points, as_of)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,21 +36,21 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_as_of(
-    spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """What the staging view showed at a past instant, and what was revised or added since."""
-    return revisions.as_of(Dataset(spark, data_dir).raw_points, instant)
+    return revisions.as_of(Dataset(spark, data_dir).raw_points, as_of)
 
 
 def mix_restatement(
     spark: SparkSession,
     data_dir: str,
     study: Study = PHASE_OUT,
-    reported_at: datetime = datetime(2024, 5, 1, tzinfo=UTC),
+    as_of: datetime = datetime(2024, 5, 1, tzinfo=UTC),
 ) -> DataFrame:
     """How far revisions and late points have moved the before/after means since a report."""
     data = Dataset(spark, data_dir)
-    return revisions.restated_mix(data.raw_points, data.catalog, study, reported_at)
+    return revisions.restated_mix(data.raw_points, data.catalog, study, as_of)
 
 
 def duplicate_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,12 @@ _RAW_STREAMS = {
     )
 }
 
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name shown by 'list'"},
@@ -54,6 +60,8 @@ _OPTIONS = {
     "--first-day": {**_DATE, "required": True, "help": "the first UTC day to fetch"},
     "--last-day": {**_DATE, "required": True, "help": "the last UTC day to fetch"},
     "--run-date": {**_DATE, "help": "the UTC day to process (default: yesterday)"},
+    "--as-of": {"type": _instant, "help": "the UTC instant that a report looks back to"},
+    "--full": {"action": "store_true", "help": "start afresh, as is needed after a catch-up"},
     "--id": {"type": int, "help": "one series id (default: all)"},
     "--region": {"default": HOME_REGION},
     "--resolution": {"choices": RESOLUTIONS, "default": "day"},
@@ -160,12 +168,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     flows.refresh(warehouse, runs, warehouse.catalog, _study(args))
 
 
-@_command("refresh-prices", "--warehouse", "--run-date", *_STUDY)
+@_command("refresh-prices", "--warehouse", "--run-date", "--full", *_STUDY)
 def _refresh_prices(spark: SparkSession, args: Namespace) -> None:
     """Update the price averages from the loads up to a day, instead of rebuilding them."""
     warehouse, through = Warehouse(spark, args.warehouse), args.run_date or yesterday()
     mart = warehouse.incremental_prices
-    price_refresh.refresh_prices(mart, warehouse.raw.read(), _study(args), through)
+    price_refresh.refresh_prices(mart, warehouse.raw.read(), _study(args), through, args.full)
 
 
 @_command("compact", "--warehouse")
@@ -198,11 +206,13 @@ def _stream_job(data: Dataset, target: Warehouse, args: Namespace) -> tuple[Stre
     return _RAW_STREAMS[args.job](target), data.stream("raw_points")
 
 
-@_command("query", "query", "--data", "--output", *_STUDY)
+@_command("query", "query", "--data", "--output", "--as-of", *_STUDY)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a dataset."""
     query = QUERIES[args.query]
-    settings = {"study": _study(args)} if "study" in inspect.signature(query).parameters else {}
+    given = {"study": _study(args), "as_of": args.as_of}
+    taken = inspect.signature(query).parameters
+    settings = {name: value for name, value in given.items() if value and name in taken}
     _deliver(query(spark, args.data, **settings), args.output)
 
 

@@ -118,9 +118,9 @@ def with_neighbours(
 
 
 def look_up(
-    rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str, hot_rows: int = 1000
+    rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str, hot_rows: int = 50_000
 ) -> DataFrame:
-    """An inner or left join of ``rows`` with ``results``, which have only a few rows per key.
+    """An inner, left or anti join of ``rows`` with ``results``, which have few rows per key.
 
     The rows of the most frequent keys stay where they are, and get their results by broadcast.
     All others are joined as usual. Spark's own skew handling goes by compressed bytes, and so

@@ -25,6 +25,11 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark records which input each batch had. It belongs with the job's tables."""
+        return f"{self.warehouse.root}/checkpoints/{self.name}"
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that is a plain streaming plan."""
         return arrivals
@@ -42,7 +47,7 @@ class StreamJob(ABC):
         return (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.apply)
             .trigger(**trigger)
             .start()
@@ -54,10 +59,19 @@ class StreamJob(ABC):
         return self.result()
 
     def _lacks(self, table: Table, batch_id: int) -> bool:
-        return table.mark(f"{self.name}_batch", -1) < batch_id
-
-    def _mark(self, batch_id: int) -> dict[str, int]:
-        return {f"{self.name}_batch": batch_id}
+        last = table.mark(self.name)
+        if last is None:
+            return True
+        if last["checkpoint"] != self._checkpoint_id():
+            raise RuntimeError(f"{table.path} was filled under another checkpoint of {self.name}")
+        return last["batch"] < batch_id
+
+    def _mark(self, batch_id: int) -> dict[str, Any]:
+        return {self.name: {"checkpoint": self._checkpoint_id(), "batch": batch_id}}
+
+    def _checkpoint_id(self) -> str:
+        """A new checkpoint counts its batches from 0 again, and they would pass for repeats."""
+        return self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 class MergingJob(StreamJob):

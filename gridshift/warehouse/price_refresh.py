@@ -15,23 +15,27 @@ from gridshift.sources.table import Table
 _SIDES = ("de", "fr")
 
 
-def refresh_prices(mart: Table, raw: DataFrame, study: Study, through: date | None = None) -> None:
+def refresh_prices(
+    mart: Table, raw: DataFrame, study: Study, through: date | None = None, full: bool = False
+) -> None:
     """Apply the raw rows ingested since the last refresh, up to ``through`` if it is given.
 
-    The mart records the last ingestion date applied and never looks at that date again, so
-    ``through`` should be a day whose loads are complete. Means are stored unrounded, because
-    the trailing averages are repaired from them.
+    The mart records the last ingestion date applied and never looks at that date again. So
+    ``through`` should be a day whose loads are complete, and a catch-up of older files calls for
+    a ``full`` refresh. A change of the study's range brings one about by itself. Means are stored
+    unrounded, because the trailing averages are repaired from them.
     """
     ingested = F.col("ingestion_date")
     if through is not None:
         raw = raw.where(ingested <= through)
-    applied = mart.mark("last_ingestion_date")
+    dates = f"{study.start}/{study.end}"
+    applied = None if full or mart.mark("dates") != dates else mart.mark("last_ingestion_date")
     new_rows = with_values(raw.where(ingested > date.fromisoformat(applied)) if applied else raw)
 
     is_price = F.col("filter_id").isin(*PRICE_IDS) & on_dates(study.start, study.end)
     price_date = F.when(is_price, local_date())
     newest, first, last = new_rows.agg(F.max(ingested), F.min(price_date), F.max(price_date)).head()
-    if newest is None and mart.exists():
+    if applied and newest is None:
         return
 
     if applied:
@@ -45,12 +49,13 @@ def refresh_prices(mart: Table, raw: DataFrame, study: Study, through: date | No
         *(F.lit(None).cast("double").alias(f"{side}_trailing") for side in _SIDES),
         F.lit(newest).cast("date").alias("refreshed_through"),
     )
-    if mart.exists():
+    if applied:
         both = rows.unionByName(mart.read())
         latest = F.max_by(F.struct(*rows.columns), "refreshed_through")
         rows = both.groupBy("date").agg(latest.alias("row")).select("row.*")
     repaired = {f"{side}_trailing": _trailing_average(side, newest) for side in _SIDES}
-    mart.replace(rows.withColumns(repaired), last_ingestion_date=newest and newest.isoformat())
+    marks = {"dates": dates, "last_ingestion_date": newest and newest.isoformat()}
+    mart.replace(rows.withColumns(repaired), **marks)
 
 
 def _trailing_average(side: str, newest: date | None) -> Column:

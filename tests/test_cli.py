@@ -85,3 +85,8 @@ def test_a_query_takes_the_dates_of_a_study(odd, tmp_path):
     gridshift(f"query regional_daily_prices --data {odd.folder} {dates} --output {tmp_path}/out")
     periods = tuples(odd.spark.read.parquet(f"{tmp_path}/out"), "date", "phaseout_period")
     assert set(periods) == {(date(2023, 4, 1), "before"), (date(2023, 4, 2), "after")}
+
+
+def test_a_query_takes_the_instant_to_look_back_to(odd, tmp_path):
+    gridshift(f"query points_as_of --data {odd.folder} --as-of 2020-01-01 --output {tmp_path}/out")
+    assert set(tuples(odd.spark.read.parquet(f"{tmp_path}/out"), "change")) == {("added",)}

@@ -88,6 +88,13 @@ def test_a_stop_between_state_and_output_is_made_good(spark, warehouse, tmp_path
     assert tuples(job.output.read_last_write(), "date") == [(CUTOFF,)]
 
 
+def test_a_new_checkpoint_on_old_tables_is_refused(odd, warehouse, tmp_path, monkeypatch):
+    monitors.LoadMonitor(warehouse).catch_up(odd.stream("raw_points"))
+    monkeypatch.setattr(monitors.LoadMonitor, "checkpoint", str(tmp_path / "another"))
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        monitors.LoadMonitor(warehouse).catch_up(odd.stream("raw_points"))
+
+
 def test_a_stream_follows_a_table_that_is_partitioned_into_folders(odd, warehouse, tmp_path):
     partitioned = Dataset(odd.spark, str(tmp_path))
     odd.raw_points.write.partitionBy("region").parquet(partitioned.path_of("raw_points"))

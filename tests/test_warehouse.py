@@ -153,3 +153,14 @@ def test_refreshed_prices_equal_a_rebuild_after_every_load(spark, warehouse):
     price_refresh.refresh_prices(mart, raw, PHASE_OUT)
     assert data_files(mart.path) == files
     assert mart.mark("last_ingestion_date") == "2024-01-04"
+
+
+def test_prices_start_afresh_on_request_and_under_another_range(spark, warehouse):
+    mart = warehouse.incremental_prices
+    first, late = point(CUTOFF, 1, HOME_PRICE), point("2023-01-01", 2, HOME_PRICE)
+    price_refresh.refresh_prices(mart, frame(spark, [first]), PHASE_OUT)
+    price_refresh.refresh_prices(mart, frame(spark, [first, late]), PHASE_OUT, full=True)
+    assert tuples(mart.read(), "de_mean") == [(1,), (2,)]
+    winter = Study(date(2023, 1, 1), date(2022, 12, 1), date(2023, 2, 28))
+    price_refresh.refresh_prices(mart, frame(spark, [first, late]), winter)
+    assert tuples(mart.read(), "de_mean") == [(2,)]
