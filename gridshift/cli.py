@@ -19,6 +19,7 @@ from gridshift.registry import QUERIES
 from gridshift.session import build_session
 from gridshift.sources import jsonl
 from gridshift.sources.dataset import Dataset
+from gridshift.sources.table import Table
 from gridshift.streaming import ingest, marts, monitors
 from gridshift.streaming.job import StreamJob
 from gridshift.warehouse import build, flows, layout, maintenance, price_refresh
@@ -176,6 +177,31 @@ def _refresh_prices(spark: SparkSession, args: Namespace) -> None:
     price_refresh.refresh_prices(mart, warehouse.raw.read(), _study(args), through, args.full)
 
 
+@_command("upsert", "--landing", "--warehouse")
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the valid files under a folder into the table of latest values."""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = warehouse.latest_points
+    maintenance.upsert_latest(table, _points_for(table, warehouse, args.landing))
+
+
+@_command("refresh-generation", "--landing", "--warehouse")
+def _refresh_generation(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the dates of the generation table that the valid files under a folder touch."""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = warehouse.generation_points
+    points = _points_for(table, warehouse, args.landing)
+    maintenance.refresh_generation_dates(table, points, warehouse.catalog).orderBy("date").show()
+
+
+def _points_for(table: Table, warehouse: Warehouse, landing_path: str) -> DataFrame:
+    """The landed points. A table that does not exist yet starts from the raw table as well."""
+    landed = load.screen(jsonl.folder_lines(warehouse.spark, landing_path), warehouse.quarantine)
+    if table.exists() or not warehouse.raw.exists():
+        return landed.points
+    return landed.points.unionByName(warehouse.raw.read(), allowMissingColumns=True)
+
+
 @_command("compact", "--warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Shrink the raw table to one row per point."""

@@ -5,25 +5,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+_STARTUP = {
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Points compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Noting the Python call site of every expression takes longer than building the plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults; ``settings`` take precedence."""
-    builder = SparkSession.builder.appName("gridshift").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. The SQL defaults yield to ``settings`` and to the cluster's own."""
+    builder = SparkSession.builder.appName("gridshift").config(map={**_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

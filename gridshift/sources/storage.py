@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gridshift.session import temporary_settings
 
 # On a local or mounted disk Hadoop would put a checksum file beside every file, doubling their
-# number. Other file systems are not affected.
+# number. Other file systems are not affected, nor is a cluster that names its own for local paths.
 _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -67,8 +67,10 @@ def write_files(
     rows = rows.hint("rebalance", *partition_by).observe(written, F.count("*").alias("rows"))
     if partition_by or cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
-    with temporary_settings(rows.sparkSession, _USE_ALL_CORES if partition_by else {}):
-        rows.write.save(path, file_format, "append", list(partition_by), **_NO_LOCAL_CHECKSUMS)
+    spark = rows.sparkSession
+    options = {} if spark._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_LOCAL_CHECKSUMS
+    with temporary_settings(spark, _USE_ALL_CORES if partition_by else {}):
+        rows.write.save(path, file_format, "append", list(partition_by), **options)
     return written.get["rows"]
 
 

@@ -5,7 +5,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridshift.domain import DAILY_SERIES
 from gridshift.operators import assertions
+from gridshift.operators.merge import SHARD
 from gridshift.sources.dataset import Dataset
 from gridshift.sources.storage import scratch_folder
 from gridshift.sources.table import Table
@@ -62,7 +64,7 @@ REGIONAL_GENERATION = Relation(
     "regional_generation",
     not_null=DAILY_GENERATION.not_null,
     partition_by="date",
-    cluster_by=("filter_id", "region"),
+    cluster_by=DAILY_SERIES,
 )
 REGIONAL_MIX = Relation("regional_mix", not_null=GENERATION_MIX.not_null, cluster_by=("region",))
 
@@ -92,7 +94,7 @@ class Warehouse:
     @property
     def raw(self) -> Table:
         """The append-only raw table."""
-        return self.table("raw_points", "ingestion_date", cluster_by=("filter_id", "region"))
+        return self.table("raw_points", "ingestion_date", cluster_by=DAILY_SERIES)
 
     @property
     def quarantine(self) -> Table:
@@ -104,6 +106,16 @@ class Warehouse:
         """The record of which backfill runs went into which load."""
         return self.table("backfill_ledger")
 
+    @property
+    def latest_points(self) -> Table:
+        """The latest value per id, region and instant, kept current by merging in new files."""
+        return self.table("latest_points", SHARD, cluster_by=DAILY_SERIES)
+
+    @property
+    def generation_points(self) -> Table:
+        """The latest generation values of all regions, refreshed date by date."""
+        return self.table("generation_points", "date", cluster_by=DAILY_SERIES)
+
     @property
     def incremental_prices(self) -> Table:
         """The daily price averages that are repaired after each load rather than rebuilt."""

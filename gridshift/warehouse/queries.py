@@ -5,10 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshift.domain import DAILY_SERIES, PHASE_OUT, Study
+from gridshift.domain import PHASE_OUT, Study
 from gridshift.ingest import load
 from gridshift.ingest.archive import Archive
-from gridshift.operators.merge import SHARD
 from gridshift.plans import marts, staging
 from gridshift.sources import jsonl
 from gridshift.sources.dataset import Dataset
@@ -118,21 +117,19 @@ def raw_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed files into a stored table of latest values, and say what each row did."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    latest = warehouse.table("latest_points", SHARD, cluster_by=DAILY_SERIES)
-    maintenance.upsert_latest(latest, data.raw_points)
+    maintenance.upsert_latest(warehouse.latest_points, data.raw_points)
 
     landed = load.screen(jsonl.upload_lines(data.uploads), warehouse.quarantine).points
-    return maintenance.upsert_latest(latest, landed)
+    return maintenance.upsert_latest(warehouse.latest_points, landed)
 
 
 def generation_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite only the dates of the generation table that landed files touch, and compare them."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    generation = warehouse.table("generation_points", "date", cluster_by=DAILY_SERIES)
-    maintenance.refresh_generation_dates(generation, data.raw_points, data.catalog)
+    maintenance.refresh_generation_dates(warehouse.generation_points, data.raw_points, data.catalog)
 
     landed = load.screen(jsonl.upload_lines(data.uploads), warehouse.quarantine).points
-    return maintenance.refresh_generation_dates(generation, landed, data.catalog)
+    return maintenance.refresh_generation_dates(warehouse.generation_points, landed, data.catalog)
 
 
 def incremental_price_refresh(

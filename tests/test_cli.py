@@ -11,7 +11,7 @@ from gridshift.warehouse import layout
 from gridshift.warehouse.layout import Warehouse
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.rows import BASELINE_PRICE, CUTOFF, HOME_PRICE, midnight, point, write_dataset
+from tests.rows import BASELINE_PRICE, CUTOFF, HOME_PRICE, line, midnight, point, write_dataset
 
 
 def gridshift(command: str) -> int:
@@ -20,7 +20,7 @@ def gridshift(command: str) -> int:
 
 def test_list_describes_each_query_in_one_line(capsys):
     assert gridshift("list") == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert [entry.split()[0] for entry in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
 def test_fetch_load_and_build(odd, warehouse, tmp_path, capsys):
@@ -75,6 +75,16 @@ def test_loads_compaction_and_export(odd, warehouse, tmp_path):
     assert copy.count() < sizes[2]
 
 
+def test_merged_tables_start_from_the_raw_table(spark, warehouse, tmp_path):
+    data_dir = write_dataset(tmp_path, raw_points=[point("2023-01-01", 1), point(CUTOFF, 2)])
+    gridshift(f"init --data {data_dir} --warehouse {warehouse.root}")
+    (tmp_path / "new.jsonl").write_text(line(point(CUTOFF, 3, fetched="2025-01-01")))
+    for command in ("upsert", "refresh-generation"):
+        gridshift(f"{command} --landing {tmp_path}/new.jsonl --warehouse {warehouse.root}")
+    for table in (warehouse.latest_points, warehouse.generation_points):
+        assert tuples(table.read(), "value") == [(1,), (3,)]
+
+
 def test_a_stream_catches_up_and_stops(odd, warehouse):
     gridshift(f"stream load_monitor --data {odd.folder} --warehouse {warehouse.root}")
     assert_same_rows(LoadMonitor(warehouse).result(), run_sql("stream_load_monitor", odd.folder))
