@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from gridshift.functions.evaluation import let
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_DATE = r"\d{4}-\d{2}-\d{2}"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+# Spark would take the year 0, but most other tools, Python among them, start with the year 1.
+ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
@@ -15,19 +20,21 @@ _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 def json_object(text: Column, fields: str) -> Column:
     """Parse text that is exactly one JSON object into a struct of the declared ``fields``.
 
-    On its own, ``from_json`` ignores whatever follows the first value and may return the
-    readable part of a cut-off document. So the text is parsed as the first of two array
-    elements: the second is reached only if the text ends exactly where its object does. It
+    On its own, ``from_json`` ignores whatever follows the first value, and reads on after an
+    error in a field. So any error voids the result, and the text is parsed as the first of two
+    array elements: the second is reached only if the text ends exactly where its object does. It
     holds the text's hash, so that no text can supply that element itself.
     """
     seal = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _seal: bigint>>", _STRICT_JSON)
+    before, between, after = map(F.lit, ('{"pair":[', ',{"_seal":', "}]}"))
+    framed = F.concat(before, text, between, seal.cast("string"), after)
+    schema = f"pair array<struct<{fields}, _seal: bigint>>, corrupt string"
 
-    def first_if_complete(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0))
+    def first_if_complete(parsed: Column) -> Column:
+        is_sealed = F.get(parsed["pair"], 1)["_seal"] == seal
+        return F.when(is_sealed & parsed["corrupt"].isNull(), F.get(parsed["pair"], 0))
 
-    return let(parsed, first_if_complete)
+    return let(F.from_json(framed, schema, _STRICT_JSON), first_if_complete)
 
 
 def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
@@ -41,10 +48,10 @@ def whole_number(text: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A date that exists, written as ``2024-02-29``."""
-    return _cast_if(text, _DATE, "date")
+    return _cast_if(text, ISO_DATE, "date")
 
 
 def iso_instant(text: Column) -> Column:
     """A date and time with its UTC offset. Without an offset it names no instant."""
     with_seconds = F.regexp_replace(text, r"\A(.{11}\d{2}:\d{2})(?=[Z+-])", "$1:00")
-    return _cast_if(with_seconds, f"{_DATE}[T ]{_TIME}{_OFFSET}", "timestamp")
+    return _cast_if(with_seconds, f"{ISO_DATE}[T ]{_TIME}{_OFFSET}", "timestamp")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshift.functions.evaluation import let, once
-from gridshift.functions.parsing import iso_date, iso_instant, json_object
+from gridshift.functions.parsing import ISO_DATE, iso_date, iso_instant, json_object
 from gridshift.sources.dataset import RAW_COLUMNS, RAW_FIELDS, REQUIRED_COLUMNS, SCHEMAS
 from gridshift.sources.storage import batched_listing, write_files
 
@@ -25,8 +25,8 @@ _USUAL_LINE = (
     r'\{"filter_id": ?([1-9]\d*), ?"region": ?"([\w-]+)", ?"resolution": ?"(\w+)", ?'
     r'"timestamp_ms": ?([1-9]\d*), ?'
     r'"value": ?(?:null|(-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?(?:[eE][+-]?\d\d?)?)), ?'
-    r'"ingestion_date": ?"(\d{4}-\d\d-\d\d)", ?'
-    r'"fetched_at": ?"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?[+-]\d\d:\d\d)"\}'
+    rf'"ingestion_date": ?"({ISO_DATE})", ?'
+    rf'"fetched_at": ?"({ISO_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?[+-]\d\d:\d\d)"\}}'
 )
 
 

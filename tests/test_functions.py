@@ -109,7 +109,7 @@ def test_an_instant_needs_an_offset(evaluate):
 def test_only_exactly_one_strict_json_object_parses(evaluate):
     # Deliberately broken JSON, made up for the test.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}", '[{"a": 1}]', "", "null"]
-    broken += ['{"a": 1,}', '{"a": 1}]', '{"a": 1},{"_end":true}]', '{"a": 1, "b": NaN}']
+    broken += ['{"a": 1,}', '{"a": 1}]', '{"a": 1},{"_seal":0}]}', '{"a": 1, "b": NaN}']
     expected = {'{"a": 1}': 1, ' {"b": [], "a": 2}\n': 2, **dict.fromkeys(broken)}
     parsed = evaluate(lambda text: parsing.json_object(text, "a: int")["a"], expected, "string")
     assert parsed == expected

@@ -31,6 +31,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         f"[{line(GOOD)}]": "malformed",
         line(GOOD, value=float("nan")): "malformed",
         line(GOOD).replace("12.5", "012.5"): "malformed",
+        line(GOOD).replace('DE"', "DE\t"): "malformed",
+        line(GOOD).replace("12.5", '"12\t'): "malformed",
         "{}": "missing_field",
         line(GOOD, region=None, value="x"): "missing_field",
         line(GOOD, without="region", Region="DE"): "missing_field",
@@ -41,6 +43,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         line(GOOD, timestamp_ms=2**63): "bad_type",
         line(GOOD, region=7): "bad_type",
         line(GOOD, ingestion_date="2024-02-31"): "bad_type",
+        line(GOOD, ingestion_date="0000-01-01"): "bad_type",
         line(GOOD, fetched_at="2024-01-01T12:00:00"): "bad_type",
         line(GOOD, fetched_at="2024-01-01T12:61:00+00:00"): "bad_type",
     }
