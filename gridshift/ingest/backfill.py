@@ -39,14 +39,14 @@ class Backfill:
 
     def load_next(self, runs: int = RUNS_PER_LOAD) -> int:
         """Finish the oldest pending runs, at most ``runs``, and return how many there were."""
-        load_id = uuid.uuid4().hex
+        raw, load_id = self.raw.pinned(), uuid.uuid4().hex
         oldest = self.pending_runs().select("run_id").orderBy("run_id").limit(runs)
         noted = self.ledger.append(oldest.withColumn("load_id", F.lit(load_id)))
 
         batch = self.archive.runs.join(self.ledger.read_last_write(), "run_id", "left_semi")
         points = fetched_points(replace(self.archive, runs=batch).narrowed())
-        loads = [*self.raw.mark("backfill_loads", []), load_id]
-        appended = self.raw.append(points.select(*RAW_COLUMNS, "run_id"), backfill_loads=loads)
+        loads = [*raw.mark("backfill_loads", []), load_id]
+        appended = raw.append(points.select(*RAW_COLUMNS, "run_id"), backfill_loads=loads)
         log.info("finished %d runs with %d points", noted, appended)
         return noted
 

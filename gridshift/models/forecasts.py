@@ -82,6 +82,7 @@ def price_backtest(daily: DataFrame, study: Study) -> DataFrame:
         .withColumns({"yesterday": deviation("baseline"), "today": deviation("value")})
         .withColumn("weekday", F.weekday("date"))
     )
+    # One row per weekday, whatever the size of the data, so it is safe to broadcast.
     seven_fits = least_squares(days.where(~is_after), ["weekday"], "today", ["yesterday"])
     fitted = level + F.col("intercept") + F.col("yesterday_coef") * F.col("yesterday")
     forecast = F.coalesce(F.round(fitted, 2), "baseline").alias("forecast")

@@ -24,6 +24,7 @@ def merge_partitions(
     ``combine`` reduces stored and new rows to one per key and keeps their columns. ``partition``
     computes the table's partition column, and must follow from the key alone.
     """
+    table = table.pinned()
     before = rows.where(F.lit(False))
     if table.exists():
         touched = table.partitions_of(rows.withColumn(table.partition_by, partition))
@@ -39,7 +40,7 @@ def merge_shards(
     """Like ``merge_partitions``, for a table partitioned by ``SHARD``: some days of some regions.
 
     Both usual loads then touch a small part of the table: a daily load is one day of all
-    regions, and a backfill is all days of one region. With ``day`` None, a region stays whole.
+    regions, and a backfill is all days of one region. With ``day`` None, only regions count.
     The larger the cluster that creates the table, the finer its shards; they never change.
     """
     cores = table.spark.sparkContext.defaultParallelism

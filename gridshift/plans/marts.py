@@ -24,7 +24,8 @@ TRAILING_ROWS = 30
 def trailing_frame(*keys: str) -> WindowSpec:
     """The last 30 rows by date. These are rows, not days, so the frame reaches across gaps.
 
-    Meant for one row per key and date, which the calendar bounds even without any key.
+    Meant for one row per key and date. Even without any key, a task then sorts only 366 rows a
+    year, so Spark's warning about a window without partitions does not apply.
     """
     return Window.partitionBy(*keys).orderBy("date").rowsBetween(1 - TRAILING_ROWS, 0)
 

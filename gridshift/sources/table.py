@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,14 @@ class Table:
     path: str
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    _pinned: _Version | None = field(default=None, repr=False)
+
+    def pinned(self) -> Self:
+        """The table as of now, for a job that reads it and then writes it once.
+
+        That write fails if any other has come in between, rather than undoing it.
+        """
+        return replace(self, _pinned=self._current())
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -137,6 +145,8 @@ class Table:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
+        if self._pinned is not None:
+            return self._pinned
         versions = self._versions
         names = versions.names()
         return _Version(**json.loads(versions.read_text(names[-1]))) if names else _Version()

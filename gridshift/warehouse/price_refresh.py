@@ -25,6 +25,7 @@ def refresh_prices(
     a ``full`` refresh. A change of the study's range brings one about by itself. Means are stored
     unrounded, because the trailing averages are repaired from them.
     """
+    mart = mart.pinned()
     ingested = F.col("ingestion_date")
     if through is not None:
         raw = raw.where(ingested <= through)

@@ -87,6 +87,15 @@ def test_of_two_overlapping_writers_the_slower_fails(table, rows, monkeypatch):
     assert tuples(table.read()) == [(MON, 1)]
 
 
+def test_a_rewrite_does_not_undo_a_write_that_came_after_its_read(table, rows):
+    table.append(rows((MON, 1)))
+    rewriter = table.pinned()
+    table.append(rows((TUE, 2)))
+    with pytest.raises(FileExistsError):
+        rewriter.replace(rewriter.read())
+    assert tuples(table.read()) == [(MON, 1), (TUE, 2)]
+
+
 def test_columns_may_come_and_go_but_not_change_type(table, rows):
     table.append(rows((MON, 1)))
     table.append(rows((TUE, 2)).withColumnRenamed("id", "extra"))
