@@ -1,0 +1,43 @@
+"""Intermediate tables for operators that work in many steps."""
+
+from itertools import count
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridshift.sources.storage import scratch_folder
+
+
+class Scratch:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the ``with`` block ends.
+
+    Storing a step cuts its lineage, so a lost executor costs only its running tasks. It also
+    puts a plain shuffle on both sides of the next join, which Spark needs in order to split a
+    hot key over several tasks; a join fed straight from an aggregation is never split.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._steps = count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once. The result can be read until the block ends."""
+        path = f"{self._folder}/{next(self._steps)}-{name}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def release_shuffles(self) -> None:
+        """Free the executors' disks of the shuffle files of all finished steps.
+
+        Spark drops them once their plans are garbage, which it otherwise looks for only every
+        half hour. The steps' files would pile up instead of taking turns.
+        """
+        self._spark._jvm.System.gc()
