@@ -1,7 +1,6 @@
 """The corpus tables, and the column expressions that several operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,8 @@ def text_or_empty() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one fixed character is several times faster than matching every word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -36,15 +36,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once per row.
-
-    Catalyst may inline a projected column into a lambda, where it is then computed again for
-    every element. A lambda's own variable is never inlined.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column, replacing any of the same name."""
     return unpack(rows.select(F.struct("*").alias("row"), result.alias("result")))

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridshift.functions.evaluation import let
 from gridshift.llm.batches import enumerate_lists, ship_package
-from gridshift.llm.corpus import SPACE, WORD, let, text_or_empty, unpack, words
+from gridshift.llm.corpus import SPACE, WORD, text_or_empty, unpack, words
 from gridshift.llm.hashing import GOLDEN, scramble
 from gridshift.sources.storage import materialize
 

@@ -5,14 +5,15 @@ bit masks, so applying another one, or asking what each rule costs, never reads
 Everything here is a built-in Spark expression, and measuring needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.llm.corpus import WORD, let, text_or_empty, with_fields, words
+from gridshift.functions.evaluation import let
+from gridshift.llm.corpus import WORD, text_or_empty, with_fields, words
 from gridshift.sources.storage import scratch_folder
 
 REPEAT_WINDOW = 5
@@ -188,26 +189,37 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
 
 
 def _repeat_words(all_words: Column) -> Column:
-    """The words covered by repeated windows. Windows are compared as text, not by a hash."""
+    """The words covered by repeated windows. Hashes find the suspects, and their text decides."""
     n_windows = F.size(all_words) - REPEAT_WINDOW + 1
-    windows = F.transform(
-        F.sequence(F.lit(1), n_windows),
-        lambda start: F.concat_ws(" ", F.slice(all_words, start, REPEAT_WINDOW)),
-    )
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(*(F.get(ordered, i + step)["window"] for step in (-1, 1)))
+    def window(start: Column) -> Column:
+        return F.slice(all_words, start, REPEAT_WINDOW)
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window(start)), 32).bitwiseOR(start.cast("long"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda s, i: F.least(F.get(starts, i + 1) - s, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(own, F.lit(0), lambda total, n: total + n)
+        steps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(REPEAT_WINDOW)))
+
+    entries = F.transform(F.sequence(F.lit(1), n_windows), hashed)
+    suspects = _with_twin(entries, lambda entry: F.shiftright(entry, 32))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda entry: entry["text"])
+    return F.when(n_windows > 1, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
-    def count(texts: Column) -> Column:
-        entries = F.transform(texts, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        repeats = let(let(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(texts)) < F.size(texts), repeats).otherwise(0)
 
-    return F.when(n_windows > 1, let(windows, count)).otherwise(0)
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another has too. They must sort by that key first."""
+
+    def beside_their_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda entry, i: (key(entry) == key(F.get(ordered, i - 1)))
+            | (key(entry) == key(F.get(ordered, i + 1))),
+        )
+
+    return let(F.sort_array(entries), beside_their_twin)

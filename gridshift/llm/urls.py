@@ -7,6 +7,7 @@ filter cascade built over the keys of all URLs says exactly which of them are ru
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridshift.functions.evaluation import once
 from gridshift.llm.cascade import build_cascade, estimated_bytes
 from gridshift.llm.corpus import ascii_lower, unpack
 from gridshift.sources.storage import materialize
@@ -35,8 +36,7 @@ def judge_urls(
     shapes, n_rules = _shapes(rules)
     listed = rules.select(_key(F.struct("rule", "verdict")).alias("key"))
     rows = pages.select(F.struct("*").alias("row"), _address(F.col("url")).alias("address"))
-    # As the output of a generator, the candidates are computed once however often they are used.
-    rows = rows.withColumn("candidates", F.explode(F.array(_candidates(F.col("address"), shapes))))
+    rows = rows.withColumn("candidates", once(_candidates(F.col("address"), shapes)))
     keys = F.transform("candidates", _key)
 
     n_keys = pages.count() * len(shapes)
