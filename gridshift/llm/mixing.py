@@ -37,8 +37,8 @@ class Recipe:
 
     ``weights`` maps sources to weights (absent: 0), or is a function from all sources, in code
     point order with null last, to theirs. The mix has ``budget`` times the corpus's tokens and
-    takes no token more than ``max_epochs`` times. One row per source is collected and broadcast,
-    so a corpus with more than ``max_sources`` is refused.
+    takes no token more than ``max_epochs`` times. A shard has about ``shard_blocks`` blocks. One
+    row per source is collected and broadcast, so more than ``max_sources`` are refused.
     """
 
     weights: Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -266,9 +266,14 @@ def _slots(sizes: DataFrame, sources: pa.Table, recipe: Recipe) -> DataFrame:
         names = [column.split()[0] for column in _SLOT_COLUMNS.split(",")]
         return pa.record_batch([*columns, np.minimum(left, length)], names)
 
+    def blocks_before(shard: int) -> np.ndarray:
+        """Each source is out of phase with the others, or all small ones would fall due at once."""
+        phase = (keys % n_shards).astype(object)
+        return ((quota.astype(object) * shard + phase) // n_shards).astype(np.int64)
+
     def draw_stretch(first: int) -> Iterator[pa.RecordBatch]:
         end = min(first + _STRETCH_SHARDS, n_shards)
-        drawn, due = ((quota.astype(object) * n // n_shards).astype(np.int64) for n in (first, end))
+        drawn, due = blocks_before(first), blocks_before(end)
         for shard in range(first, end):
             random = np.random.default_rng([recipe.seed, 1, shard])
             counts = _draw_counts(random, (due - drawn).sum() // (end - shard), due - drawn)
