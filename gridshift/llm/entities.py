@@ -33,7 +33,8 @@ _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Herr|Frau|Madame|Monsieur
 _NAME = r"\p{Lu}(?:\p{Ll}{1,30}|(?='))(?:['-]?\p{Lu}\p{Ll}{1,30})?(?<=\p{Ll})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
-_START, _END = r"(?<![\p{LC}\p{Nd}])", r"(?![\p{LC}\p{Nd}])"
+# A mention starts a word. It must not end amid digits or letters, but a number may run into a word.
+_START, _END = r"(?<![\p{LC}\p{Nd}])", r"(?!\p{Nd}|(?<=\p{LC})\p{LC})"
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,9 @@ def mention_pattern(text: Column) -> Column:
     then count wherever they stand, so a later bare "Smith" is found too.
     """
     known = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-    full_name = rf"(?:{_TITLE} ){{1,3}}+{_NAME}(?: {_NAME})?|({known}) (?!\1)(?:(?:{known}) )?{_NAME}"
-    introductions = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_START}(?:{full_name}){_END}"
+    titled = rf"(?:{_TITLE} ){{1,3}}+{_NAME}(?: {_NAME})?"
+    full = rf"({known}) (?!\1{_END})(?:(?:{known}) )?{_NAME}"
+    introductions = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_START}(?:{titled}|{full}){_END}"
     found = F.array_join(F.regexp_extract_all(text, F.lit(introductions), 0), " ")
     parts = F.filter(F.array_distinct(F.split(found, " ")), lambda p: ~p.rlike(f"^{_TITLE}?$"))
     forms = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
