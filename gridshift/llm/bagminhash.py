@@ -43,7 +43,8 @@ def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     shingles = pa.array(SpanHasher(words.values)(words.offsets[text] + start, length[text]))
     coded = shingles.dictionary_encode()
     entries, weight = np.unique(text << 32 | coded.indices.to_numpy(), return_counts=True)
-    return Bags(len(texts), entries >> 32, coded.dictionary.to_numpy()[entries & 0xFFFFFFFF], weight)
+    shingle = coded.dictionary.to_numpy()[entries & 0xFFFFFFFF]
+    return Bags(len(texts), entries >> 32, shingle, weight)
 
 
 def signatures(bags: Bags, n_slots: int) -> np.ndarray:

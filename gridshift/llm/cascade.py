@@ -82,7 +82,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, n_universe: int) -> Ca
     ``n_universe`` may overestimate the universe; it only tunes the first level. The universe is
     scanned once, and only the distinct keys that pass that level are shuffled.
     """
-    listed, universe = (keys.select(key_hash(keys.key).alias("hash")) for keys in (listed, universe))
+    hashed = key_hash(F.col("key")).alias("hash")
+    listed, universe = listed.select(hashed), universe.select(hashed)
     levels = []
     with Scratch(listed.sparkSession, "cascade") as scratch:
         inside, outside = scratch.store(listed.distinct(), "listed"), universe
@@ -109,7 +110,8 @@ def _build_level(keys: DataFrame, n_keys: int, error_rate: float, depth: int) ->
     # The size differs from level to level, so keys that share all probes in one part in the next.
     n_bits = (_bits_for(n_keys, error_rate) | 1) + 64 + 2 * depth
     n_probes = math.ceil(-math.log2(error_rate))
-    start, stride = F.pmod("hash.first", F.lit(n_bits)), F.pmod("hash.second", F.lit(n_bits - 1)) + 1
+    start = F.pmod("hash.first", F.lit(n_bits))
+    stride = F.pmod("hash.second", F.lit(n_bits - 1)) + 1
     probes = keys.select(F.explode(F.sequence(start, start + (n_probes - 1) * stride, stride)))
     filled = (
         probes.select((F.col("col") % n_bits).alias("bit"))

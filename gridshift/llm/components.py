@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         roots = _moved(roots, "root", trees).unionByName(trees)
         contracted = _moved(_moved(edges, "node", trees), "other", trees)
         edges = scratch.store(_oriented(contracted), "edges")
-    return roots
+    return roots.select("node", "root")
 
 
 def _oriented(links: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def _oriented(links: DataFrame) -> DataFrame:
 def _flattened(trees: DataFrame, scratch: Scratch) -> DataFrame:
     trees = scratch.store(trees, "trees")
     while True:
-        jumped = scratch.store(_moved(trees.withColumn("was", F.col("root")), "root", trees), "trees")
+        before = trees.withColumn("was", F.col("root"))
+        jumped = scratch.store(_moved(before, "root", trees), "trees")
         trees = jumped.select("node", "root")
         if jumped.where("root != was").isEmpty():
             return trees

@@ -98,8 +98,8 @@ def sum_fingerprints(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     lanes = rows.select(
         F.struct(*keys).alias("group"), F.posexplode("fingerprint").alias("lane", "value")
     )
-    total = (F.sum(F.col("value").cast("decimal(28, 0)")) % 2**32).cast("long")
-    sums = lanes.groupBy("group", "lane").agg(_wrapped(total).alias("value"), F.count("*").alias("n"))
+    total = _wrapped((F.sum(F.col("value").cast("decimal(28, 0)")) % 2**32).cast("long"))
+    sums = lanes.groupBy("group", "lane").agg(total.alias("value"), F.count("*").alias("n"))
     in_order = F.sort_array(F.collect_list(F.struct("lane", "value")))["value"]
     summed = sums.groupBy("group").agg(F.max("n").alias("n_docs"), in_order.alias("fingerprint"))
     return summed.select("group.*", "n_docs", "fingerprint")

@@ -116,4 +116,5 @@ def judge(expression: str) -> Judgement:
 def family_of(identifier: str) -> str:
     """The longest family that a lower-case identifier starts with, or "other"."""
     padded = f"{identifier.rstrip('+')}-"
-    return max((name for name in FAMILIES if padded.startswith(f"{name}-")), key=len, default="other")
+    fitting = (name for name in FAMILIES if padded.startswith(f"{name}-"))
+    return max(fitting, key=len, default="other")

@@ -54,7 +54,7 @@ class Recipe:
             raise ValueError("epochs, blocks and shards must be positive, the budget not negative")
 
     def targets(self, sources: list[str | None], sizes: np.ndarray) -> np.ndarray:
-        """Tokens per source. What exceeds a source's epochs is shared among the others by weight."""
+        """Tokens per source. What exceeds a source's epochs goes to the others, by weight."""
         given = self.weights
         weights = given(sources) if callable(given) else [given.get(name, 0) for name in sources]
         weights = np.array(weights, float)

@@ -39,7 +39,8 @@ class Similarity:
     band_slots: int = 5
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_slots) < 1:
+        sizes = self.shingle_words, self.n_bands, self.band_slots
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("the threshold must be in (0, 1] and the sizes positive")
 
 
@@ -63,8 +64,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keepers = _classes(docs, similarity).where("text_key = keeper.text_key").select("keeper")
     rows = docs.select(_identity().alias("keeper"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("keeper").orderBy(F.to_json(F.col("row").dropFields("text")))
-    kept = rows.join(keepers, "keeper", "left_semi").withColumn("repeat", F.row_number().over(repeats))
-    return kept.where("repeat = 1").select("row.*")
+    return (
+        rows.join(keepers, "keeper", "left_semi")
+        .withColumn("repeat", F.row_number().over(repeats))
+        .where("repeat = 1")
+        .select("row.*")
+    )
 
 
 def _text_key() -> Column:
@@ -82,7 +87,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         nodes = scratch.store(_nodes(docs, similarity), "nodes")
         members = _bucket_members(nodes, scratch)
-        bags = scratch.store(_bags(docs, nodes.join(members, "node", "left_semi"), similarity), "bags")
+        candidates = nodes.join(members, "node", "left_semi")
+        bags = scratch.store(_bags(docs, candidates, similarity), "bags")
         scratch.release_shuffles()
 
         hubs = members.groupBy("bucket").agg(F.max("standing").alias("hub"))
@@ -115,11 +121,15 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         bags = shingle_bags(texts, similarity.shingle_words)
         return band_hashes(bags, similarity.n_bands, similarity.band_slots)
 
-    text = F.col("text").cast("string")
-    signed = docs.select(_identity().alias("row"), per_text(buckets, "array<long>", text).alias("b"))
+    signature = per_text(buckets, "array<long>", F.col("text").cast("string"))
     return (
-        signed.groupBy("row.text_key")
-        .agg(F.min("row").alias("first"), F.count("*").alias("copies"), F.first("b").alias("buckets"))
+        docs.select(_identity().alias("row"), signature.alias("buckets"))
+        .groupBy("row.text_key")
+        .agg(
+            F.min("row").alias("first"),
+            F.count("*").alias("copies"),
+            F.first("buckets").alias("buckets"),
+        )
         .select(F.monotonically_increasing_id().alias("node"), "first", "copies", "buckets")
     )
 
@@ -130,7 +140,8 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.store(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("collisions")
     standing = F.struct(collisions, "node").alias("standing")
-    members = scratch.store(entries.join(shared, "bucket").select("bucket", "node", standing), "members")
+    members = entries.join(shared, "bucket").select("bucket", "node", standing)
+    members = scratch.store(members, "members")
     scratch.release_shuffles()
     return members
 
@@ -169,8 +180,8 @@ def _unsettled(spokes: DataFrame, hub_links: DataFrame, scratch: Scratch) -> Dat
         "bucket", "node", F.coalesce("family", "standing").alias("family")
     )
     spokes = scratch.store(spokes, "spokes")
-    mixed = spokes.groupBy("bucket").agg((F.min("family.node") < F.max("family.node")).alias("mixed"))
-    mixed = scratch.store(mixed.where("mixed"), "mixed-buckets")
+    is_mixed = (F.min("family.node") < F.max("family.node")).alias("mixed")
+    mixed = scratch.store(spokes.groupBy("bucket").agg(is_mixed).where("mixed"), "mixed-buckets")
     return spokes.join(mixed, "bucket").select("node", "family").distinct()
 
 

@@ -43,8 +43,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     affected = materialize(numbered, "personal-data")
     with Scratch(docs.sparkSession, "surrogates") as scratch:
         found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-        mentions = affected.select("row_id", found)
-        mentions = mentions.select("row_id", "place", parse_mention(F.col("mention")).alias("parsed"))
+        parsed = parse_mention(F.col("mention"))
+        mentions = affected.select("row_id", found).withColumn("parsed", parsed)
         mentions = scratch.store(mentions.select("row_id", "place", "parsed.*"), "mentions")
         surrogates = _assign(mentions.select(_ENTITY).distinct(), key, scratch)
         edits = materialize(_edits(mentions.join(surrogates, _ENTITY)), "replacements")
@@ -63,7 +63,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _assign(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """Give each entity a free surrogate. The least of several claimants wins; the rest try again."""
+    """Give each entity a free surrogate. Of several claimants the least wins; others retry."""
     pending = scratch.store(entities, "entities")
     real = pending.where(F.col("kind") != GIVEN_NAME).toDF(*_SURROGATE)
     assigned = pending.withColumn("surrogate", F.col("entity")).limit(0)

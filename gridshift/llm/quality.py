@@ -39,7 +39,16 @@ DUPLICATE_LINES = Rule(4, "duplicate_lines", "100 * n_dup_lines > 30 * n_lines")
 WORD_LENGTH = Rule(5, "word_length", "word_chars < 3 * n_words OR word_chars > 12 * n_words")
 DIGITS = Rule(6, "digits", "100 * n_digits > 30 * word_chars")
 SHORT_LINES = Rule(7, "short_lines", "n_lines >= 5 AND n_words < 3 * n_lines")
-RULES = (TOO_SHORT, REPETITIVE, SYMBOLS, SHOUTING, DUPLICATE_LINES, WORD_LENGTH, DIGITS, SHORT_LINES)
+RULES = (
+    TOO_SHORT,
+    REPETITIVE,
+    SYMBOLS,
+    SHOUTING,
+    DUPLICATE_LINES,
+    WORD_LENGTH,
+    DIGITS,
+    SHORT_LINES,
+)
 
 
 def mask_of(rules: Sequence[Rule]) -> int:

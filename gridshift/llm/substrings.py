@@ -98,8 +98,9 @@ def _fragments(segments: DataFrame, texts: DataFrame, k: int, scratch: Scratch)
     )
     wanted = F.struct(*_SEGMENT, "last_doc_id", "origin.start", "n_edges")
     by_origin = distinct.where("branches").groupBy("origin.doc_id", "origin.variant")
+    requests = by_origin.agg(F.collect_list(wanted).alias("segments"))
     edges = batches.from_texts(
-        texts.join(by_origin.agg(F.collect_list(wanted).alias("segments")), _DOC).dropDuplicates(_DOC),
+        texts.join(requests, _DOC).dropDuplicates(_DOC),
         partial(_unfold, k=k),
         "anchor long, edge long, segment long, offset int, "
         "doc_id long, variant long, start int, last_doc_id long",

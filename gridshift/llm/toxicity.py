@@ -135,8 +135,8 @@ def _sample(
             return batches.as_lists(pairs, np.bincount(rows.row, minlength=len(texts)))
 
         sparse = batches.per_text(entries, "array<struct<column long, value double>>", sample.text)
-        table = sample.select(F.md5("text").alias("key"), "grade", sparse.alias("entries")).toArrow()
-    table = table.sort_by("key")
+        featured = sample.select(F.md5("text").alias("key"), "grade", sparse.alias("entries"))
+        table = featured.toArrow().sort_by("key")
     lists = table["entries"].combine_chunks()
     column, value = (field.to_numpy() for field in lists.flatten().flatten())
     shape = len(table), len(terms)
@@ -196,4 +196,5 @@ def _features(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseRow
     text = batches.enumerate_lists(words.counts)[0][of_words.value_parent_indices().to_numpy()]
     cells, counts = np.unique(text << 32 | of_words.flatten().to_numpy(), return_counts=True)
     row, column = cells >> 32, cells & 0xFFFFFFFF
-    return SparseRows((len(texts), len(terms)), row, column, counts / words.counts[row] ** 0.5), terms
+    value = counts / np.sqrt(words.counts[row])
+    return SparseRows((len(texts), len(terms)), row, column, value), terms

@@ -18,7 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_cascade_bytes: int = 256 * 1024**2
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to every row with a ``url``.
+    """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to each row's ``url``.
 
     ``rules`` has the columns host, path and verdict. A rule fits its host and all subdomains if
     the URL's path starts with the rule's; a null path fits all. The longest rule wins, then the

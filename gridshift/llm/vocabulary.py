@@ -36,7 +36,8 @@ class Vocabulary:
         _require(model["type"] == "BPE", model["type"])
         for option in ("dropout", "continuing_subword_prefix", "ignore_merges"):
             _require(not model.get(option), option)
-        ids, suffix, letters = model["vocab"], model.get("end_of_word_suffix") or "", _byte_letters()
+        ids, letters = model["vocab"], _byte_letters()
+        suffix = model.get("end_of_word_suffix") or ""
 
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.splitter = Splitter(settings, Tokenizer.from_str(content), self.special_ids)
@@ -80,7 +81,8 @@ class Splitter:
         self._special_ids = special_ids
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._steps = [_normalizer(step) for step in _steps(settings["normalizer"], "normalizers")]
-        self._word = regex.compile(_word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers")))
+        splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
+        self._word = regex.compile(_word_pattern(splitters))
         self._own_normalizer, self._own_splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._to_bytes = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from gridshift.llm import fingerprints
 from gridshift.llm.fingerprints import fingerprint
@@ -22,7 +21,8 @@ def paragraphs(*numbers):
 
 def test_only_the_multiset_of_paragraphs_counts(spark):
     alike = ["a\nb\nb", "b\r\n\r\n  a\nb\n"]
-    unlike = ["a\nb", "a\na\nb", "a b\nb", "A\nb\nb", "a" + "\nb" * 65_538, LONG_TEXT, LONG_TEXT + "."]
+    unlike = ["a\nb", "a\na\nb", "a b\nb", "A\nb\nb", "a" + "\nb" * 65_538]
+    unlike += [LONG_TEXT, f"{LONG_TEXT}."]
     docs = documents(spark, enumerate(alike + unlike))
     found = by_id(docs.withColumn("hex", fingerprints.to_hex(fingerprint(docs.text))), "hex")
     assert found[0] == found[1]
@@ -63,5 +63,6 @@ def test_fingerprints_add_up_to_that_of_all_their_paragraphs(spark):
 
 def test_odd_rows_all_come_back(spark):
     rows = rows_of(fingerprints.with_fingerprints(odd_documents(spark)))
-    assert [any(row["fingerprint"]) for row in rows] == [bool((r[1] or "").strip()) for r in ODD_ROWS]
+    has_text = [bool((text or "").strip()) for _, text, _ in ODD_ROWS]
+    assert [any(row["fingerprint"]) for row in rows] == has_text
     assert_extras_survive(rows)

@@ -57,7 +57,9 @@ def test_random_expressions_agree_with_the_trees_that_they_spell():
         assert judge(expression).terms == TERMS[strictness]
 
 
-@pytest.mark.parametrize("broken", ["", "MIT OR", "AND MIT", "(MIT", "()", "(A OR B) WITH C", "(A B)"])
+@pytest.mark.parametrize(
+    "broken", ["", "MIT OR", "AND MIT", "(MIT", "()", "(A OR B) WITH C", "(A B)"]
+)
 def test_a_broken_expression_is_refused(broken):
     with pytest.raises(ValueError):
         judge(broken)
@@ -67,7 +69,8 @@ def test_every_place_of_every_phrase_is_found(spark):
     dice = random.Random(2)
     pieces = ["MIT", "license", "License", "general public", "Lesser", "submit", "mİt", "apache"]
     gaps = [" ", " ", "-", "\n * ", "", "\u00a0", "\x00", "_"]
-    texts = ["".join(dice.choice(pieces) + dice.choice(gaps) for _ in range(60)) for _ in range(200)]
+    spaced = [piece + gap for piece in pieces for gap in gaps]
+    texts = ["".join(dice.choices(spaced, k=60)) for _ in range(200)]
     for row in rows_of(licenses.scan_licenses(documents(spark, enumerate(texts)))):
         lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), row["text"])
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
@@ -79,8 +82,12 @@ def test_every_place_of_every_phrase_is_found(spark):
 
 def test_tags_outrank_notices_and_notices_a_reservation(spark):
     cases = {
-        f"/* é {TAG} MIT OR GPL-2.0 */\nSee the General Public License": ("gpl,mit", "permissive", 1),
-        f"# {TAG} ISC\r\nOR more text\n# {TAG} MPL-2.0 {TAG} Zlib": ("isc,mpl,zlib", "weak-copyleft", 1),
+        f"/* é {TAG} MIT OR GPL-2.0 */\nGeneral Public License": ("gpl,mit", "permissive", 1),
+        f"# {TAG} ISC\r\nOR more text\n# {TAG} MPL-2.0 {TAG} Zlib": (
+            "isc,mpl,zlib",
+            "weak-copyleft",
+            1,
+        ),
         "All rights reserved. MIT License, MIT license": ("mit,proprietary", "permissive", 0.91),
         f"{TAG} (MIT OR": ("", "unknown", 0.3),
         f"{LONG_TEXT} Tous droits réservés": ("proprietary", "proprietary", 0.7),

@@ -53,7 +53,8 @@ def test_blocks_spans_and_documents_hold_the_same_words(mix):
     in_blocks = Counter(token for block in blocks for token in block["tokens"])
     spans = tuples(mix.spans(), "doc_id", "start", "n_tokens")
     assert in_blocks == Counter(f"{i}:{start + n}" for i, start, size in spans for n in range(size))
-    assert in_blocks == Counter(w for row in rows_of(mix.documents()) for w in words_of(row["text"]))
+    texts = (row["text"] for row in rows_of(mix.documents()))
+    assert in_blocks == Counter(word for text in texts for word in words_of(text))
 
     for source in RECIPE.weights:
         uses = [in_blocks[word] for _, words, own in ROWS if own == source for word in words]

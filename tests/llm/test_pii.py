@@ -112,7 +112,8 @@ def test_names_keep_gender_script_and_coreference(new):
     assert all(name in GIVEN_NAMES[group].split() for group, name in given.items())
     assert english[0] == english[8]
     assert english[1] == english[4] == english[6] == german[-1] != english[-1]
-    assert (russian[2][-3:], russian[5][-2:], greek[2][-2:], greek[6][-2:]) == ("ина", "ев", "ου", "ος")
+    endings = russian[2][-3:], russian[5][-2:], greek[2][-2:], greek[6][-2:]
+    assert endings == ("ина", "ев", "ου", "ος")
     assert shape(russian[2] + greek[6] + german[1]) == shape("ЗорькинаΛάμπροςÖzbay-Krüger")
     kept = [a for text in PEOPLE for a, b in zip(text.split(), new[text].split()) if a == b]
     assert " ".join(kept) == (

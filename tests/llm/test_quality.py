@@ -82,7 +82,7 @@ def test_an_ablation_regains_what_a_policy_without_the_rule_would_keep(ledger):
     policy = quality.STANDARD_POLICY
     report = {row["rule"]: row for row in rows_of(quality.ablations(ledger, [policy]))}
     for rule in policy.rules:
-        rest = (tuple(r for r in rules if r != rule) for rules in (policy.required, policy.advisory))
+        rest = (tuple(r for r in kind if r != rule) for kind in (policy.required, policy.advisory))
         kept = ledger.where(quality.Policy(0, *rest, policy.tolerance).keeps()).count()
         assert report[rule.name]["kept_docs"] + report[rule.name]["regained_docs"] == kept
     assert report["shouting"]["always_with_bits"] == quality.mask_of([quality.SYMBOLS])

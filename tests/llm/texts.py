@@ -20,7 +20,8 @@ _TYPES = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
 def prose(seed: object, n_words: int, vocabulary: int = 5000) -> list[str]:
     """Words of lower-case letters, the same for the same seed."""
     numbers = random.Random(str(seed)).choices(range(vocabulary), k=n_words)
-    return [f"w{number:03}".translate(str.maketrans("0123456789", "aebikomuty")) for number in numbers]
+    letters = str.maketrans("0123456789", "aebikomuty")
+    return [f"w{number:03}".translate(letters) for number in numbers]
 
 
 def words_of(text: str | None) -> list[str]:
