@@ -25,10 +25,11 @@ def json_object(text: Column, fields: str) -> Column:
     array elements: the second is reached only if the text ends exactly where its object does. It
     holds the text's hash, so that no text can supply that element itself.
     """
-    seal = F.xxhash64(text)
+    seal = F.xxhash64(text).cast("string")
     before, between, after = map(F.lit, ('{"pair":[', ',{"_seal":', "}]}"))
-    framed = F.concat(before, text, between, seal.cast("string"), after)
-    schema = f"pair array<struct<{fields}, _seal: bigint>>, corrupt string"
+    framed = F.concat(before, text, between, seal, after)
+    # A string field takes any JSON value, so the text may have a key of that name too.
+    schema = f"pair array<struct<{fields}, _seal: string>>, corrupt string"
 
     def first_if_complete(parsed: Column) -> Column:
         is_sealed = F.get(parsed["pair"], 1)["_seal"] == seal
