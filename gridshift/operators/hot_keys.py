@@ -4,9 +4,10 @@ Spark sends all rows of a key to one task. These operators first look for keys t
 for that, and give them a path of their own. That decides where work is done, never the result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshift.functions.numeric import or_zero
@@ -15,13 +16,11 @@ from gridshift.sources.storage import materialize
 SLICE = "slice"
 SLICE_ROWS = 250_000
 
-# Slices grow with the table so that there are about this many at most. That bounds the sample,
-# and with it the cuts and summaries that are broadcast.
-_MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25
 
 # A key that is not among this many of the most frequent holds under 0.01% of the rows.
 _MAX_BROADCAST_KEYS = 10_000
+_MAX_BROADCAST_ROWS = 100_000
 
 
 def in_slices(
@@ -33,39 +32,26 @@ def in_slices(
 ) -> DataFrame:
     """Apply ``job`` to the ordinary keys and to the hot ones, if any, and unite the results.
 
-    A sample shows where to cut each hot key along ``order``. The job's input has a further column,
-    ``SLICE``, which numbers those pieces and is null for other keys; ``with_neighbours`` sorts
-    them in parallel. Rows that are equal in ``order`` share a slice and should be aggregated.
+    One sample of the keys shows which have more than ``slice_rows`` rows. Those are cut along
+    ``order`` into pieces of about that size, however large the table is. The job's input has a
+    further column, ``SLICE``, which numbers the pieces and is null for other keys;
+    ``with_neighbours`` sorts them in parallel. Rows that are equal in ``order`` share a slice and
+    should be aggregated.
     """
+    keys = list(keys)
     ordinary = rows.withColumn(SLICE, F.lit(None).cast("int"))
-    total = rows.count()
-    if total <= slice_rows:
-        return job(ordinary)
-    cuts = _cuts(rows, keys, order, max(slice_rows, total // _MAX_SLICES))
-    most_cuts = cuts.agg(F.max(F.size("cuts"))).head()[0]
-    if most_cuts is None:
+    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+    sampled = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
+    hot = sampled.where(F.col("count") > fraction * slice_rows)
+    if hot.isEmpty():
         return job(ordinary)
 
-    # A binary search for the number of cuts before each row.
-    hot = rows.join(F.broadcast(cuts), list(keys)).withColumn(SLICE, F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + 2**power
-        is_beyond = F.struct(*order) > F.get("cuts", further - 1)
-        hot = hot.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
-    ordinary = ordinary.join(F.broadcast(cuts), list(keys), "left_anti")
-    return job(ordinary).unionByName(job(hot.drop("cuts")))
-
-
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
-    """For each key with more than a slice of rows, the ``order`` values at which to cut it."""
-
-    def ends_slice(_: Column, index: Column) -> Column:
-        return (index + 1) % _SAMPLES_PER_SLICE == 0
-
-    sample = rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
-    in_order = F.sort_array(F.collect_set(F.struct(*order)))
-    cuts = sample.groupBy(*keys).agg(F.filter(in_order, ends_slice).alias("cuts"))
-    return materialize(cuts.where(F.size("cuts") > 0), "hot-key-cuts")
+    hot = materialize(hot, "hot-keys")
+    slices = math.ceil(hot.agg(or_zero(F.sum("count"))).head()[0] / fraction / slice_rows) + 1
+    ranges = rows.join(hot, keys, "left_semi").repartitionByRange(slices, *keys, *order)
+    # Spark draws the ranges anew each time that it runs the plan, so they are stored.
+    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "hot-key-slices")
+    return job(ordinary.join(hot, keys, "left_anti")).unionByName(job(sliced))
 
 
 def with_neighbours(
@@ -111,7 +97,7 @@ def with_neighbours(
     }
     return (
         sliced.withColumns(in_slice)
-        .join(F.broadcast(seams), [*keys, SLICE], "left")
+        .join(seams, [*keys, SLICE], "left")
         .withColumns(in_key)
         .drop("seam")
     )
@@ -122,9 +108,9 @@ def look_up(
 ) -> DataFrame:
     """An inner, left or anti join of ``rows`` with ``results``, which have few rows per key.
 
-    The rows of the most frequent keys stay where they are, and get their results by broadcast.
-    All others are joined as usual. Spark's own skew handling goes by compressed bytes, and so
-    overlooks a key whose rows are copies of each other.
+    The rows of the most frequent keys stay where they are, and get their results by broadcast
+    if a count shows these to be few. All others are joined as usual. Spark's own skew handling
+    goes by compressed bytes, and so overlooks a key whose rows are copies of each other.
     """
     keys = list(keys)
     frequent = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
@@ -132,6 +118,8 @@ def look_up(
     if not found.num_rows:
         return rows.join(results, keys, how)
     hot = F.broadcast(rows.sparkSession.createDataFrame(found))
-    hot_results = F.broadcast(results.join(hot, keys, "left_semi"))
-    in_place = rows.join(hot, keys, "left_semi").join(hot_results, keys, how)
+    hot_results = results.join(hot, keys, "left_semi")
+    if hot_results.count() > _MAX_BROADCAST_ROWS:
+        return rows.join(results, keys, how)
+    in_place = rows.join(hot, keys, "left_semi").join(F.broadcast(hot_results), keys, how)
     return rows.join(hot, keys, "left_anti").join(results, keys, how).unionByName(in_place)
