@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.domain import DAILY_SERIES, POINT, SERIES, Study
+from gridshift.domain import DAILY_SERIES, SERIES, Study
 from gridshift.functions import clock
 from gridshift.functions.labels import phaseout_period
+from gridshift.operators.sequences import with_previous
 from gridshift.plans.staging import with_catalog
 
 
@@ -72,12 +73,10 @@ def ramps(points: DataFrame, study: Study) -> DataFrame:
 
     Steeper ramps need more flexible plants. Points on either side of a gap make no ramp.
     """
-    fine = _fine_points(points)
-    next_ms = (F.col("timestamp_ms") + clock.step_ms()).alias("timestamp_ms")
-    earlier = fine.select(*SERIES, next_ms, F.col("value").alias("earlier"))
-    ramp = F.col("value") - F.col("earlier")
+    ramp = F.col("value") - F.col("previous")
     return (
-        fine.join(earlier, list(POINT))
+        with_previous(_fine_points(points))
+        .where(ramp.isNotNull())
         .groupBy(*SERIES, phaseout_period(F.col("date"), study))
         .agg(
             F.count("*").alias("ramps"),

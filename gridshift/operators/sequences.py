@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridshift.domain import POINT, SERIES
 from gridshift.functions.clock import HOUR_MS, step_ms
 from gridshift.functions.numeric import or_zero
+from gridshift.sources.storage import materialize
 
 # Six weeks of quarter hours, half a year of hours or eleven years of days.
 BLOCK_STEPS = 4096
@@ -25,6 +26,23 @@ def _in_blocks(points: DataFrame, block_steps: int) -> DataFrame:
     return points.select(*POINT, "value", block.alias("block"))
 
 
+def with_previous(points: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFrame:
+    """Add ``previous``: the value exactly one step earlier, if the series has a point there.
+
+    The points of a block's last step are also lent to the next block, so there is no seam.
+    """
+    instant, step = F.col("timestamp_ms"), step_ms()
+    own, of_next = (F.floor(at / (step * block_steps)) for at in (instant, instant + step))
+    on_grid = Window.partitionBy(*_BLOCK, F.pmod(instant, step)).orderBy(instant)
+    follows = instant - F.lag(instant).over(on_grid) == step
+    return (
+        points.withColumn("block", F.explode(F.sequence(own, of_next)))
+        .withColumn("previous", F.when(follows, F.lag("value").over(on_grid)))
+        .where(F.col("block") == own)
+        .drop("block")
+    )
+
+
 def trailing_mean(points: DataFrame, rows: int, block_steps: int = BLOCK_STEPS) -> DataFrame:
     """Add ``frame_points`` and ``rolling_mean`` over the last ``rows`` points of the series.
 
@@ -57,7 +75,7 @@ def exponential_mean(points: DataFrame, span: int, block_steps: int = BLOCK_STEP
     Every chunk of a series is first smoothed as if the series began with it. The recurrence is
     linear, so the history before the chunk adds a single term: the distance between the level
     it ended on and the chunk's first value, fading at each point. Those levels come from one
-    summary row per chunk.
+    summary row per chunk, as far back as a double can still feel them.
     """
     if span < 2:
         raise ValueError(f"span must be at least 2, not {span}")
@@ -79,17 +97,21 @@ def exponential_mean(points: DataFrame, span: int, block_steps: int = BLOCK_STEP
         .withColumn("opening", F.first(value).over(so_far))
         .withColumn("level", value - fade * F.sum(F.col("move") * decay / fade).over(so_far))
     )
+    alone = materialize(alone.drop("index", "move"), "smoothed-chunks")
 
     def continued(level_before: Column, row: Column) -> Column:
         return row["level"] + row["fade"] * or_zero(level_before - row["opening"])
 
     state = F.struct("level", "fade", "opening")
-    chunk_ends = alone.groupBy(*chunk_keys).agg(F.max_by(state, "timestamp_ms").alias("end"))
     in_series = Window.partitionBy(*SERIES).orderBy("block", "chunk")
-    history = F.collect_list("end").over(in_series.rowsBetween(Window.unboundedPreceding, -1))
-    levels = chunk_ends.select(
-        *chunk_keys,
-        F.aggregate(history, F.lit(None).cast("double"), continued).alias("level_before"),
+    # This reaches back over at least one chunk's worth of points, which fade to 1e-50.
+    felt = Window.partitionBy(*SERIES).orderBy("offset").rangeBetween(-2 * chunk_rows, -1)
+    history, no_level = F.collect_list("end").over(felt), F.lit(None).cast("double")
+    levels = (
+        alone.groupBy(*chunk_keys)
+        .agg(F.max_by(state, "timestamp_ms").alias("end"), F.count("*").alias("points"))
+        .withColumn("offset", F.sum("points").over(in_series) - F.col("points"))
+        .select(*chunk_keys, F.aggregate(history, no_level, continued).alias("level_before"))
     )
     smoothed = continued(F.col("level_before"), state)
     return alone.join(levels, chunk_keys).select(*POINT, "value", smoothed.alias("smoothed"))

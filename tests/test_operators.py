@@ -63,6 +63,15 @@ def test_exponential_mean_equals_the_recurrence(spark, hourly_rows, span, block_
         np.testing.assert_allclose(series["smoothed"], expected, atol=1e-11)
 
 
+@pytest.mark.parametrize("block_steps", [1, 7])
+def test_the_previous_value_is_exactly_one_step_back(spark, hourly_rows, block_steps):
+    off_grid = [row._replace(timestamp_ms=row.timestamp_ms + 60_000) for row in hourly_rows[5:30]]
+    values = {(row.region, row.timestamp_ms): row.value for row in hourly_rows + off_grid}
+    found = sequences.with_previous(frame(spark, hourly_rows + off_grid), block_steps)
+    expected = [(region, at, values.get((region, at - HOUR))) for region, at in sorted(values)]
+    assert tuples(found, "region", "timestamp_ms", "previous") == expected
+
+
 @pytest.mark.parametrize(("min_points", "block_steps"), [(1, 2), (4, 3), (4, 50)])
 def test_runs_are_joined_across_blocks(spark, hourly_rows, min_points, block_steps):
     runs = [[hourly_rows[0]]]
