@@ -213,8 +213,8 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carbon_intensity(spark: SparkSession, data_dir: str, study: Study = PHASE_OUT) -> DataFrame:
     """Every region's estimated CO2 emissions per day and per kWh, before and after."""
-    windowed = staging.window_values(_generation(Dataset(spark, data_dir)), study)
-    return system.carbon_intensity(generation.window_means(windowed))
+    daily = staging.daily_values(_generation(Dataset(spark, data_dir)))
+    return system.carbon_intensity(daily, study)
 
 
 def renewable_droughts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH scarce AS (
     SELECT *, lag(date) OVER (PARTITION BY region ORDER BY date) IS DISTINCT FROM date - 1 AS opens
-    FROM $market_days
+    FROM $whole_market_days
     WHERE consumption > 0 AND renewable < 0.3::DOUBLE * consumption
 ), spells AS (
     SELECT *, max(date) FILTER (opens) OVER (PARTITION BY region ORDER BY date) AS first_date

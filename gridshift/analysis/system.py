@@ -1,14 +1,15 @@
 """What the changed mix meant for the power system: emissions, scarcity and the price of demand."""
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridshift.domain import Study
-from gridshift.functions.labels import phaseout_period
-from gridshift.functions.numeric import FLOAT_NOISE, clamp, or_zero
-from gridshift.plans.staging import priced_days
+from gridshift.domain import DAILY_SERIES, Study
+from gridshift.functions.labels import YEAR_AFTER, YEAR_BEFORE, phaseout_period
+from gridshift.functions.numeric import FLOAT_NOISE, MWH_PER_GWH, clamp, or_zero
+from gridshift.plans.staging import priced_days, without_partial_totals
 
 # Typical direct emissions, in tonnes of CO2 per MWh, of lignite, other conventional fuels, hard
 # coal and natural gas. They are rough figures; pass a fleet's own where they are known.
@@ -18,16 +19,43 @@ _BAND_PERCENT = 10
 
 
 def carbon_intensity(
-    means: DataFrame, factors: Mapping[int, float] = EMISSION_FACTORS
+    daily: DataFrame, study: Study, factors: Mapping[int, float] = EMISSION_FACTORS
 ) -> DataFrame:
-    """Estimated CO2 per day and per kWh, from the generation rows of ``generation.window_means``.
+    """Estimated CO2 per day and per kWh in each window, from the daily values of generation.
 
-    Sources without a factor count as free of direct emissions.
+    A source counts as zero before its first and after its last value. Only gaps in between are
+    filled with its mean in the window, or over all dates if the gap spans the window. Windows end
+    where the region's data does. Sources without a factor count as free of direct emissions.
     """
+    day, value = F.col("date"), F.col("value")
+    eve = study.cutoff - timedelta(days=1)
+    windows = {
+        YEAR_BEFORE: (study.windows_start, eve),
+        YEAR_AFTER: (study.cutoff, study.windows_end),
+    }
+
+    def window(name: str, start: date, end: date) -> Column:
+        mean = F.coalesce(F.avg(F.when(day.between(start, end), value)), F.avg(value))
+        fields = {"comparison_window": name, "start": start, "end": end, "mean": mean}
+        return F.struct(*(F.lit(field).alias(key) for key, field in fields.items()))
+
+    def days_within(first: Column, last: Column) -> Column:
+        return F.datediff(F.least(last, "end"), F.greatest(first, "start")) + 1
+
+    region = Window.partitionBy("region")
+    region_days = days_within(F.min("first").over(region), F.max("last").over(region))
+    means = F.array(*(window(name, *ends) for name, ends in windows.items()))
+    sources = (
+        daily.groupBy(*DAILY_SERIES)
+        .agg(F.min(day).alias("first"), F.max(day).alias("last"), means.alias("windows"))
+        .select("*", F.inline("windows"))
+        .withColumns({"days": days_within(F.col("first"), F.col("last")), "all_days": region_days})
+        .where(F.col("days") > 0)
+    )
     factor = F.coalesce(*(F.when(F.col("filter_id") == i, tonnes) for i, tonnes in factors.items()))
-    gwh = F.sum("avg_gwh_per_day")
-    kilotonnes = F.sum(F.col("avg_gwh_per_day") * or_zero(factor))
-    return means.groupBy("region", "comparison_window").agg(
+    gwh_per_day = F.col("mean") * F.col("days") / F.col("all_days") / MWH_PER_GWH
+    gwh, kilotonnes = F.sum(gwh_per_day), F.sum(gwh_per_day * or_zero(factor))
+    return sources.groupBy("region", "comparison_window").agg(
         gwh.alias("gwh_per_day"),
         kilotonnes.alias("kt_co2_per_day"),
         F.try_divide(1000 * kilotonnes, gwh).alias("g_co2_per_kwh"),
@@ -38,13 +66,15 @@ def renewable_droughts(days: DataFrame, max_cover: float = 0.3, min_days: int =
     """The spells of consecutive days on which renewables met under ``max_cover`` of consumption.
 
     These are the days for which firm capacity has to be kept. ``days`` are
-    ``staging.market_days``; a date without both figures ends a spell.
+    ``staging.market_days``; a date without consumption, or with a gap in any renewable series,
+    ends a spell.
     """
     renewable, consumption = F.col("renewable"), F.col("consumption")
     # Within a spell the date and the row number rise together, so their difference names it.
     spell = F.date_sub("date", F.row_number().over(Window.partitionBy("region").orderBy("date")))
     return (
-        days.where((consumption > 0) & (renewable < max_cover * consumption))
+        without_partial_totals(days)
+        .where((consumption > 0) & (renewable < max_cover * consumption))
         .withColumn("spell", spell)
         .groupBy("region", "spell")
         .agg(
@@ -63,13 +93,14 @@ def merit_order(days: DataFrame, study: Study) -> DataFrame:
     """The home price by the share of consumption that renewables left to other plants.
 
     If firm capacity is lost, the same residual load calls on dearer plants and the curve rises.
-    ``residual_pct`` is the lower end of a band of ten points; the outer bands are open.
+    ``residual_pct`` is the lower end of a band of ten points; the outer bands are open. Days
+    with a gap in any renewable series are left out.
     """
     residual_pct = 100 - 100 * F.col("renewable") / F.col("consumption")
     within_range = clamp(residual_pct, F.lit(0), F.lit(100 - _BAND_PERCENT))
     band = F.floor(within_range / _BAND_PERCENT + FLOAT_NOISE).cast("int") * _BAND_PERCENT
     return (
-        priced_days(days)
+        priced_days(without_partial_totals(days))
         .where(F.col("consumption") > 0)
         .groupBy("region", phaseout_period(F.col("date"), study), band.alias("residual_pct"))
         .agg(

@@ -7,17 +7,17 @@ series leaves its usual range.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshift.functions.numeric import MADS_PER_SIGMA
 from gridshift.operators.grouped import per_daily_series
+from gridshift.plans.staging import without_partial_totals
 
 MEASURES = ("generation", "renewable", "consumption", "price")
 ANOMALY_SCORE = 5.0
 
 _LEVEL_WINDOW = "29D"
-_NEARBY_DAYS = 3
 _MIN_DAYS = 30
 _TRIMMING_PASSES = 3
 # Keeps the covariance invertible when two measures always move as one.
@@ -31,13 +31,10 @@ def score_days(days: DataFrame) -> DataFrame:
     measure reaches alone. ``suspect`` is the measure that fits the others worst. ``joint_only``
     marks the anomalies that a check on any single series would have let pass.
 
-    Where a source is missing that the days around have, the totals of generation are left out:
+    Where a live source is missing, for however long, the totals of generation are left out:
     that is a gap, not an anomaly. A day without any measure has no score.
     """
-    around = Window.partitionBy("region").orderBy("date").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    is_complete = F.col("sources") == F.max("sources").over(around)
-    totals = {name: F.when(is_complete, F.col(name)) for name in ("generation", "renewable")}
-    rows = days.withColumns(totals).select("region", "date", *MEASURES)
+    rows = without_partial_totals(days).select("region", "date", *MEASURES)
     columns = "date date, measures int, score double, single_score double, suspect string"
     is_anomaly = F.col("score") > ANOMALY_SCORE
     joint_only = is_anomaly & (F.col("single_score") <= ANOMALY_SCORE)

@@ -4,9 +4,10 @@ All follow one rule: null values are dropped, then the latest fetch wins, then t
 value. Filters on a view's key columns pass through it to the scan of the raw table.
 """
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridshift.domain import (
@@ -19,7 +20,7 @@ from gridshift.domain import (
     Study,
 )
 from gridshift.functions.clock import local_date, on_dates
-from gridshift.functions.labels import category_sum, comparison_window, is_energy, is_generation
+from gridshift.functions.labels import comparison_window, is_energy, is_generation
 from gridshift.operators.latest import (
     first_per_key,
     keep_latest,
@@ -47,7 +48,9 @@ def clean_points(raw: DataFrame) -> DataFrame:
         "date",
         F.year("date").alias("year"),
         F.month("date").alias("month"),
-        F.col("value").alias("mwh"),
+        # No null is left to replace. Saying so in the schema settles a null test on this column
+        # in the planner, which can then move those on the keys below the deduplication.
+        F.coalesce("value", F.lit(math.nan)).alias("mwh"),
         "ingestion_date",
         "fetched_at",
     )
@@ -132,27 +135,48 @@ def market_days(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per region and date: the home ``price``, ``consumption`` and generation, in all and by kind.
 
     ``daily`` are the daily values. Whatever the region did not report on that date is null.
-    ``sources`` counts the generation series that it did report.
+    Each total of generation is over the series that did report. ``reported`` counts those, and
+    ``expected`` the series that were live: between their first and their last value.
     """
+    day, category = F.col("date"), F.col("category")
+    kinds = {"generation": is_generation()}
+    kinds |= {kind: category == f"generation_{kind}" for kind in ("renewable", "fossil", "nuclear")}
 
     def value_of(filter_id: int) -> Column:
         return F.max(F.when(F.col("filter_id") == filter_id, F.col("value")))
 
+    def counts(condition: Column) -> Column:
+        return F.struct(*(F.count_if(condition & fits).alias(kind) for kind, fits in kinds.items()))
+
+    def live(kind: str) -> Column:
+        opened, closed = F.col("opened")[kind], F.col("closed")[kind]
+        return F.sum(opened - closed).over(Window.partitionBy("region").orderBy(day)) + closed
+
+    series = Window.partitionBy(*DAILY_SERIES)
+    spans = {"first_date": F.min(day).over(series), "last_date": F.max(day).over(series)}
     return (
-        with_catalog(daily, catalog)
+        with_catalog(daily.withColumns(spans), catalog)
         .groupBy("region", "date")
         .agg(
             value_of(HOME_PRICE_ID).alias("price"),
             value_of(CONSUMPTION_ID).alias("consumption"),
-            F.count_if(is_generation()).alias("sources"),
-            F.sum(F.when(is_generation(), F.col("value"))).alias("generation"),
-            category_sum("generation_renewable").alias("renewable"),
-            category_sum("generation_fossil").alias("fossil"),
-            category_sum("generation_nuclear").alias("nuclear"),
+            *(F.sum(F.when(fits, F.col("value"))).alias(kind) for kind, fits in kinds.items()),
+            counts(F.lit(True)).alias("reported"),
+            counts(day == F.col("first_date")).alias("opened"),
+            counts(day == F.col("last_date")).alias("closed"),
         )
+        .withColumn("expected", F.struct(*(live(kind).alias(kind) for kind in kinds)))
+        .drop("opened", "closed")
     )
 
 
+def without_partial_totals(days: DataFrame) -> DataFrame:
+    """The market days with null for each total that lacks a live series: a gap is not a zero."""
+    kinds = days.schema["expected"].dataType.names
+    whole = {kind: F.col("reported")[kind] == F.col("expected")[kind] for kind in kinds}
+    return days.withColumns({kind: F.when(whole[kind], F.col(kind)) for kind in kinds})
+
+
 def priced_days(days: DataFrame) -> DataFrame:
     """The market days that have a price, consumption and renewable output."""
     return days.dropna(subset=["price", "consumption", "renewable"])

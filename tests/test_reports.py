@@ -15,6 +15,7 @@ from tests.rows import (
     LIGNITE,
     LOAD,
     NUCLEAR,
+    SOLAR,
     WIND,
     days,
     midnight,
@@ -108,6 +109,31 @@ def test_droughts_and_the_merit_order_follow_the_renewable_cover(report):
     assert curve == [(0, 1, 1), (70, 2, 0), (80, 1, 0), (90, 3, 0)]
 
 
+def test_a_source_that_ends_stops_emitting_but_one_with_a_gap_does_not(report):
+    calendar = days(CUTOFF - timedelta(days=365), 730)
+    rows = [point(day, 1000, LIGNITE) for day in calendar[:100] + calendar[160:375]]
+    rows += [point(day, 1000, WIND) for day in calendar[:500] + calendar[560:]]
+    grams = tuples(report("carbon_intensity", rows), "comparison_window", "g_co2_per_kwh")
+    after, before = pytest.approx(1100 * 10 / 375), pytest.approx(550)
+    assert grams == [("year_after", after), ("year_before", before)]
+
+
+@pytest.mark.parametrize("gap_days", [5, 12, 60])
+def test_a_gap_in_one_feed_is_no_drought_band_shift_or_anomaly(report, gap_days):
+    rows = []
+    for number, day in enumerate(days(CUTOFF, 200)):
+        wobble = number % 7
+        rows += [point(day, 1000 + wobble, LOAD), point(day, 50 + wobble, HOME_PRICE)]
+        rows.append(point(day, 100 + wobble, SOLAR))
+        if not 70 <= number < 70 + gap_days:
+            rows.append(point(day, 550, WIND))
+    assert tuples(report("renewable_droughts", rows)) == []
+    curve = tuples(report("merit_order_curve", rows), "residual_pct", "days")
+    assert curve == [(30, 200 - gap_days)]
+    scores = tuples(report("anomaly_scores", rows), "measures", "is_anomaly")
+    assert scores == [(2, False)] * gap_days + [(4, False)] * (200 - gap_days)
+
+
 def test_the_finest_price_in_force_values_an_interval(report):
     prices = [point(CUTOFF, 1, HOME_PRICE), *hourly([10, 20], filter_id=HOME_PRICE)]
     prices.append(point(START, 100, HOME_PRICE, resolution="quarterhour"))
