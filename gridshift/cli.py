@@ -15,6 +15,7 @@ from gridshift.ingest import archive, fetch, load
 from gridshift.ingest.archive import Archive
 from gridshift.ingest.backfill import Backfill
 from gridshift.operators import assertions
+from gridshift.operators.merge import Sharding
 from gridshift.registry import QUERIES
 from gridshift.session import build_session
 from gridshift.sources import jsonl
@@ -62,14 +63,19 @@ _OPTIONS = {
     "--last-day": {**_DATE, "required": True, "help": "the last UTC day to fetch"},
     "--run-date": {**_DATE, "help": "the UTC day to process (default: yesterday)"},
     "--as-of": {"type": _instant, "help": "the UTC instant that a report looks back to"},
-    "--full": {"action": "store_true", "help": "start afresh, as is needed after a catch-up"},
+    "--full": {"action": "store_true", "help": "start afresh instead of repairing"},
+    "--since": {**_DATE, "help": "also load the run dates from this one on"},
+    "--replace": {"action": "store_true", "help": "overwrite files that have landed before"},
+    "--shard-days": {"type": int, "default": Sharding.days, "help": "per shard of a new table"},
+    "--region-groups": {"type": int, "default": Sharding.region_groups, "help": "of a new table"},
     "--id": {"type": int, "help": "one series id (default: all)"},
-    "--region": {"default": HOME_REGION},
+    "--region": {"default": HOME_REGION, "help": "a region code, or 'all'"},
     "--resolution": {"choices": RESOLUTIONS, "default": "day"},
     "--every": {"help": "keep running, such as '5 minutes' (default: catch up and stop)"},
 }
 _STUDY = ("--cutoff", "--start", "--end")
 _REQUEST = ("--first-day", "--last-day", "--id", "--region", "--resolution")
+_SHARDING = ("--shard-days", "--region-groups")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -87,9 +93,13 @@ def _study(args: Namespace) -> Study:
 
 
 def _requested(spark: SparkSession, args: Namespace) -> Archive:
-    series = {"filter_id": args.id, "region": args.region, "resolution": args.resolution}
-    request = fetch.FetchRequest(args.first_day, args.last_day, **series)
-    return request.answered_from(Archive.of(Dataset(spark, args.data)))
+    data, region = Dataset(spark, args.data), None if args.region == "all" else args.region
+    request = fetch.FetchRequest(args.first_day, args.last_day, args.id, region, args.resolution)
+    return request.answered_from(Archive.of(data), data.catalog)
+
+
+def _sharded_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, Sharding(args.shard_days, args.region_groups))
 
 
 @_command("init", "--data", "--warehouse")
@@ -109,13 +119,37 @@ def _load_catalog(spark: SparkSession, args: Namespace) -> None:
 @_command("preview", "--data", *_REQUEST)
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show what a fetch would land, without writing anything."""
-    archive.preview(_requested(spark, args)).orderBy("run_id", "filter_id", "position").show(100)
+    archive.preview(_requested(spark, args)).drop("run_id").sort("filter_id", "position").show(100)
 
 
-@_command("fetch", "--data", "--landing", *_REQUEST)
+@_command("fetch", "--data", "--landing", "--replace", *_REQUEST)
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Land the points of a date range from the stored responses."""
-    fetch.land(_requested(spark, args), args.landing)
+    fetch.land_request(_requested(spark, args), args.landing, args.replace)
+
+
+@_command("land", "--data", "--landing", "--run-date", "--replace")
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Land the scheduled runs of one run date as daily files."""
+    runs = Archive.of(Dataset(spark, args.data)).daily_runs(args.run_date or yesterday())
+    fetch.land_files(runs.narrowed(), args.landing, args.replace)
+
+
+@_command("load-runs", "--data", "--warehouse", "--run-date")
+def _load_runs(spark: SparkSession, args: Namespace) -> int:
+    """Load one date's scheduled runs that did not fail; the exit status is 1 if any did."""
+    data, warehouse = Dataset(spark, args.data), Warehouse(spark, args.warehouse)
+    runs = Archive.of(data).daily_runs(args.run_date or yesterday()).narrowed()
+    failed = fetch.load_checked(runs, data.catalog, warehouse.raw).where("run_failed")
+    return 0 if failed.isEmpty() else 1
+
+
+@_command("load-landed", "--landing", "--warehouse", "--run-date", "--since")
+def _load_landed(spark: SparkSession, args: Namespace) -> None:
+    """Append a landing folder's daily files of one run date, each file only once."""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = warehouse.raw, warehouse.quarantine
+    load.load_folder_days(args.landing, *tables, args.run_date, args.since)
 
 
 @_command("load", "--landing", "--warehouse")
@@ -169,20 +203,20 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     flows.refresh(warehouse, runs, warehouse.catalog, _study(args))
 
 
-@_command("refresh-prices", "--warehouse", "--run-date", "--full", *_STUDY)
+@_command("refresh-prices", "--warehouse", "--full", *_STUDY)
 def _refresh_prices(spark: SparkSession, args: Namespace) -> None:
-    """Update the price averages from the loads up to a day, instead of rebuilding them."""
-    warehouse, through = Warehouse(spark, args.warehouse), args.run_date or yesterday()
+    """Update the price averages from all new loads, instead of rebuilding them."""
+    warehouse = Warehouse(spark, args.warehouse)
     mart = warehouse.incremental_prices
-    price_refresh.refresh_prices(mart, warehouse.raw.read(), _study(args), through, args.full)
+    price_refresh.refresh_prices(mart, warehouse.raw, _study(args), full=args.full)
 
 
-@_command("upsert", "--landing", "--warehouse")
+@_command("upsert", "--landing", "--warehouse", *_SHARDING)
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the valid files under a folder into the table of latest values."""
-    warehouse = Warehouse(spark, args.warehouse)
-    table = warehouse.latest_points
-    maintenance.upsert_latest(table, _points_for(table, warehouse, args.landing))
+    warehouse = _sharded_warehouse(spark, args)
+    points = _points_for(warehouse.latest_points, warehouse, args.landing)
+    maintenance.upsert_latest(warehouse.latest_points, points, warehouse.sharding)
 
 
 @_command("refresh-generation", "--landing", "--warehouse")
@@ -214,10 +248,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     maintenance.export(Warehouse(spark, args.warehouse).raw.read(), args.landing)
 
 
-@_command("stream", "job", "--data", "--warehouse", "--every", *_STUDY)
+@_command("stream", "job", "--data", "--warehouse", "--every", *_STUDY, *_SHARDING)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    job, arrivals = _stream_job(Dataset(spark, args.data), Warehouse(spark, args.warehouse), args)
+    job, arrivals = _stream_job(Dataset(spark, args.data), _sharded_warehouse(spark, args), args)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(arrivals, **trigger).awaitTermination()
 

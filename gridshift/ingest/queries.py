@@ -13,6 +13,8 @@ from gridshift.sources.dataset import RAW_COLUMNS, Dataset
 from gridshift.sources.storage import scratch_folder
 from gridshift.warehouse.layout import Warehouse
 
+STANDARD_REQUEST = fetch.FetchRequest(date(2022, 1, 1), date(2026, 4, 19), region=None)
+
 
 def bucket_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source buckets that each run has to download for its date range."""
@@ -38,8 +40,37 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run's points as keyed JSON-lines files, and return them with their run."""
     runs = Archive.of(Dataset(spark, data_dir))
-    fetch.land(runs, scratch_folder(spark, "landing"))
-    return archive.fetched_points(runs).select("run_id", *RAW_COLUMNS)
+    return fetch.land(runs, scratch_folder(spark, "landing")).select("run_id", *RAW_COLUMNS)
+
+
+def fetch_request(
+    spark: SparkSession, data_dir: str, request: fetch.FetchRequest = STANDARD_REQUEST
+) -> DataFrame:
+    """Answer a new request from the stored responses, landing each bucket's points once."""
+    data = Dataset(spark, data_dir)
+    answers = request.answered_from(Archive.of(data), data.catalog)
+    return fetch.land_request(answers, scratch_folder(spark, "landing")).select(*RAW_COLUMNS)
+
+
+def checked_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every series of every run, and load only the runs that did not fail."""
+    data = Dataset(spark, data_dir)
+    judged = fetch.load_checked(Archive.of(data), data.catalog, Warehouse.scratch(spark).raw)
+    counts = "records", "open_requests", "missing_buckets"
+    return judged.select("run_id", "filter_id", "status", *counts, "run_failed", "loaded_rows")
+
+
+def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all runs as files, load the latest run date from them, then all earlier ones."""
+    folder, warehouse = scratch_folder(spark, "landing"), Warehouse.scratch(spark)
+    fetch.land_files(Archive.of(Dataset(spark, data_dir)), folder)
+
+    run_date = jsonl.daily_file_date()
+    lines = jsonl.daily_lines(spark, folder, date(1970, 1, 1), date.max)
+    first, latest = lines.agg(F.min(run_date), F.max(run_date)).head()
+    for since in (latest, first):
+        load.load_folder_days(folder, warehouse.raw, warehouse.quarantine, latest, since)
+    return warehouse.raw.read().select("run_date", *RAW_COLUMNS)
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:

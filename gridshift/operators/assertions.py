@@ -1,10 +1,11 @@
 """Declarative data tests. They count failures and never stop a job by themselves."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,19 +13,26 @@ log = logging.getLogger(__name__)
 
 
 def evaluate(
-    relation: str, rows: DataFrame, not_null: Sequence[str], unique: Sequence[str] = ()
+    relation: str,
+    rows: DataFrame,
+    not_null: Sequence[str],
+    unique: Sequence[str] = (),
+    counted_nulls: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """One row per test: relation, column_name, test, failures and passed.
 
-    All null tests share one pass, whose filter lets Parquet skip every row group without nulls.
-    A uniqueness test counts the non-null values that repeat.
+    Unless the nulls were counted while ``rows`` were written, all null tests share one pass, whose
+    filter lets Parquet skip every row group without nulls. A uniqueness test counts the non-null
+    values that repeat.
     """
-    nulls = (
-        rows.where(reduce(or_, map(F.isnull, not_null)))
-        .agg(*(F.count_if(F.isnull(name)).alias(name) for name in not_null))
-        .unpivot([], list(not_null), "column_name", "failures")
-        .withColumn("test", F.lit("not_null"))
-    )
+    if counted_nulls is None:
+        suspects = rows.where(reduce(or_, map(F.isnull, not_null)))
+        counts = suspects.agg(*(F.count_if(F.isnull(name)).alias(name) for name in not_null))
+        nulls = counts.unpivot([], list(not_null), "column_name", "failures")
+    else:
+        counts = {"column_name": not_null, "failures": [counted_nulls[name] for name in not_null]}
+        nulls = rows.sparkSession.createDataFrame(pa.table(counts))
+    nulls = nulls.withColumn("test", F.lit("not_null"))
     repeats = [
         rows.groupBy(F.col(name).alias("tested"))
         .count()

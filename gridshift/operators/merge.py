@@ -1,55 +1,98 @@
-"""Upserts into stored tables that rewrite only the partitions they touch."""
+"""Upserts into stored tables that rewrite only the partitions in which a row changes."""
 
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridshift.sources.storage import materialize
 from gridshift.sources.table import Table
 
 SHARD = "shard"
 
-# From this size of cluster on, a shard spans a single day.
-_CORES_FOR_DAILY_SHARDS = 256
-
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def merge_partitions(
-    table: Table, rows: DataFrame, partition: Column, combine: Combine, **marks: Any
-) -> DataFrame:
-    """Merge ``rows`` into their partitions in one atomic write, and return those as they were.
+@dataclass(frozen=True)
+class Sharding:
+    """A shard is ``days`` consecutive dates of one of ``region_groups`` groups of regions.
 
-    ``combine`` reduces stored and new rows to one per key and keeps their columns. ``partition``
-    computes the table's partition column, and must follow from the key alone.
+    Both usual loads then touch a small part of a table: a daily load one span of days, and the
+    backfill of a region one group. Choose them so that a shard holds a few gigabytes at most,
+    such as 7 and 256 for a hundred terabytes. A table keeps the shape that it was created with.
     """
-    table = table.pinned()
-    before = rows.where(F.lit(False))
-    if table.exists():
-        touched = table.partitions_of(rows.withColumn(table.partition_by, partition))
-        before = table.read(touched).select(*rows.columns)
-    merged = combine(rows.unionByName(before))
-    table.replace_partitions(merged.withColumn(table.partition_by, partition), **marks)
-    return before
 
+    days: int = 128
+    region_groups: int = 16
 
-def merge_shards(
-    table: Table, rows: DataFrame, day: Column | None, combine: Combine, **marks: Any
-) -> DataFrame:
-    """Like ``merge_partitions``, for a table partitioned by ``SHARD``: some days of some regions.
+    def __post_init__(self) -> None:
+        if min(self.days, self.region_groups) < 1:
+            raise ValueError(f"a shard needs at least one day and one group, not {self}")
+
+    def of(self, table: Table) -> Self:
+        """The table's own shape, or this one if it has none yet."""
+        return type(self)(**table.mark("sharding", asdict(self)))
+
+    @property
+    def marks(self) -> dict[str, Any]:
+        """What a write has to record for ``of`` to find this shape again."""
+        return {"sharding": asdict(self)}
+
+    def shard(self, day: Column | None) -> Column:
+        """The shard of a row with a ``region``. With ``day`` None, only the region counts."""
+        group = F.pmod(F.xxhash64("region"), self.region_groups).cast("string")
+        if day is None:
+            return F.concat(F.lit("all_"), group)
+        first_day = F.date_sub(day, F.pmod(F.unix_date(day), self.days))
+        return F.concat_ws("_", first_day.cast("string"), group)
+
+
+def merge_partitions(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition: Column,
+    combine: Combine,
+    **marks: Any,
+) -> list[object] | None:
+    """Merge ``rows`` in one atomic write. Returns the partitions they fall in; None stands for all.
 
-    Both usual loads then touch a small part of the table: a daily load is one day of all
-    regions, and a backfill is all days of one region. With ``day`` None, only regions count.
-    The larger the cluster that creates the table, the finer its shards; they never change.
+    ``combine`` reduces stored and new rows to one for each of the ``keys``, which are never null,
+    and keeps their columns. ``partition`` computes the table's partition column from the keys.
+    Only the stored rows of the batch's keys are combined, and only changed partitions rewritten.
     """
-    cores = table.spark.sparkContext.defaultParallelism
-    days = table.mark("shard_days", max(1, _CORES_FOR_DAILY_SHARDS // cores))
-    groups = cores if day is None else max(1, cores // _CORES_FOR_DAILY_SHARDS)
-    groups = table.mark("region_groups", groups)
-
-    first_day = F.lit("all") if day is None else F.date_sub(day, F.pmod(F.unix_date(day), days))
-    group = F.pmod(F.xxhash64("region"), groups)
-    shard = F.concat_ws("_", first_day.cast("string"), group.cast("string"))
-    marks |= {"shard_days": days, "region_groups": groups}
-    return merge_partitions(table, rows, shard, combine, **marks)
+
+    def placed(source: DataFrame) -> DataFrame:
+        return source.withColumn(table.partition_by, partition)
+
+    keys, table = list(keys), table.pinned()
+    if not table.exists():
+        table.replace_partitions(placed(combine(rows)), **marks)
+        return None
+
+    batch = materialize(combine(rows), "merge-batch")
+    touched = table.partitions_of(placed(batch))
+    rivals = table.read(touched).select(rows.columns).join(batch, keys, "left_semi")
+    merged = combine(batch.unionByName(rivals))
+    changes = materialize(merged.subtract(rivals.select(merged.columns)), "merge-changes")
+
+    changed = table.read(table.partitions_of(placed(changes))).select(rows.columns)
+    others = changed.join(changes, keys, "left_anti")
+    table.replace_partitions(placed(changes.unionByName(others)), **marks)
+    return touched
+
+
+def merge_shards(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: Column | None,
+    combine: Combine,
+    sharding: Sharding,
+    **marks: Any,
+) -> None:
+    """Like ``merge_partitions``, for a table partitioned by ``SHARD``."""
+    sharding = sharding.of(table)
+    merge_partitions(table, rows, keys, sharding.shard(day), combine, **marks, **sharding.marks)

@@ -1,7 +1,6 @@
 """Spark session defaults. Results never depend on them, only speed does."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +14,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Points compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -27,23 +25,28 @@ def build_session(
     """Start a session. The SQL defaults yield to ``settings`` and to the cluster's own."""
     builder = SparkSession.builder.appName("gridshift").config(map={**_STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, _SQL_DEFAULTS)
+    tune_for_many_folders(spark)
     return spark
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use ``settings`` inside the block, and leave the session as it was."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+def tune_for_many_folders(spark: SparkSession) -> None:
+    """Give a session, however it was started, the two settings that partitioned tables need.
+
+    They are set once and never put back, so concurrent jobs cannot disturb each other.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    settings = {
+        # Opening a file takes the same time however little goes into it, so a write of many
+        # partitions is worth many tasks even if it has few rows.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # Spark's default is one task for every folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    _set_where_unset(spark, settings)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

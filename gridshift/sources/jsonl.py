@@ -4,13 +4,20 @@ Files sit in folders such as ``filter=410/region=DE/resolution=day/dt=2026-12-30
 carries all seven fields itself; a folder name helps to find a file but never supplies a value.
 """
 
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridshift.domain import SERIES
 from gridshift.functions.evaluation import let, once
 from gridshift.functions.parsing import ISO_DATE, iso_date, iso_instant, json_object
+from gridshift.session import tune_for_many_folders
 from gridshift.sources.dataset import RAW_COLUMNS, RAW_FIELDS, REQUIRED_COLUMNS, SCHEMAS
-from gridshift.sources.storage import batched_listing, write_files
+from gridshift.sources.named_files import write_named_files
+from gridshift.sources.storage import no_rows, write_files
 
 FILE = ("file_id", "file_path")
 
@@ -45,7 +52,22 @@ def write_points(points: DataFrame, path: str, **subfolders: Column) -> int:
         *(value.alias(name) for name, value in folders.items()),
         F.to_json(F.struct(*RAW_COLUMNS), _LINE_FORMAT).alias("line"),
     )
-    return write_files(lines, path, "text", partition_by=list(folders))
+    return write_files(lines, path, "text", partition_by=list(folders)).rows
+
+
+def write_range_files(points: DataFrame, path: str, replace: bool = False) -> int:
+    """Write one file per series and range of UTC days, and return the number of records written.
+
+    ``points`` also have ``range_start`` and ``range_end``, which name the file:
+    ``raw/filter=F/region=R/resolution=X/dt=START/START_END.jsonl``. A file that has landed before
+    stays as it is unless ``replace`` is set.
+    """
+    name = F.format_string(
+        "raw/filter=%1$s/region=%2$s/resolution=%3$s/dt=%4$s/%4$s_%5$s.jsonl",
+        *(F.url_encode(F.col(key).cast("string")) for key in (*SERIES, "range_start", "range_end")),
+    )
+    line = F.to_json(F.struct(*RAW_COLUMNS), _LINE_FORMAT)
+    return write_named_files(points.select(name.alias("name"), line.alias("line")), path, replace)
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
@@ -54,9 +76,9 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     A line that does not fit the schema fails the job. Files from elsewhere should go through
     ``parse_lines``, which tells good lines from bad ones.
     """
+    tune_for_many_folders(spark)
     reader = spark.read.schema(SCHEMAS["raw_points"])
-    with batched_listing(spark):
-        return reader.json(path, mode="FAILFAST", recursiveFileLookup=True)
+    return reader.json(path, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def folder_value(name: str) -> Column:
@@ -91,19 +113,36 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 def folder_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The non-blank lines of all files under ``path``, in the shape of ``upload_lines``.
 
-    Spark reads a large file in pieces, which leaves ``line_no`` unknown.
+    Spark reads a large file in pieces, which leaves ``line_no`` unknown. A file that is written
+    again gets a new ``file_id``.
     """
+    tune_for_many_folders(spark)
     reader = spark.readStream if streaming else spark.read
-    with batched_listing(spark):
-        text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     return text.where(has_text("value")).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
         "_metadata.file_path",
         F.lit(None).cast("int").alias("line_no"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     )
 
 
+def daily_lines(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+    """Like ``folder_lines``, for the daily files of the run dates ``first`` to ``last``, if any.
+
+    No other file is opened, and for a single date no other date's folder is listed.
+    """
+    day = first if first == last else "*"
+    pattern = f"{path}/raw/filter=*/region=*/resolution=day/dt={day}/{day}_{day}.jsonl"
+    try:
+        return folder_lines(spark, pattern).where(daily_file_date().between(first, last))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        columns = "file_id bigint, file_path string, line_no int, line string"
+        return no_rows(spark, StructType.fromDDL(columns))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven raw fields to each line, and a ``reason`` that is null if it is valid.
 

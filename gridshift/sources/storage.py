@@ -1,15 +1,17 @@
 """Access to the cluster's shared storage, whichever file system it is on."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridshift.session import temporary_settings
+from gridshift.session import tune_for_many_folders
 
 # On a local or mounted disk Hadoop would put a checksum file beside every file, doubling their
 # number. Other file systems are not affected, nor is a cluster that names its own for local paths.
@@ -18,9 +20,12 @@ _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Opening a file takes the same time however little goes into it, so a write of many partitions
-# is worth many tasks even if it has few rows.
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+class Written(NamedTuple):
+    """What a write stored: its rows, and the nulls of the columns that were asked about."""
+
+    rows: int
+    nulls: dict[str, int]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,28 +62,24 @@ def write_files(
     file_format: str,
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
-) -> int:
-    """Add ``rows`` under ``path`` in evenly sized files and return their number.
+    count_nulls_in: Sequence[str] = (),
+) -> Written:
+    """Add ``rows`` under ``path`` in evenly sized files, counting them on the way.
 
     Rebalancing gives a small partition one file and splits a large one over many tasks. Each
     file is sorted by ``cluster_by``, so that filters on those columns skip most of it.
     """
-    written = Observation()
-    rows = rows.hint("rebalance", *partition_by).observe(written, F.count("*").alias("rows"))
+    spark, written = rows.sparkSession, Observation()
+    tune_for_many_folders(spark)
+    nulls = (F.count_if(F.isnull(name)).alias(f"nulls in {name}") for name in count_nulls_in)
+    rows = rows.hint("rebalance", *partition_by)
+    rows = rows.observe(written, F.count("*").alias("rows"), *nulls)
     if partition_by or cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
-    spark = rows.sparkSession
     options = {} if spark._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_LOCAL_CHECKSUMS
-    with temporary_settings(spark, _USE_ALL_CORES if partition_by else {}):
-        rows.write.save(path, file_format, "append", list(partition_by), **options)
-    return written.get["rows"]
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List folders in a few tasks per core; Spark's default is one task for every folder."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return temporary_settings(spark, {key: str(tasks)})
+    rows.write.save(path, file_format, "append", list(partition_by), **options)
+    counts = written.get
+    return Written(counts["rows"], {name: counts[f"nulls in {name}"] for name in count_nulls_in})
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -116,7 +117,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. An existing file is never replaced."""
+        """Add a file that appears whole or not at all. Raises FileExistsError if the name is taken.
+
+        Of two simultaneous calls only one succeeds on HDFS and on disks with hard links. Object
+        stores have no such step, so there the second is noticed only once the first is done.
+        """
         draft = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
@@ -124,5 +129,16 @@ class Folder:
         finally:
             stream.close()
         target = self._to_path(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._files.getUri().getScheme() == "file" and _link(draft, target):
+            self._files.delete(draft, False)
+        elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+def _link(source: JavaObject, target: JavaObject) -> bool:
+    """Unlike a POSIX rename, a hard link fails if its name is taken, in one atomic step."""
+    try:
+        os.link(source.toUri().getPath(), target.toUri().getPath())
+    except OSError:
+        return False
+    return True

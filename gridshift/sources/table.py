@@ -4,16 +4,19 @@ Spark's own overwrite deletes the old files before it writes the new ones, and a
 its files one by one. A job that stops halfway would leave readers a broken table. So each write
 goes to a new folder, and a small version file, added last, names the folders that now count::
 
-    raw_points/write=w3f9c.../ingestion_date=2026-12-31/part-00000.parquet
-    raw_points/_versions/000000002.json
+    raw_points/write=w2-3f9c.../ingestion_date=2026-12-31/part-00000.parquet
+    raw_points/_versions/000000/000000002.json
+
+Versions are kept in pages. An append lists and repeats only its own page, and refers to the one
+before, so its cost does not grow with the table's history.
 
 Nothing is overwritten or deleted. A table takes one writer at a time; of two that overlap, the
-second to finish fails and changes nothing.
+second to finish fails and changes nothing (see ``Folder.create_text`` for object stores).
 """
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
@@ -21,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridshift.sources.storage import Folder, batched_listing, no_rows, write_files
+from gridshift.session import tune_for_many_folders
+from gridshift.sources.storage import Folder, no_rows, write_files
+
+_PAGE_VERSIONS = 256
 
 
 @dataclass(frozen=True)
@@ -32,16 +38,22 @@ class _Version:
     kept_folders: list[str] = field(default_factory=list)
     new_folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def folders(self) -> list[str]:
-        return self.kept_folders + self.new_folders
+    continues: int | None = None
+    new_nulls: dict[str, int] = field(default_factory=dict)
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _number_of(folder: str) -> int:
+    return int(folder.removeprefix("write=w").partition("-")[0])
+
+
+def _file_of(number: int) -> str:
+    return f"{number // _PAGE_VERSIONS:06d}/{number:09d}.json"
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, optionally partitioned by a date or plain name and sorted within its files.
@@ -55,6 +67,7 @@ class Table:
     path: str
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    count_nulls_in: Sequence[str] = ()
     _pinned: _Version | None = field(default=None, repr=False)
 
     def pinned(self) -> Self:
@@ -66,24 +79,29 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._current().number > 0
+        return self.writes() > 0
+
+    def writes(self) -> int:
+        """How many writes have completed."""
+        return self._current().number
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value that a completed write last gave to a mark."""
         return self._current().marks.get(name, default)
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[object] | None = None, after: int = 0) -> DataFrame:
         """The rows as of now; later writes don't change the returned frame.
 
         With ``partitions``, the folders of all other partition values are not even listed.
+        With ``after``, neither are those of the first so many ``writes``.
         """
         version = self._current()
-        folders = version.folders
+        folders = [folder for folder in self._folders(version) if _number_of(folder) > after]
         if partitions is not None:
             wanted = {str(value) for value in partitions}
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         rows = self._scan(version, folders)
-        if version.adopted_path is None:
+        if version.adopted_path is None or after:
             return rows
         adopted = self.spark.read.schema(rows.schema).parquet(version.adopted_path)
         if partitions is not None:
@@ -95,6 +113,10 @@ class Table:
         version = self._current()
         return self._scan(version, version.new_folders)
 
+    def nulls_of_last_write(self) -> dict[str, int]:
+        """The nulls that the latest write stored in each column of ``count_nulls_in``."""
+        return self._current().new_nulls
+
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partition values among ``rows``: as many as the folders they would fill."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -125,8 +147,8 @@ class Table:
             raise ValueError(f"{self.path} has rows outside partition folders of its own")
         version, count = self._stage(current, rows, marks)
         replaced = {_partition_of(folder) for folder in version.new_folders}
-        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
-        self._commit(replace(version, kept_folders=kept))
+        kept = [name for name in self._folders(current) if _partition_of(name) not in replaced]
+        self._commit(replace(version, kept_folders=kept, continues=None))
         return count
 
     def unused_paths(self) -> list[str]:
@@ -134,42 +156,61 @@ class Table:
 
         A write in progress is listed too, so only paths older than the longest job should go.
         """
-        in_use = set(self._current().folders)
+        current = self._current()
+        needed = (f"_versions/{_file_of(version.number)}" for version in self._chain(current))
+        in_use = {*self._folders(current), *needed}
         writes = Folder(self.spark, self.path).names()
-        folders = [folder for write in writes for folder in self._folders_of(write)]
-        old_versions = [f"_versions/{name}" for name in self._versions.names()[:-1]]
-        return [f"{self.path}/{path}" for path in folders + old_versions if path not in in_use]
+        paths = [folder for write in writes for folder in self._folders_of(write)]
+        for page in self._versions().names():
+            paths += (f"_versions/{page}/{name}" for name in self._versions(page).names())
+        return [f"{self.path}/{path}" for path in paths if path not in in_use]
 
-    @property
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
+    def _versions(self, page: str = "") -> Folder:
+        return Folder(self.spark, f"{self.path}/_versions/{page}")
+
+    def _load(self, file: str) -> _Version:
+        return _Version(**json.loads(self._versions().read_text(file)))
 
     def _current(self) -> _Version:
         if self._pinned is not None:
             return self._pinned
-        versions = self._versions
-        names = versions.names()
-        return _Version(**json.loads(versions.read_text(names[-1]))) if names else _Version()
+        for page in reversed(self._versions().names()):
+            if names := self._versions(page).names():
+                return self._load(f"{page}/{names[-1]}")
+        return _Version()
+
+    def _chain(self, version: _Version) -> Iterator[_Version]:
+        yield version
+        while version.continues:
+            yield (version := self._load(_file_of(version.continues)))
+
+    def _folders(self, version: _Version) -> list[str]:
+        return [name for v in self._chain(version) for name in v.kept_folders + v.new_folders]
 
     def _commit(self, version: _Version) -> None:
-        self._versions.create_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
+        page, name = _file_of(version.number).split("/")
+        self._versions(page).create_text(name, json.dumps(asdict(version)))
 
     def _stage(self, base: _Version, rows: DataFrame, marks: dict) -> tuple[_Version, int]:
         """Write ``rows`` out of sight. Returns ``base`` with them added, and their number."""
         if base.schema is not None:
             rows = self._conform(rows, StructType.fromJson(base.schema))
-        write = f"write=w{uuid.uuid4().hex}"
-        partition_by = [self.partition_by] if self.partition_by else []
-        count = write_files(rows, f"{self.path}/{write}", "parquet", partition_by, self.cluster_by)
+        number = base.number + 1
+        write = f"write=w{number}-{uuid.uuid4().hex}"
+        layout = [self.partition_by] if self.partition_by else [], self.cluster_by
+        written = write_files(rows, f"{self.path}/{write}", "parquet", *layout, self.count_nulls_in)
+        opens_page = number % _PAGE_VERSIONS == 0 and base.schema is not None
         version = _Version(
-            number=base.number + 1,
+            number=number,
             schema=rows.schema.jsonValue(),
             adopted_path=base.adopted_path,
-            kept_folders=base.folders,
+            kept_folders=[] if opens_page else base.kept_folders + base.new_folders,
             new_folders=self._folders_of(write),
             marks={**base.marks, **marks},
+            continues=base.number if opens_page else base.continues,
+            new_nulls=written.nulls,
         )
-        return version, count
+        return version, written.rows
 
     def _conform(self, rows: DataFrame, stored: StructType) -> DataFrame:
         """Columns may be added or left out, and are null where absent. They never change type."""
@@ -193,6 +234,6 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with batched_listing(self.spark):
-            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        tune_for_many_folders(self.spark)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.select(*schema.names)

@@ -1,11 +1,13 @@
 """Streams that bring data in: landed files and bucket payloads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridshift.domain import DAILY_SERIES, POINT
-from gridshift.functions.clock import local_date, local_month
+from gridshift.domain import DAILY_SERIES, POINT, SERIES
+from gridshift.functions.clock import local_date
 from gridshift.ingest.load import Delivery
 from gridshift.operators.latest import with_values
+from gridshift.operators.merge import SHARD
 from gridshift.sources import payloads
 from gridshift.sources.storage import materialize
 from gridshift.sources.table import Table
@@ -37,8 +39,8 @@ class LandingIngest(StreamJob):
 class PayloadPoints(StreamJob):
     """Flattens bucket responses and appends each distinct value of a point once.
 
-    The output table is its own memory: a batch is checked against the months it touches. That
-    also makes a repeated batch add nothing.
+    The output table is its own memory: a batch is checked against its own series, in the shards
+    that it touches. That also makes a repeated batch add nothing.
     """
 
     name = "payload_points"
@@ -46,18 +48,23 @@ class PayloadPoints(StreamJob):
     @property
     def output(self) -> Table:
         """The values passed on so far."""
-        return self.warehouse.table(self.name, "month", cluster_by=DAILY_SERIES)
+        return self.warehouse.table(self.name, SHARD, cluster_by=DAILY_SERIES)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_values(payloads.bucket_points(arrivals)).select(*POINT, "value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        values = batch.distinct().withColumns({"date": local_date(), "month": local_month()})
-        if self.output.exists():
+        output = self.output.pinned()
+        sharding = self.warehouse.sharding.of(output)
+        values = batch.distinct().withColumn("date", local_date())
+        values = values.withColumn(SHARD, sharding.shard(F.col("date")))
+        if output.exists():
             values = materialize(values, "payload-values")
-            passed_on = self.output.read(self.output.partitions_of(values))
+            series = materialize(values.select(*SERIES).distinct(), "payload-series")
+            stored = output.read(output.partitions_of(values))
+            passed_on = stored.join(series, list(SERIES), "left_semi")
             values = values.join(passed_on, batch.columns, "left_anti")
-        self.output.append(values)
+        output.append(values, **sharding.marks)
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("month")
+        return self.output.read().drop(SHARD)

@@ -75,7 +75,9 @@ class StreamJob(ABC):
 
 
 class MergingJob(StreamJob):
-    """Folds each batch into ``state``, a sharded table with one row per key."""
+    """Folds each batch into ``state``, a sharded table with one row for each of its ``keys``."""
+
+    keys: tuple[str, ...]
 
     @property
     def state(self) -> Table:
@@ -95,7 +97,8 @@ class MergingJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.state, batch_id):
-            merge_shards(self.state, batch, self.day(), self.combine, **self._mark(batch_id))
+            how = self.keys, self.day(), self.combine, self.warehouse.sharding
+            merge_shards(self.state, batch, *how, **self._mark(batch_id))
 
     def result(self) -> DataFrame:
         return self.state.read().drop(SHARD)

@@ -27,12 +27,13 @@ class LatestPoints(MergingJob):
     """The latest value per id, region and instant, so that readers need no deduplication."""
 
     name = "latest_points"
+    keys = INSTANT
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_values(arrivals).select(*INSTANT, "value", "fetched_at")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, INSTANT)
+        return keep_latest(rows, self.keys)
 
     def result(self) -> DataFrame:
         day, mwh = local_date().alias("date"), F.col("value").alias("mwh")
@@ -46,12 +47,13 @@ class DailyRollup(DerivingJob):
     """
 
     name = "daily_rollup"
+    keys = POINT
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_values(arrivals).select(*POINT, "value", "fetched_at")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, POINT)
+        return keep_latest(rows, self.keys)
 
     def derive(self, state: DataFrame) -> DataFrame:
         return state.groupBy(*SERIES, local_date().alias("date"), SHARD).agg(
@@ -67,7 +69,7 @@ class PriceSpread(DerivingJob):
     """The spread of the two prices. A price waits in the state until its partner arrives."""
 
     name = "price_spread"
-    _keys = ("region", "resolution", "timestamp_ms")
+    keys = ("region", "resolution", "timestamp_ms")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         filter_id, fetch = F.col("filter_id"), F.struct("fetched_at", "value")
@@ -75,7 +77,7 @@ class PriceSpread(DerivingJob):
             with_values(arrivals)
             .where(filter_id.isin(*PRICE_IDS))
             .select(
-                *self._keys,
+                *self.keys,
                 F.when(filter_id == HOME_PRICE_ID, fetch).alias("de"),
                 F.when(filter_id == BASELINE_PRICE_ID, fetch).alias("fr"),
             )
@@ -83,17 +85,19 @@ class PriceSpread(DerivingJob):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         latest = (F.max(side).alias(side) for side in ("de", "fr"))
-        return rows.groupBy(*self._keys).agg(*latest)
+        return rows.groupBy(*self.keys).agg(*latest)
 
     def derive(self, state: DataFrame) -> DataFrame:
         de, fr = F.col("de.value"), F.col("fr.value")
         prices = de.alias("de_price"), fr.alias("fr_price"), (de - fr).alias("spread")
-        return state.where(de.isNotNull() & fr.isNotNull()).select(*self._keys, *prices, SHARD)
+        return state.where(de.isNotNull() & fr.isNotNull()).select(*self.keys, *prices, SHARD)
 
 
 class GenerationMix(DerivingJob):
     """Every region's generation mix in the two comparison windows of a study."""
 
+    keys = INSTANT
+
     def __init__(self, warehouse: Warehouse, catalog: DataFrame, study: Study):
         super().__init__(warehouse)
         # The state holds only this cut-off's windows, so another cut-off gets tables of its own.
@@ -113,7 +117,7 @@ class GenerationMix(DerivingJob):
         """A region's mix is derived from all its days, so they share a shard."""
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, INSTANT)
+        return keep_latest(rows, self.keys)
 
     def derive(self, state: DataFrame) -> DataFrame:
         window = comparison_window(local_date(), self.study)

@@ -17,6 +17,7 @@ class RevisionAlerts(DerivingJob):
     """The points that have had more than one value. The state is of fixed size per point."""
 
     name = "revision_alerts"
+    keys = POINT
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         fetch, value = F.struct("fetched_at", "value"), F.col("value")
@@ -29,7 +30,7 @@ class RevisionAlerts(DerivingJob):
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*POINT).agg(
+        return rows.groupBy(*self.keys).agg(
             F.min("first").alias("first"),
             F.max("latest").alias("latest"),
             F.min("min_value").alias("min_value"),
@@ -52,6 +53,7 @@ class LoadMonitor(MergingJob):
     """Row and null counts per region and UTC hour of fetch, however late a fetch is loaded."""
 
     name = "load_monitor"
+    keys = ("region", "hour_start")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         hour_ms = F.floor(F.unix_millis("fetched_at") / HOUR_MS) * HOUR_MS
@@ -68,7 +70,7 @@ class LoadMonitor(MergingJob):
         return utc_date("hour_start")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("region", "hour_start").agg(
+        return rows.groupBy(*self.keys).agg(
             F.sum("loaded_rows").alias("loaded_rows"),
             F.sum("null_rows").alias("null_rows"),
             F.min("first_ms").alias("first_ms"),

@@ -49,7 +49,8 @@ def derive(
 def rebuild(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame, study: Study) -> Relations:
     """Replace every relation in full, then run all data tests and log their failures."""
     relations = derive(raw, catalog, study, warehouse.publish)
-    assertions.report(outcomes(relations))
+    tests = (warehouse.test_published(relation, rows) for relation, rows in relations.items())
+    assertions.report(reduce(DataFrame.union, tests))
     return relations
 
 

@@ -24,7 +24,7 @@ class RefreshFailed(RuntimeError):
 
 def backfill(warehouse: Warehouse, runs: Archive, catalog: DataFrame, study: Study) -> DataFrame:
     """Land and load the runs, build every region's generation and mix, and return the mix."""
-    _load(warehouse, _land(warehouse, runs))
+    _load(warehouse, _land(warehouse, runs, catalog))
     raw = staging.energy_rows(warehouse.raw.read(), catalog)
     clean = staging.clean_points(raw.where(raw["resolution"] == "day"))
     generation = marts.regional_generation(clean, catalog, study)
@@ -37,22 +37,23 @@ def refresh(
 ) -> build.Relations:
     """Land and load the runs, usually one day's, then rebuild and test the marts.
 
-    It is safe to repeat after a failure: rows that are loaded twice are settled in staging.
+    Failed runs and empty series are logged, and whatever did arrive is loaded. It is safe to
+    repeat after a failure: rows that are loaded twice are settled in staging.
     """
     first, last = runs.days()
     days = str(first or "no run") if first == last else f"{first} to {last}"
     with _stage("fetch", days):
-        landing_path = _land(warehouse, runs)
+        landing_path = _land(warehouse, runs, catalog)
     with _stage("load", days):
         _load(warehouse, landing_path)
     with _stage("transform", days):
         return build.rebuild(warehouse, warehouse.raw.read(), catalog, study)
 
 
-def _land(warehouse: Warehouse, runs: Archive) -> str:
+def _land(warehouse: Warehouse, runs: Archive, catalog: DataFrame) -> str:
     """Each flow lands under a folder of its own, so that it lists and loads only its own files."""
     landing_path = f"{warehouse.root}/landing/{uuid.uuid4().hex}"
-    fetch.land(runs.narrowed(), landing_path)
+    fetch.land(runs.narrowed(), landing_path, catalog)
     return landing_path
 
 

@@ -1,13 +1,13 @@
 """Which relations the warehouse has, how they are stored and what they are tested for."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridshift.domain import DAILY_SERIES
 from gridshift.operators import assertions
-from gridshift.operators.merge import SHARD
+from gridshift.operators.merge import SHARD, Sharding
 from gridshift.sources.dataset import Dataset
 from gridshift.sources.storage import scratch_folder
 from gridshift.sources.table import Table
@@ -24,9 +24,9 @@ class Relation:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
-    def test(self, rows: DataFrame) -> DataFrame:
+    def test(self, rows: DataFrame, counted_nulls: dict[str, int] | None = None) -> DataFrame:
         """The outcome of this relation's tests on ``rows``."""
-        return assertions.evaluate(self.name, rows, self.not_null, self.unique)
+        return assertions.evaluate(self.name, rows, self.not_null, self.unique, counted_nulls)
 
 
 SERIES_CATALOG = Relation(
@@ -71,10 +71,11 @@ REGIONAL_MIX = Relation("regional_mix", not_null=GENERATION_MIX.not_null, cluste
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one folder of shared storage."""
+    """The tables under one folder of shared storage. ``sharding`` shapes new stream tables."""
 
     spark: SparkSession
     root: str
+    sharding: Sharding = Sharding()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -128,7 +129,8 @@ class Warehouse:
 
     def table_of(self, relation: Relation) -> Table:
         """Where a relation is stored."""
-        return self.table(relation.name, relation.partition_by, relation.cluster_by)
+        table = self.table(relation.name, relation.partition_by, relation.cluster_by)
+        return replace(table, count_nulls_in=relation.not_null)
 
     def publish(self, relation: Relation, rows: DataFrame) -> DataFrame:
         """Replace the relation's table or session view by ``rows``, and return it as stored."""
@@ -139,8 +141,14 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def test_published(self, relation: Relation, rows: DataFrame) -> DataFrame:
+        """The tests on what ``publish`` returned. A table's nulls are known from its write."""
+        if relation.materialized == "view":
+            return relation.test(rows)
+        return relation.test(rows, self.table_of(relation).nulls_of_last_write())
+
     def publish_tested(self, relation: Relation, rows: DataFrame) -> DataFrame:
         """Like ``publish``, then run the relation's tests and log their failures."""
         stored = self.publish(relation, rows)
-        assertions.report(relation.test(stored))
+        assertions.report(self.test_published(relation, stored))
         return stored

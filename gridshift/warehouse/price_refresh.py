@@ -16,22 +16,24 @@ _SIDES = ("de", "fr")
 
 
 def refresh_prices(
-    mart: Table, raw: DataFrame, study: Study, through: date | None = None, full: bool = False
+    mart: Table, raw: Table, study: Study, through: date | None = None, full: bool = False
 ) -> None:
-    """Apply the raw rows ingested since the last refresh, up to ``through`` if it is given.
+    """Apply the raw rows that the mart lacks; with ``through``, those ingested up to that date.
 
-    The mart records the last ingestion date applied and never looks at that date again. So
-    ``through`` should be a day whose loads are complete, and a catch-up of older files calls for
-    a ``full`` refresh. A change of the study's range brings one about by itself. Means are stored
-    unrounded, because the trailing averages are repaired from them.
+    The mart records the last ingestion date applied and the number of raw writes seen. A row is
+    new if it is beyond either, so a catch-up of old files or a second load of one day is picked
+    up too. ``full``, or a change of the study's range, starts afresh. Means are stored unrounded,
+    because the trailing averages are repaired from them.
     """
-    mart = mart.pinned()
-    ingested = F.col("ingestion_date")
-    if through is not None:
-        raw = raw.where(ingested <= through)
-    dates = f"{study.start}/{study.end}"
+    mart, raw = mart.pinned(), raw.pinned()
+    ingested, dates = F.col("ingestion_date"), f"{study.start}/{study.end}"
     applied = None if full or mart.mark("dates") != dates else mart.mark("last_ingestion_date")
-    new_rows = with_values(raw.where(ingested > date.fromisoformat(applied)) if applied else raw)
+    applied = applied and date.fromisoformat(applied)
+    is_due = ingested <= max(through, applied or through) if through else F.lit(True)
+    rows = new_rows = with_values(raw.read().where(is_due))
+    if applied:
+        late_rows = with_values(raw.read(after=mart.mark("raw_writes", 0)))
+        new_rows = rows.where(ingested > applied).union(late_rows.where(ingested <= applied))
 
     is_price = F.col("filter_id").isin(*PRICE_IDS) & on_dates(study.start, study.end)
     price_date = F.when(is_price, local_date())
@@ -40,29 +42,34 @@ def refresh_prices(
         return
 
     if applied:
+        newest = max(newest, applied)
         # There is at most one touched date for each day of the study's range.
         touched = F.broadcast(new_rows.select(price_date.alias("touched")).distinct())
-        in_span = raw.where(on_dates(first, last) if first else F.lit(False))
-        raw = in_span.join(touched, local_date() == F.col("touched"), "left_semi")
-    rows = marts.daily_price_means(marts.price_points(staging.clean_points(raw), study)).select(
+        in_span = rows.where(on_dates(first, last) if first else F.lit(False))
+        rows = in_span.join(touched, local_date() == F.col("touched"), "left_semi")
+    number = mart.writes() + 1
+    means = marts.daily_price_means(marts.price_points(staging.clean_points(rows), study)).select(
         "date",
         *(f"{side}_mean" for side in _SIDES),
         *(F.lit(None).cast("double").alias(f"{side}_trailing") for side in _SIDES),
         F.lit(newest).cast("date").alias("refreshed_through"),
+        F.lit(number).alias("refresh"),
     )
     if applied:
-        both = rows.unionByName(mart.read())
-        latest = F.max_by(F.struct(*rows.columns), "refreshed_through")
-        rows = both.groupBy("date").agg(latest.alias("row")).select("row.*")
-    repaired = {f"{side}_trailing": _trailing_average(side, newest) for side in _SIDES}
-    marks = {"dates": dates, "last_ingestion_date": newest and newest.isoformat()}
-    mart.replace(rows.withColumns(repaired), **marks)
+        latest = F.max_by(F.struct(*means.columns), "refresh").alias("row")
+        means = means.unionByName(mart.read()).groupBy("date").agg(latest).select("row.*")
+    mart.replace(
+        means.withColumns({f"{side}_trailing": _trailing_average(side, number) for side in _SIDES}),
+        dates=dates,
+        last_ingestion_date=newest and newest.isoformat(),
+        raw_writes=raw.writes(),
+    )
 
 
-def _trailing_average(side: str, newest: date | None) -> Column:
-    """Recomputed if its frame holds a date that this load touched; else as stored."""
+def _trailing_average(side: str, refresh: int) -> Column:
+    """Recomputed if its frame holds a date that this refresh touched; else as stored."""
     frame = marts.trailing_frame()
-    reached = F.max(F.col("refreshed_through") == F.lit(newest)).over(frame)
+    reached = F.max("refresh").over(frame) == refresh
     return F.when(reached, F.avg(f"{side}_mean").over(frame)).otherwise(F.col(f"{side}_trailing"))
 
 

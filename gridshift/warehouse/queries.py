@@ -139,8 +139,9 @@ def incremental_price_refresh(
     first_load_through: date = date(2026, 11, 30),
 ) -> DataFrame:
     """Build the price mart from the early loads, then repair it from the later ones."""
-    raw = Dataset(spark, data_dir).raw_points
-    mart = Warehouse.scratch(spark).incremental_prices
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt_raw_points(Dataset(spark, data_dir))
+    raw, mart = warehouse.raw, warehouse.incremental_prices
     price_refresh.refresh_prices(mart, raw, study, through=first_load_through)
     price_refresh.refresh_prices(mart, raw, study)
     touched = F.col("refreshed_through") > first_load_through

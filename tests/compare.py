@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridshift.registry import sql_of
-from gridshift.sources.dataset import SCHEMAS
 
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
@@ -20,10 +19,9 @@ def run_statement(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a dataset."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

@@ -55,10 +55,22 @@ def test_the_daily_flow_takes_only_its_run_date(spark, warehouse, tmp_path):
     assert tuples(mart.read(), "de_fr_price_spread") == [(20.5,)]
     assert gridshift(f"test --warehouse {warehouse.root}") == 0
 
-    gridshift(f"refresh-prices --warehouse {warehouse.root} --run-date 2027-01-01")
+    gridshift(f"refresh-prices --warehouse {warehouse.root}")
     assert tuples(warehouse.incremental_prices.read(), "de_mean") == [(22.5,)]
 
 
+def test_scheduled_runs_load_alike_with_and_without_files(odd, warehouse, tmp_path):
+    day = "--run-date 2023-04-14"
+    gridshift(f"land --data {odd.folder} --landing {tmp_path}/landing {day}")
+    gridshift(f"load-landed --landing {tmp_path}/landing --warehouse {warehouse.root} {day}")
+    landed = tuples(warehouse.raw.read(), "filter_id", "timestamp_ms", "value")
+    assert (HOME_PRICE, midnight(CUTOFF), 22.5) in landed
+
+    failed = gridshift(f"load-runs --data {odd.folder} --warehouse {tmp_path}/direct {day}")
+    direct = Warehouse(odd.spark, f"{tmp_path}/direct").raw.read()
+    assert tuples(direct, "filter_id", "timestamp_ms", "value") == ([] if failed else landed)
+
+
 def test_loads_compaction_and_export(odd, warehouse, tmp_path):
     both = f"--data {odd.folder} --warehouse {warehouse.root}"
     sizes = []

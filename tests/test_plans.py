@@ -56,6 +56,28 @@ def test_revision_history_pays_for_no_seams_without_a_hot_key(spark, odd_dir, pl
     assert (count("Scan", plan), count("Exchange", plan)) == (1, 2)
 
 
+def test_the_views_null_tests_filter_before_they_sort_or_shuffle(odd, plan_of):
+    plan = plan_of(layout.CLEAN_POINTS.test(staging.clean_points(odd.raw_points)))
+    steps = plan[plan.index("\n(1) Scan") :]
+    assert steps.index("isnull(region") < min(steps.index(") Sort"), steps.index(") Exchange"))
+
+
+def test_the_preview_parses_each_payload_once(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["fetch_dry_run"](spark, odd_dir))
+    assert len(re.findall(r"from_json\([^ ]*StructField\(series", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["fetch_to_landing", "smoothed_prices"])
+def test_a_job_does_not_go_back_to_what_it_has_prepared(spark, odd_dir, name):
+    assert not [file for file in QUERIES[name](spark, odd_dir).inputFiles() if odd_dir in file]
+
+
+def test_ramps_need_one_scan_and_no_join(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["ramp_rates"](spark, odd_dir))
+    assert count("Scan", plan) == 1
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ANALYSES + AUDITS)
 def test_reports_stay_distributed_and_in_the_jvm(spark, odd_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))

@@ -1,12 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import product
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridshift.sources import table as table_module
+from gridshift.sources.storage import Folder
 from gridshift.sources.table import Table
 from tests.compare import data_files, tuples
 from tests.failures import Stop, stopping_before_commit
@@ -121,3 +124,35 @@ def test_adopted_files_are_read_in_place_and_left_alone(table, rows, tmp_path):
     table.replace(rows((MON, 5)))
     assert tuples(table.read()) == [(MON, 5)]
     assert data_files(existing) == files
+
+
+def test_an_append_neither_repeats_nor_lists_the_whole_history(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "_PAGE_VERSIONS", 3)
+    for number in range(1, 11):
+        table.append(rows((MON if number % 2 else TUE, number)))
+    pages = list(Path(table.path, "_versions").iterdir())
+    assert max(len(list(page.glob("*.json"))) for page in pages) == 3
+    versions = [file.read_text() for page in pages for file in page.glob("*.json")]
+    assert max(version.count("write=") for version in versions) == 3
+    assert tuples(table.read(), "id") == [(number,) for number in range(1, 11)]
+    assert tuples(table.read(after=7), "id") == [(8,), (9,), (10,)]
+    assert {int(Path(path).stem) for path in table.unused_paths()} == {1, 3, 4, 6, 7, 9}
+
+    table.replace_partitions(rows((MON, 0)))
+    assert tuples(table.read(), "id") == [(number,) for number in range(0, 11, 2)]
+
+
+def test_of_simultaneous_commits_exactly_one_succeeds(spark, tmp_path):
+    def commit(writer):
+        folder = Folder(spark, str(tmp_path))
+        start.wait()
+        try:
+            folder.create_text("version.json", str(writer))
+        except FileExistsError:
+            return None
+        return str(writer)
+
+    start = Barrier(8)
+    with ThreadPoolExecutor(8) as pool:
+        winners = list(filter(None, pool.map(commit, range(8))))
+    assert winners == [(tmp_path / "version.json").read_text()]

@@ -9,7 +9,7 @@ from pyspark import SparkContext
 
 from gridshift import PHASE_OUT, Study
 from gridshift.ingest.archive import Archive
-from gridshift.operators.merge import SHARD
+from gridshift.operators.merge import SHARD, Sharding
 from gridshift.plans import marts, staging
 from gridshift.sources import catalog_csv
 from gridshift.warehouse import build, flows, layout, maintenance, price_refresh
@@ -109,16 +109,37 @@ def test_an_upsert_takes_only_newer_values_and_can_be_repeated(spark, warehouse)
     assert_same_rows(repeated.drop("action"), merged.drop("action"))
 
 
-def test_shards_made_on_a_large_cluster_are_kept_on_a_small_one(spark, warehouse):
-    table = warehouse.table("latest", SHARD)
+def test_shards_keep_their_first_shape_on_any_cluster(spark, warehouse):
     stored = [point(day, 1, region=region) for day in days(CUTOFF, 2) for region in ("DE", "FR")]
-    with patch.object(SparkContext, "defaultParallelism", 8000):
-        maintenance.upsert_latest(table, frame(spark, stored))
-    merged = maintenance.upsert_latest(table, frame(spark, [point(CUTOFF, 2)]))
+    shards = []
+    for cores in (2, 8000):
+        table = warehouse.table(f"made_on_{cores}", SHARD)
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            maintenance.upsert_latest(table, frame(spark, stored), Sharding(1, 32))
+        shards.append({file.parent.name for file in data_files(table.path)})
+    assert shards[0] == shards[1]
+    merged = maintenance.upsert_latest(table, frame(spark, [point(CUTOFF, 2)]), Sharding(99, 1))
     assert tuples(merged, "value") == [(1,), (1,), (1,), (2,)]
     assert tuples(table.read_last_write(), "value") == [(2,)]
 
 
+def test_a_merge_rewrites_only_the_shards_that_change(spark, warehouse):
+    table, dates = warehouse.latest_points, days(CUTOFF, 300)[::50]
+    stored = [point(day, 1, region=f"GA-{n}") for day in dates for n in range(64)]
+    maintenance.upsert_latest(table, frame(spark, stored))
+    before = set(table.read().inputFiles())
+
+    backfill = [point(day, 2, region="GA-7", fetched="2025-01-01") for day in dates]
+    maintenance.upsert_latest(table, frame(spark, backfill + stored))
+    rewritten = before - set(table.read().inputFiles())
+    assert len({Path(file).parent.name.rpartition("_")[2] for file in rewritten}) == 1
+    assert len(backfill) <= table.read_last_write().count() < len(stored) / 6
+
+    files = data_files(table.path)
+    maintenance.upsert_latest(table, frame(spark, backfill + stored))
+    assert data_files(table.path) == files
+
+
 def test_a_partition_refresh_leaves_the_files_of_other_dates(odd, warehouse):
     def refresh(*rows):
         return maintenance.refresh_generation_dates(table, frame(odd.spark, rows), odd.catalog)
@@ -139,14 +160,16 @@ def test_refreshed_prices_equal_a_rebuild_after_every_load(spark, warehouse):
         "2024-01-02": [(every_other_day[3], 500, HOME_PRICE)],
         "2024-01-03": [(every_other_day[40] + timedelta(days=1), -7, BASELINE_PRICE)],
         "2024-01-04": [(CUTOFF, 1, GAS), (CUTOFF, None, HOME_PRICE)],
+        # A second load on the last date, and a catch-up of a file from long before.
+        "2024-01-04 18:00": [(every_other_day[70], 900, HOME_PRICE)],
+        "2023-12-01": [(CUTOFF + timedelta(days=1), 40, HOME_PRICE), (CUTOFF, 77, HOME_PRICE)],
     }
-    mart, rows = warehouse.incremental_prices, []
+    mart, raw = warehouse.incremental_prices, warehouse.raw
     for fetched, values in loads.items():
-        rows += [point(*value, fetched=fetched) for value in values]
-        raw = frame(spark, rows)
+        raw.append(frame(spark, [point(*value, fetched=fetched) for value in values]))
         price_refresh.refresh_prices(mart, raw, PHASE_OUT)
         refreshed = price_refresh.read_prices(mart).drop("refreshed_through")
-        points = marts.price_points(staging.clean_points(raw), PHASE_OUT)
+        points = marts.price_points(staging.clean_points(raw.read()), PHASE_OUT)
         assert_same_rows(refreshed, marts.daily_prices(points, PHASE_OUT).select(refreshed.columns))
 
     files = data_files(mart.path)
@@ -158,9 +181,20 @@ def test_refreshed_prices_equal_a_rebuild_after_every_load(spark, warehouse):
 def test_prices_start_afresh_on_request_and_under_another_range(spark, warehouse):
     mart = warehouse.incremental_prices
     first, late = point(CUTOFF, 1, HOME_PRICE), point("2023-01-01", 2, HOME_PRICE)
-    price_refresh.refresh_prices(mart, frame(spark, [first]), PHASE_OUT)
-    price_refresh.refresh_prices(mart, frame(spark, [first, late]), PHASE_OUT, full=True)
+    raw, other_raw = warehouse.raw, warehouse.table("other_raw")
+    raw.append(frame(spark, [first]))
+    other_raw.append(frame(spark, [first, late]))
+    price_refresh.refresh_prices(mart, raw, PHASE_OUT)
+    price_refresh.refresh_prices(mart, other_raw, PHASE_OUT, full=True)
     assert tuples(mart.read(), "de_mean") == [(1,), (2,)]
     winter = Study(date(2023, 1, 1), date(2022, 12, 1), date(2023, 2, 28))
-    price_refresh.refresh_prices(mart, frame(spark, [first, late]), winter)
+    price_refresh.refresh_prices(mart, other_raw, winter)
     assert tuples(mart.read(), "de_mean") == [(2,)]
+
+
+def test_nulls_counted_during_a_write_equal_those_of_a_scan(odd, warehouse):
+    relations = build.derive(odd.raw_points, odd.catalog, PHASE_OUT, warehouse.publish)
+    for relation, rows in relations.items():
+        assert_same_rows(warehouse.test_published(relation, rows), relation.test(rows))
+    generation = layout.DAILY_GENERATION
+    assert not warehouse.test_published(generation, relations[generation]).inputFiles()
