@@ -252,7 +252,18 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job, arrivals = _stream_job(Dataset(spark, args.data), _sharded_warehouse(spark, args), args)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    _follow(job, arrivals, args.every)
+
+
+@_command("stream-landed", "--landing", "--warehouse", "--every")
+def _stream_landed(spark: SparkSession, args: Namespace) -> None:
+    """Append each file that appears under a landing folder to the raw table, once."""
+    arrivals = jsonl.folder_lines(spark, args.landing, streaming=True)
+    _follow(ingest.FolderIngest(Warehouse(spark, args.warehouse)), arrivals, args.every)
+
+
+def _follow(job: StreamJob, arrivals: DataFrame, every: str | None) -> None:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     job.start(arrivals, **trigger).awaitTermination()
 
 

@@ -7,7 +7,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.sources.storage import materialize
+from gridshift.sources.scratch import Scratch
 from gridshift.sources.table import Table
 
 SHARD = "shard"
@@ -72,15 +72,16 @@ def merge_partitions(
         table.replace_partitions(placed(combine(rows)), **marks)
         return None
 
-    batch = materialize(combine(rows), "merge-batch")
-    touched = table.partitions_of(placed(batch))
-    rivals = table.read(touched).select(rows.columns).join(batch, keys, "left_semi")
-    merged = combine(batch.unionByName(rivals))
-    changes = materialize(merged.subtract(rivals.select(merged.columns)), "merge-changes")
+    with Scratch(table.spark, "merge") as scratch:
+        batch = scratch.store(combine(rows), "batch")
+        touched = table.partitions_of(placed(batch))
+        rivals = table.read(touched).select(rows.columns).join(batch, keys, "left_semi")
+        merged = combine(batch.unionByName(rivals))
+        changes = scratch.store(merged.subtract(rivals.select(merged.columns)), "changes")
 
-    changed = table.read(table.partitions_of(placed(changes))).select(rows.columns)
-    others = changed.join(changes, keys, "left_anti")
-    table.replace_partitions(placed(changes.unionByName(others)), **marks)
+        changed = table.read(table.partitions_of(placed(changes))).select(rows.columns)
+        others = changed.join(changes, keys, "left_anti")
+        table.replace_partitions(placed(changes.unionByName(others)), **marks)
     return touched
 
 

@@ -9,7 +9,7 @@ from gridshift.ingest.load import Delivery
 from gridshift.operators.latest import with_values
 from gridshift.operators.merge import SHARD
 from gridshift.sources import payloads
-from gridshift.sources.storage import materialize
+from gridshift.sources.scratch import Scratch
 from gridshift.sources.table import Table
 from gridshift.streaming.job import StreamJob
 
@@ -36,6 +36,12 @@ class LandingIngest(StreamJob):
         return self.warehouse.raw.read()
 
 
+class FolderIngest(LandingIngest):
+    """The same job under a checkpoint of its own, to follow a folder beside the upload table."""
+
+    name = "folder_ingest"
+
+
 class PayloadPoints(StreamJob):
     """Flattens bucket responses and appends each distinct value of a point once.
 
@@ -58,13 +64,14 @@ class PayloadPoints(StreamJob):
         sharding = self.warehouse.sharding.of(output)
         values = batch.distinct().withColumn("date", local_date())
         values = values.withColumn(SHARD, sharding.shard(F.col("date")))
-        if output.exists():
-            values = materialize(values, "payload-values")
-            series = materialize(values.select(*SERIES).distinct(), "payload-series")
-            stored = output.read(output.partitions_of(values))
-            passed_on = stored.join(series, list(SERIES), "left_semi")
-            values = values.join(passed_on, batch.columns, "left_anti")
-        output.append(values, **sharding.marks)
+        with Scratch(output.spark, self.name) as scratch:
+            if output.exists():
+                values = scratch.store(values, "values")
+                series = scratch.store(values.select(*SERIES).distinct(), "series")
+                stored = output.read(output.partitions_of(values))
+                passed_on = stored.join(series, list(SERIES), "left_semi")
+                values = values.join(passed_on, batch.columns, "left_anti")
+            output.append(values, **sharding.marks)
 
     def result(self) -> DataFrame:
         return self.output.read().drop(SHARD)

@@ -66,6 +66,10 @@ def test_scheduled_runs_load_alike_with_and_without_files(odd, warehouse, tmp_pa
     landed = tuples(warehouse.raw.read(), "filter_id", "timestamp_ms", "value")
     assert (HOME_PRICE, midnight(CUTOFF), 22.5) in landed
 
+    gridshift(f"stream-landed --landing {tmp_path}/landing --warehouse {tmp_path}/streamed")
+    streamed = Warehouse(odd.spark, f"{tmp_path}/streamed").raw.read()
+    assert tuples(streamed, "filter_id", "timestamp_ms", "value") == landed
+
     failed = gridshift(f"load-runs --data {odd.folder} --warehouse {tmp_path}/direct {day}")
     direct = Warehouse(odd.spark, f"{tmp_path}/direct").raw.read()
     assert tuples(direct, "filter_id", "timestamp_ms", "value") == ([] if failed else landed)
