@@ -1,5 +1,6 @@
 """The operators with their standard settings, as functions of (spark, data_dir)."""
 
+import logging
 from itertools import cycle, islice
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from gridshift.llm import (
 from gridshift.llm.corpus import read_table, words
 from gridshift.llm.vocabulary import Vocabulary, tokenizer_file
 
+log = logging.getLogger(__name__)
+
 STANDARD_MIX = mixing.Recipe(lambda sources: list(islice(cycle((5, 2, 1)), len(sources))))
 STANDARD_TOKENIZER = "word_bpe_49k.json"
 STANDARD_URL_RULES = (
@@ -129,7 +132,10 @@ def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key. The default is public, and so only good for trying things out."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "public-trial-key")
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set, so the surrogates rest on a public key", SURROGATE_KEY_SETTING)
+    return "public-trial-key" if key is None else key
 
 
 def tokenized(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ WITH places AS (
            [line FOR line IN string_split(text, chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]+')] AS lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-           (SELECT count(DISTINCT place) FROM repeated WHERE doc_id = doc.doc_id) AS n_repeat_words,
+           coalesce(covered, 0) AS n_repeat_words,
            [
                n_words < 10,
                100 * n_repeat_words > 20 * n_words,
@@ -27,6 +27,7 @@ WITH places AS (
                len(lines) >= 5 AND n_words < 3 * len(lines)
            ] AS fails
     FROM $document_words AS doc
+    LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY ALL) USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        fails[1] OR fails[2] AS base_failed,
