@@ -3,11 +3,16 @@
 Each stage takes (spark, docs, sf_dir), and all but the last return the columns that they got.
 What a stage does with nulls, empty texts and repeated rows is stated at the operator that it
 calls. An empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridshift import build_session
 from gridshift.llm import mixing, near_duplicates, pii, queries, toxicity
 from gridshift.llm.corpus import read_table
 from gridshift.sources.storage import materialize
@@ -71,3 +76,11 @@ def _restored(rewritten: DataFrame) -> DataFrame:
         n_chars = F.when(same, F.col("original.n_chars")).otherwise(F.length("text"))
         row = row.withField("n_chars", n_chars)
     return rewritten.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
