@@ -1,7 +1,6 @@
 """A backfill that can be stopped at any moment and started again."""
 
 import logging
-import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,9 +19,10 @@ RUNS_PER_LOAD = 100_000
 class Backfill:
     """Loads the points of an archive's runs into ``raw``, each run exactly once.
 
-    A load first notes its runs in the ``ledger``. It then appends their points and its own id
-    to the raw table in one atomic write. A run is finished once that id is there, so a stop
-    leaves neither rows of an unfinished run nor a finished run without its rows.
+    A load first notes its runs in the ``ledger``. It then appends their points and its own number
+    to the raw table in one atomic write. A run is finished once that number is there, so a stop
+    leaves neither rows of an unfinished run nor a finished run without its rows. The raw table
+    keeps only the last number and those of the stopped loads before it.
     """
 
     archive: Archive
@@ -31,21 +31,25 @@ class Backfill:
 
     def pending_runs(self) -> DataFrame:
         """The runs that are not finished yet."""
-        loads = self.raw.mark("backfill_loads")
+        loads, number = self.raw.mark("backfill_loads"), F.col("load")
         if not loads:
             return self.archive.runs
-        finished = self.ledger.read().where(F.col("load_id").isin(loads))
+        is_finished = (number <= loads["last"]) & ~number.isin(loads["stopped"])
+        finished = self.ledger.read().where(is_finished)
         return self.archive.runs.join(finished, "run_id", "left_anti")
 
     def load_next(self, runs: int = RUNS_PER_LOAD) -> int:
         """Finish the oldest pending runs, at most ``runs``, and return how many there were."""
-        raw, load_id = self.raw.pinned(), uuid.uuid4().hex
+        raw, ledger = self.raw.pinned(), self.ledger.pinned()
+        number = ledger.writes() + 1
         oldest = self.pending_runs().select("run_id").orderBy("run_id").limit(runs)
-        noted = self.ledger.append(oldest.withColumn("load_id", F.lit(load_id)))
+        noted = ledger.append(oldest.withColumn("load", F.lit(number)))
 
         batch = self.archive.runs.join(self.ledger.read_last_write(), "run_id", "left_semi")
         points = fetched_points(replace(self.archive, runs=batch).narrowed())
-        loads = [*raw.mark("backfill_loads", []), load_id]
+        before = raw.mark("backfill_loads", {"last": 0, "stopped": []})
+        stopped = [*before["stopped"], *range(before["last"] + 1, number)]
+        loads = {"last": number, "stopped": stopped}
         appended = raw.append(points.select(*RAW_COLUMNS, "run_id"), backfill_loads=loads)
         log.info("finished %d runs with %d points", noted, appended)
         return noted
