@@ -71,7 +71,7 @@ def key_hash(key: Column) -> Column:
 
 
 def estimated_bytes(n_listed: int, n_universe: int) -> int:
-    """The cascade's size: linear in the list, but only logarithmic in the universe."""
+    """The cascade's size: about 8 bytes per listed key, and 250 kB for a trillion others."""
     first = _bits_for(n_listed, _first_error_rate(n_listed, n_universe))
     return (first + 2 * _bits_for(n_listed, _ERROR_RATE)) // 8
 
@@ -103,7 +103,9 @@ def _first_error_rate(n_listed: int, n_universe: int) -> float:
 
 
 def _bits_for(n_keys: int, error_rate: float) -> int:
-    return math.ceil(-n_keys * math.log(error_rate) / math.log(2) ** 2)
+    """The textbook size. A short list needs more, or keys would share their start and stride."""
+    textbook = -n_keys * math.log(error_rate) / math.log(2) ** 2
+    return math.ceil(max(textbook, 2 * math.sqrt(n_keys / error_rate)))
 
 
 def _build_level(keys: DataFrame, n_keys: int, error_rate: float, depth: int) -> _Level:
