@@ -174,6 +174,13 @@ def refetched(spark):
     return frame(spark, rows)
 
 
+@pytest.mark.parametrize("size", [3000, 60_000])
+def test_slices_do_not_grow_with_the_table(spark, size):
+    rows = spark.range(size).withColumn("key", F.lit("hot"))
+    sliced = hot_keys.in_slices(rows, ["key"], ["id"], lambda part: part, slice_rows=1000)
+    assert max(tuples(sliced.groupBy("slice").count(), "count")) < (2000,)
+
+
 def test_a_hot_key_is_cut_into_ordered_slices(refetched):
     sliced = hot_keys.in_slices(refetched, POINT, ["fetched_at"], lambda rows: rows, slice_rows=50)
     hot = sliced.where(F.col("slice").isNotNull())

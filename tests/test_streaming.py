@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from gridshift import PHASE_OUT
 from gridshift.sources import jsonl
 from gridshift.sources.dataset import Dataset
+from gridshift.sources.table import Table
 from gridshift.streaming import ingest, marts, monitors
 from gridshift.streaming.job import StreamJob
 from gridshift.warehouse.layout import Warehouse
 from tests import odd_tables
 from tests.compare import assert_same_rows, data_files, run_sql, tuples
 from tests.failures import stopping_before_commit
-from tests.rows import CATALOG, CUTOFF, add_file, frame, line, point
+from tests.rows import CATALOG, CUTOFF, add_file, bucket, frame, line, midnight, point
 
 
 def generation_mix(warehouse: Warehouse) -> StreamJob:
@@ -88,6 +90,21 @@ def test_a_stop_between_state_and_output_is_made_good(spark, warehouse, tmp_path
     assert tuples(job.output.read_last_write(), "date") == [(CUTOFF,)]
 
 
+def test_payloads_are_checked_only_against_their_own_region_group(spark, warehouse):
+    def responses(regions, value):
+        _, filter_id, _, *rest = bucket(1, 0, [[midnight(CUTOFF), value]])
+        rows = [(1, filter_id, region, *rest) for region in regions]
+        return job.prepare(frame(spark, rows, "bucket_responses"))
+
+    job = ingest.PayloadPoints(warehouse)
+    job.apply(responses([f"GA-{n}" for n in range(40)], 1), 0)
+    assert len(job.output.read().inputFiles()) > 8
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        job.apply(responses(["GA-7"], 1).union(responses(["GA-7"], 2)), 1)
+    assert [len(call.args[1]) for call in read.call_args_list] == [1]
+    assert tuples(job.output.read_last_write(), "region", "value") == [("GA-7", 2)]
+
+
 def test_a_new_checkpoint_on_old_tables_is_refused(odd, warehouse, tmp_path, monkeypatch):
     monitors.LoadMonitor(warehouse).catch_up(odd.stream("raw_points"))
     monkeypatch.setattr(monitors.LoadMonitor, "checkpoint", str(tmp_path / "another"))
