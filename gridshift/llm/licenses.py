@@ -66,7 +66,7 @@ TAG = "spdx license identifier"
 _TAG_CONFIDENCE, _NOTICE_CONFIDENCE, _BROKEN_TAG_CONFIDENCE = 1.0, 0.7, 0.3
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_REST_OF_TAG = re.compile(rb"""[ \t:="']*(.*?)(?=spdx.license.identifier|[\r\n]|\Z)""", re.I)
+_REST_OF_TAG = re.compile(rb"""[ \t:="']*(.*?)(?=spdx[\W_]+license|[\r\n]|\Z)""", re.IGNORECASE)
 _FOLDED = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
 _SCAN = (
     "n_words long, findings array<struct<word long, phrase string, labels array<string>, "
