@@ -233,6 +233,10 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return no_rows(self.spark, schema)
+        if version.new_folders and set(version.new_folders) <= set(folders):
+            # Naming the latest write as a whole spares Spark a look-up for each of its partitions.
+            write = version.new_folders[0].partition("/")[0]
+            folders = [write, *(folder for folder in folders if not folder.startswith(write))]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         tune_for_many_folders(self.spark)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
