@@ -288,7 +288,9 @@ def _slots(sizes: DataFrame, sources: pa.Table, recipe: Recipe) -> DataFrame:
                 yield from draw_stretch(first)
 
     ship_package()
-    return sizes.sparkSession.range(0, n_shards, _STRETCH_SHARDS).mapInArrow(draw, _SLOT_COLUMNS)
+    stretches = sizes.sparkSession.range(0, n_shards, _STRETCH_SHARDS)
+    # Spark takes the slots to be as few as the stretches, and would broadcast any number of them.
+    return stretches.mapInArrow(draw, _SLOT_COLUMNS).hint("merge")
 
 
 def _draw_counts(random: np.random.Generator, slots: int, owed: np.ndarray) -> np.ndarray:
