@@ -35,6 +35,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 # A mention starts a word. It must not end amid digits or letters, but a number may run into a word.
 _START, _END = r"(?<![\p{LC}\p{Nd}])", r"(?!\p{Nd}|(?<=\p{LC})\p{LC})"
+# No mention starts with such a word, and most words are such, so they are dismissed in one step.
+_NO_PLAIN_WORD = r"(?!\p{Ll}++[.,]? [^ =:])"
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ def mention_pattern(text: Column) -> Column:
     found = F.array_join(F.regexp_extract_all(text, F.lit(introductions), 0), " ")
     parts = F.filter(F.array_distinct(F.split(found, " ")), lambda p: ~p.rlike(f"^{_TITLE}?$"))
     forms = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(forms), parts), F.lit(f"){_END}"))
+    opening, closing = F.lit(f"{_START}{_NO_PLAIN_WORD}(?:"), F.lit(f"){_END}")
+    return F.concat(opening, F.concat_ws("|", F.lit(forms), parts), closing)
 
 
 def parse_mention(mention: Column) -> Column:
