@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridshift.operators.latest import first_per_key
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
@@ -49,3 +51,13 @@ def unpack(packed: DataFrame) -> DataFrame:
     added = {name.lower() for name in packed.schema["result"].dataType.names}
     kept = (name for name in packed.schema["row"].dataType.names if name.lower() not in added)
     return packed.select(*(F.col("row")[name].alias(name) for name in kept), "result.*")
+
+
+def one_row_per(packed: DataFrame, key: str) -> DataFrame:
+    """One ``row`` for each value of the struct ``key``, which must determine the row's text.
+
+    The key gets the type that it has in a stored table, with nullable fields. A join with such a
+    table would otherwise cast it, and shuffle all texts a second time.
+    """
+    keyed = packed.withColumn(key, F.col(key).cast(packed.schema[key].dataType.toNullable()))
+    return first_per_key(keyed, [key], [F.to_json(F.col("row").dropFields("text"))])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridshift.functions.evaluation import let
 from gridshift.llm.batches import enumerate_lists, ship_package
-from gridshift.llm.corpus import SPACE, WORD, text_or_empty, unpack, words
+from gridshift.llm.corpus import SPACE, WORD, one_row_per, text_or_empty, unpack, words
 from gridshift.llm.hashing import GOLDEN, scramble
 from gridshift.sources.storage import materialize
 
@@ -122,7 +122,7 @@ class Mix:
             return F.struct(piece["block"].alias("block"), tokens.alias("tokens"))
 
         pieces = (
-            self._one_row_each()
+            one_row_per(self._docs, "doc")
             .join(self._layout.where("size > 0"), "doc")
             .select(
                 "source_index", "doc.source", "offset", F.inline(F.transform(self._pieces(), cut))
@@ -154,11 +154,7 @@ class Mix:
         spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(let(spaced_words, excerpt))
         result = F.struct(text.alias("text"), "epoch").alias("result")
-        return unpack(self._one_row_each().join(uses, "doc").select("row", result))
-
-    def _one_row_each(self) -> DataFrame:
-        repeats = Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text")))
-        return self._docs.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+        return unpack(one_row_per(self._docs, "doc").join(uses, "doc").select("row", result))
 
     def _pieces(self) -> Column:
         """A document's part of each block that it reaches into."""

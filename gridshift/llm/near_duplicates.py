@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridshift.llm.bagminhash import band_hashes, shingle_bags
 from gridshift.llm.batches import per_text
 from gridshift.llm.components import connected_components
+from gridshift.llm.corpus import one_row_per
 from gridshift.sources.scratch import Scratch
 from gridshift.sources.storage import materialize
 
@@ -63,13 +64,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each class, with all its columns: that of the least doc_id, null last."""
     keepers = _classes(docs, similarity).where("text_key = keeper.text_key").select("keeper")
     rows = docs.select(_identity().alias("keeper"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("keeper").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        rows.join(keepers, "keeper", "left_semi")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where("repeat = 1")
-        .select("row.*")
-    )
+    return one_row_per(rows, "keeper").join(keepers, "keeper", "left_semi").select("row.*")
 
 
 def _text_key() -> Column:

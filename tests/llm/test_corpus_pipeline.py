@@ -1,5 +1,6 @@
 """The stages one after the other. The insult and the address are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -67,6 +68,15 @@ def test_each_stages_decisions_take_effect(spark, data_dir):
     assert tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "ids_sha256") == digests
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "mixing"])
+def test_a_stage_moves_whole_rows_only_once(spark, data_dir, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.read.parquet(f"{data_dir}/documents.parquet")
+    dict(corpus_pipeline.STAGES)[name](session, docs, data_dir).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(?:row|text)#", capsys.readouterr().out)) == 1
+
+
 def test_odd_rows_pass_every_stage(spark, data_dir):
     docs = odd_documents(spark).selectExpr("*", "1 AS epoch", "2 AS n_replaced", "3 AS toxic")
     after = after_each_stage(spark, docs, data_dir)
