@@ -93,7 +93,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         scratch.release_shuffles()
 
         unsettled = scratch.store(bags.join(_unsettled(spokes, hub_links, scratch), "node"), "open")
-        other_links = _verified(_prefix_pairs(unsettled, similarity, scratch), bags, similarity)
+        other_pairs = _prefix_pairs(unsettled, similarity, scratch)
+        other_links = _verified(other_pairs, unsettled, similarity)
         roots = connected_components(hub_links.drop("hub").unionByName(other_links), scratch)
 
         rooted = nodes.join(roots, "node", "left").select(
