@@ -38,6 +38,23 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def sorted_position(ordered: Column, value: Column) -> Column:
+    """Where ``value`` stands in a sorted array, from 0, by binary search; null if it is absent.
+
+    ``ordered`` is evaluated at every step, so it should be a plain column or come from ``let``.
+    """
+
+    def count_smaller(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further - 1) < value, further).otherwise(found)
+
+    def if_equal(found: Column) -> Column:
+        return F.when(F.get(ordered, found) == value, found)
+
+    highest_bit = F.length(F.bin(F.array_size(ordered))) - 1
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), count_smaller, if_equal)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column, replacing any of the same name."""
     return unpack(rows.select(F.struct("*").alias("row"), result.alias("result")))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridshift.functions.evaluation import let
+from gridshift.llm.corpus import sorted_position
 
 # Common given names by script and gender, without those that are everyday words as well.
 GIVEN_NAMES = {
@@ -69,22 +70,48 @@ FORMS = (
     Form("phone", r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?", r"\(?\d(?:\)?[ .-]?\d){6,11}"),
 )
 
+_ANY_FORM = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
+_KNOWN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_INTRODUCTION = (
+    r"(?=\p{Lu}\p{Ll}{1,30}+\.? \p{Lu})"
+    rf"(?:(?:{_TITLE} ){{1,3}}+{_NAME}(?: {_NAME})?"
+    rf"|({_KNOWN}) (?!\1{_END})(?:(?:{_KNOWN}) )?{_NAME})"
+)
+_NAME_PART = r"(?:\p{Lu}\p{Ll}{1,30}+){1,2}"
+
+
+def has_mention(text: Column) -> Column:
+    """False if the text is null or sure to have no mention, which one pass over it shows."""
+    return F.coalesce(F.regexp_like(text, _whole_words(_ANY_FORM, _INTRODUCTION)), F.lit(False))
+
+
+def candidates(text: Column) -> Column:
+    """What could be a mention: every match of the ``FORMS``, and every capitalised word."""
+    return F.regexp_extract_all(text, _whole_words(_ANY_FORM, _NAME_PART), 0)
+
+
+def gaps(text: Column) -> Column:
+    """The text before each of the ``candidates``, and that after the last."""
+    return F.split(text, _whole_words(_ANY_FORM, _NAME_PART))
 
-def mention_pattern(text: Column) -> Column:
-    """A pattern for all mentions in this text: the ``FORMS``, and the names that it introduces.
+
+def mentions(text: Column) -> Column:
+    """Each ``mention``, with its ``place`` among the ``candidates``.
 
     A name is introduced by a title or by a known given name before a capitalised word. Its parts
-    then count wherever they stand, so a later bare "Smith" is found too.
+    then count wherever they stand in the text, so a later bare "Smith" is found too.
     """
-    known = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-    titled = rf"(?:{_TITLE} ){{1,3}}+{_NAME}(?: {_NAME})?"
-    full = rf"({known}) (?!\1{_END})(?:(?:{known}) )?{_NAME}"
-    introductions = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_START}(?:{titled}|{full}){_END}"
-    found = F.array_join(F.regexp_extract_all(text, F.lit(introductions), 0), " ")
-    parts = F.filter(F.array_distinct(F.split(found, " ")), lambda p: ~p.rlike(f"^{_TITLE}?$"))
-    forms = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
-    opening, closing = F.lit(f"{_START}{_NO_PLAIN_WORD}(?:"), F.lit(f"){_END}")
-    return F.concat(opening, F.concat_ws("|", F.lit(forms), parts), closing)
+    introductions = F.array_join(F.regexp_extract_all(text, _whole_words(_INTRODUCTION), 0), " ")
+    parts = F.array_distinct(F.split(introductions, "[ '-]"))
+    names = F.sort_array(F.filter(parts, lambda part: ~part.rlike(f"^{_TITLE}?$")))
+    numbered = F.transform(
+        candidates(text), lambda found, i: F.struct(i.alias("place"), found.alias("mention"))
+    )
+
+    def counts(found: Column, names: Column) -> Column:
+        return ~found.rlike(f"^{_NAME_PART}$") | sorted_position(names, found).isNotNull()
+
+    return let(names, lambda names: F.filter(numbered, lambda c: counts(c["mention"], names)))
 
 
 def parse_mention(mention: Column) -> Column:
@@ -113,6 +140,10 @@ def is_number(kind: Column) -> Column:
     return kind.isin("iban", "card", "national_id", "phone")
 
 
+def _whole_words(*alternatives: str) -> Column:
+    return F.lit(f"{_START}{_NO_PLAIN_WORD}(?:{'|'.join(alternatives)}){_END}")
+
+
 def _entity(kind: Column, value: Column) -> Column:
     return (
         F.when(is_number(kind), F.regexp_replace(value, r"[^A-Z\d]", ""))

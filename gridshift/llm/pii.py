@@ -9,11 +9,11 @@ Only the documents with a mention are stored and shuffled. All others pass strai
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridshift.llm.corpus import unpack
-from gridshift.llm.entities import GIVEN_NAME, mention_pattern, parse_mention
+from gridshift.llm import entities
+from gridshift.llm.corpus import sorted_position, unpack
 from gridshift.llm.surrogates import in_layout_of, propose
 from gridshift.sources.scratch import Scratch
 from gridshift.sources.storage import materialize
@@ -26,8 +26,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each whole ``text``, and add ``n_replaced`` and the sorted ``replaced_kinds``.
 
     The same corpus and ``key`` give the same surrogates. Whoever has the key, or a query plan
-    made from it, can test guesses at the originals; the rows with mentions also stay in the
-    shared scratch folder as they were. Guard both like the corpus itself.
+    made from it, can test guesses at the originals, so guard it like the corpus itself. The
+    intermediate tables that hold originals are removed before this returns.
 
     Every row comes back, whatever its id and however often it is repeated. A text without
     mentions, such as a null or empty one, stays as it is.
@@ -36,36 +36,32 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         raise ValueError("the key must not be empty")
     text = F.col("row.text").cast("string")
     rows = docs.select(F.struct("*").alias("row"))
-    pattern = mention_pattern(text)
-    has_mention = F.coalesce(F.regexp_like(text, pattern), F.lit(False))
+    suspect = entities.has_mention(text)
 
-    numbered = rows.where(has_mention).withColumn("row_id", F.monotonically_increasing_id())
-    affected = materialize(numbered, "personal-data")
     with Scratch(docs.sparkSession, "surrogates") as scratch:
-        found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-        parsed = parse_mention(F.col("mention"))
-        mentions = affected.select("row_id", found).withColumn("parsed", parsed)
+        numbered = rows.where(suspect).withColumn("row_id", F.monotonically_increasing_id())
+        affected = scratch.store(numbered, "affected")
+        mentions = affected.select("row_id", F.inline(entities.mentions(text)))
+        mentions = mentions.withColumn("parsed", entities.parse_mention(F.col("mention")))
         mentions = scratch.store(mentions.select("row_id", "place", "parsed.*"), "mentions")
         surrogates = _assign(mentions.select(_ENTITY).distinct(), key, scratch)
-        edits = materialize(_edits(mentions.join(surrogates, _ENTITY)), "replacements")
-
-    # Splitting at the mentions leaves one gap more than there are replacements.
-    pieces = F.zip_with(F.split(text, pattern), "edits.new", lambda a, b: F.concat_ws("", a, b))
-    rewritten = affected.join(edits, "row_id").select(
-        "row",
-        F.array_join(pieces, "").alias("text"),
-        F.size("edits").cast("long").alias("n_replaced"),
-        F.array_join(F.sort_array(F.array_distinct("edits.kind")), ",").alias("replaced_kinds"),
-    )
-    untouched = rows.where(~has_mention).select("row", text, F.lit(0), F.lit(""))
-    result = F.struct("text", "n_replaced", "replaced_kinds").alias("result")
+        edits = scratch.store(_edits(mentions.join(surrogates, _ENTITY)), "edits")
+        rewritten = affected.join(edits, "row_id", "left").select(
+            F.col("row").withField("text", _edited(text)).alias("row"),
+            F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_replaced"),
+            F.concat_ws(",", "kinds").alias("replaced_kinds"),
+        )
+        rewritten = materialize(rewritten, "pseudonymised")
+
+    untouched = rows.where(~suspect).select("row", F.lit(0), F.lit(""))
+    result = F.struct(text.alias("text"), "n_replaced", "replaced_kinds").alias("result")
     return unpack(rewritten.union(untouched).select("row", result))
 
 
-def _assign(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+def _assign(found: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Give each entity a free surrogate. Of several claimants the least wins; others retry."""
-    pending = scratch.store(entities, "entities")
-    real = pending.where(F.col("kind") != GIVEN_NAME).toDF(*_SURROGATE)
+    pending = scratch.store(found, "entities")
+    real = pending.where(F.col("kind") != entities.GIVEN_NAME).toDF(*_SURROGATE)
     assigned = pending.withColumn("surrogate", F.col("entity")).limit(0)
     for attempt in count():
         if pending.isEmpty():
@@ -83,7 +79,22 @@ def _assign(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 
 
 def _edits(mentions: DataFrame) -> DataFrame:
-    """Per row, the new text of each mention, in order."""
+    """Per row, the ``places`` of its mentions in order, their ``new`` texts, and the ``kinds``."""
     new = F.concat("lead", in_layout_of(F.col("value"), F.col("kind"), F.col("surrogate")))
-    edits = F.sort_array(F.collect_list(F.struct("place", "kind", new.alias("new"))))
-    return mentions.groupBy("row_id").agg(edits.alias("edits"))
+    edits = F.sort_array(F.collect_list(F.struct("place", new.alias("new"))))
+    return mentions.groupBy("row_id").agg(
+        edits["place"].alias("places"),
+        edits["new"].alias("new"),
+        F.sort_array(F.collect_set("kind")).alias("kinds"),
+    )
+
+
+def _edited(text: Column) -> Column:
+    """The text with the row's ``_edits`` made."""
+
+    def replace(found: Column, place: Column) -> Column:
+        return F.coalesce(F.get("new", sorted_position(F.col("places"), place)), found)
+
+    replaced = F.transform(entities.candidates(text), replace)
+    pieces = F.zip_with(entities.gaps(text), replaced, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")

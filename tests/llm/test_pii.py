@@ -3,7 +3,9 @@
 import ipaddress
 import re
 import unicodedata
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tests.llm.texts import (
     documents,
     odd_documents,
     plan_of,
+    prose,
     rows_of,
 )
 
@@ -45,6 +48,7 @@ CLEAN = [
     "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00 at 12:30; see 999.1.1.1 and id 1700000000000.",
     "The Apache License and the General Public License. Mary had a secret: nothing. Anna Anna.",
     "Follow @someone, a token of thanks, x = y, user@localhost, +1 point.",
+    "Titles alone name nobody: Herr Dr.",
 ]
 
 
@@ -121,6 +125,31 @@ def test_names_keep_gender_script_and_coreference(new):
     )
 
 
+def test_each_half_of_a_double_name_keeps_its_coreference(spark):
+    (text,) = replaced(spark, ["Frau Özbay-Krüger, Krüger und das Anti-Özbay-Lager"])
+    _, first, second, alone, _, _, anti, inside, camp = re.findall(r"\w+", text)
+    assert (inside, alone, anti, camp) == (first, second, "Anti", "Lager")
+    assert not {first, second} & {"Özbay", "Krüger"}
+
+
+def test_a_register_of_thousands_of_names_is_replaced_throughout(spark):
+    real = sorted({f"Quill{word}" for word in prose("register", 9000, vocabulary=10**6)})
+    (text,) = replaced(spark, [" ".join(f"Mr. {name} is {name}. Next" for name in real)])
+    introduced, bare = zip(*re.findall(r"Mr\. (\w+) is (\w+)\. Next", text))
+    assert introduced == bare
+    assert len(set(bare) - set(real)) == len(real)
+
+
+def test_no_original_stays_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    replaced(spark, ["Ask Mrs. Quillon at jo.doe@mail.example.com"])
+    files = [file for new in set(shared.iterdir()) - before for file in new.rglob("*.parquet")]
+    left = str([pq.read_table(file).to_pylist() for file in files])
+    assert "Ask Mrs." in left
+    assert not re.search("Quillon|jo.doe", left)
+
+
 def test_clean_texts_are_left_alone(new):
     assert [new[text] for text in CLEAN] == CLEAN
 
