@@ -33,6 +33,9 @@ GIVEN_NAME, SURNAME = "given_name", "surname"
 _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Herr|Frau|Madame|Monsieur|Señor|Señora)"
 _NAME = r"\p{Lu}(?:\p{Ll}{1,30}|(?='))(?:['-]?\p{Lu}\p{Ll}{1,30})?(?<=\p{Ll})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+# The first group of a global, a unique local or a link-local IPv6 address.
+_IPV6_START = rf"(?:[23]{_HEX}{{3}}|(?i:f[cd]{_HEX}{{2}}|fe80))"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 # A mention starts a word. It must not end amid digits or letters, but a number may run into a word.
 _START, _END = r"(?<![\p{LC}\p{Nd}])", r"(?!\p{Nd}|(?<=\p{LC})\p{LC})"
@@ -57,6 +60,8 @@ FORMS = (
         r"""[^\s"']{5,}[A-Za-z0-9]""",
     ),
     Form("secret", "AKIA|ASIA|gh[opsu]_|xox[abp]-|sk-|sk_live_", "[A-Za-z0-9]{16,}+"),
+    Form("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    Form("secret", "Bearer (?!eyJ)", r"(?=[\w.+/-]{0,64}\d)[\w.+/-]{15,}[A-Za-z0-9]"),
     Form(
         "email",
         "",
@@ -64,6 +69,12 @@ FORMS = (
     ),
     Form("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Form("ip_address", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Form(
+        "ipv6_address",
+        _IPV6_START,
+        rf"(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}}",
+    ),
+    Form("mac_address", "", rf"(?<!:{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})"),
     Form("card", "", r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Form("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
@@ -140,6 +151,11 @@ def is_number(kind: Column) -> Column:
     return kind.isin("iban", "card", "national_id", "phone")
 
 
+def is_caseless(kind: Column) -> Column:
+    """Whether entities of this kind are the same in capitals and in lower case."""
+    return kind.isin("email", "ipv6_address", "mac_address")
+
+
 def _whole_words(*alternatives: str) -> Column:
     return F.lit(f"{_START}{_NO_PLAIN_WORD}(?:{'|'.join(alternatives)}){_END}")
 
@@ -147,6 +163,6 @@ def _whole_words(*alternatives: str) -> Column:
 def _entity(kind: Column, value: Column) -> Column:
     return (
         F.when(is_number(kind), F.regexp_replace(value, r"[^A-Z\d]", ""))
-        .when(kind == "email", F.lower(value))
+        .when(is_caseless(kind), F.lower(value))
         .otherwise(value)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridshift.functions.evaluation import let
-from gridshift.llm.entities import GIVEN_NAME, GIVEN_NAMES, SURNAME, is_number
+from gridshift.llm.entities import GIVEN_NAME, GIVEN_NAMES, SURNAME, is_caseless, is_number
 
 # After this many collisions a format counts as crowded, and each attempt is a character longer.
 ATTEMPTS_IN_FORMAT = 12
@@ -43,7 +43,7 @@ def propose(kind: Column, entity: Column, key: str, attempt: int) -> Column:
             .when(kind == "ip_address", _ip_address(entity, seed))
             .when(kind == "card", _with_luhn_digit(F.overlay(plain, F.left(entity, F.lit(1)), 1)))
             .when(kind == "iban", _iban(F.left(entity, F.lit(2)), F.substr(plain, F.lit(5))))
-            .when(entity.rlike("^(?i)[0-9a-f]+$"), _scrambled(entity, seed, {"[a-f]": "abcdef"}))
+            .when(entity.rlike("^(?i)[0-9a-f:]+$"), _scrambled(entity, seed, {"[a-f]": "abcdef"}))
             .otherwise(plain)
         )
         extra = attempt - ATTEMPTS_IN_FORMAT + 1
@@ -72,7 +72,7 @@ def in_layout_of(value: Column, kind: Column, surrogate: Column) -> Column:
 
     return (
         F.when(is_number(kind), _map_characters(value, regroup))
-        .when(kind == "email", _map_characters(surrogate, capitalize))
+        .when(is_caseless(kind), _map_characters(surrogate, capitalize))
         .otherwise(surrogate)
     )
 

@@ -37,6 +37,12 @@ MENTIONS = {
     "password": ("DB_PASSWORD=", "hunter-Two2", ";"),
     "token": ('token = "', "0123456789abcdef0123456789abcdef", '"'),
     "access key": ("AKIA", "MADEUPMADEUP1234", " leaked"),
+    "web token": ("Bearer eyJ", "madeUpHead0.madeUpBody1.made-up_seal2", ""),
+    "bearer token": ("Authorization: Bearer ", "made.up-0123456789xyz", "."),
+    "long address": ("2001", ":db8:85a3:8d3:1319:8a2e:370:7348", ","),
+    "short address": ("[2001", ":db8::ab12:7", "]:443"),
+    "same short address": ("2001", ":DB8::AB12:7", ""),
+    "adapter": ("ether ", "00:00:5e:00:53:af", " up"),
 }
 PEOPLE = [
     "Mary Quillon met James Quillon. Later Quillon thanked Mary and Dr. Ostrander.",
@@ -48,6 +54,7 @@ CLEAN = [
     "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00 at 12:30; see 999.1.1.1 and id 1700000000000.",
     "The Apache License and the General Public License. Mary had a secret: nothing. Anna Anna.",
     "Follow @someone, a token of thanks, x = y, user@localhost, +1 point.",
+    "Call face::add at 2024:01:31 with the digest 00:11:22:33:44:55:66:77. Bearer of good news.",
     "Titles alone name nobody: Herr Dr.",
 ]
 
@@ -93,12 +100,16 @@ def test_surrogates_are_valid_for_their_type(surrogate):
     iban = surrogate["iban"].replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(surrogate["address"])
+    assert ipaddress.ip_address("2001" + surrogate["long address"])
+    assert ipaddress.ip_address("2001" + surrogate["short address"])
+    assert bytes.fromhex(surrogate["adapter"].replace(":", ""))
     assert bytes.fromhex(surrogate["token"])
     assert surrogate["email"].endswith(".com")
 
 
 def test_one_entity_has_one_surrogate_in_any_layout(surrogate):
     assert surrogate["email"].upper() == surrogate["same email"]
+    assert surrogate["short address"].upper() == surrogate["same short address"]
     assert digits(surrogate["phone"]) == digits(surrogate["same phone"])
     assert surrogate["card"] == digits(surrogate["same card"])
 
