@@ -5,9 +5,10 @@ old paragraphs and adding the new ones, without the rest of the text. Fingerprin
 add up to that of a corpus, however it is partitioned.
 
 A vector has two kinds of lanes. The uniformly random ones tell multisets apart (Bellare and
-Micciancio, 1997); they guard against accident, not against a determined forger. The lanes of
-plus or minus one keep inner products (Alon, Matias and Szegedy, 1996), so two fingerprints also
-show how many paragraphs their texts share.
+Micciancio, 1997); they guard against accident, not against a determined forger. In the others,
+each three-word phrase of the paragraph adds plus or minus one to a few lanes. That keeps inner
+products (Kane and Nelson, 2014), so two fingerprints also show how much wording their texts
+share, even where an edit falls inside a paragraph.
 
 A paragraph is a line that is not blank, without the ASCII white space around it.
 """
@@ -18,16 +19,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshift.functions.evaluation import let
 from gridshift.llm import batches
+from gridshift.llm.hashing import SpanHasher
 
 UNIFORM_LANES, SIGN_LANES = 32, 128
 LANES = UNIFORM_LANES + SIGN_LANES
 
-_DIGEST_BYTES = 4 * UNIFORM_LANES + SIGN_LANES // 8
+_PHRASE_WORDS = 3
+# A phrase touches one sign lane in each block of this many.
+_BLOCK_LANES = 16
 _PARAGRAPHS_AT_ONCE = 4096
 
 
@@ -36,8 +41,10 @@ def fingerprint(text: Column) -> Column:
 
     def of_texts(texts: pa.Array) -> pa.Array:
         sums = np.zeros((len(texts), LANES), np.uint32)
-        for total, text in zip(sums, texts):
+        for total, text in zip(sums[:, :UNIFORM_LANES], texts):
             _add_paragraphs(total, text.as_buffer().to_pybytes())
+        for rows in batches.slices(texts):
+            sums[rows, UNIFORM_LANES:] = _phrase_signs(texts[rows])
         return batches.as_lists(sums.ravel().view(np.int32), np.full(len(texts), LANES))
 
     batches.ship_package()
@@ -65,7 +72,7 @@ def after_edit(before: Column, deleted: Column, inserted: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """An estimate of the Jaccard similarity of the paragraphs, usually within 0.1.
+    """An estimate of the Jaccard similarity of the paragraphs' phrases, usually within 0.1.
 
     It lies between 0 and 1, and is 1 for equal fingerprints, those of blank texts included.
     """
@@ -113,7 +120,23 @@ def _add_paragraphs(total: np.ndarray, text: bytes) -> None:
     counts = list(Counter(filter(None, map(bytes.strip, text.split(b"\n")))).items())
     for start in range(0, len(counts), _PARAGRAPHS_AT_ONCE):
         paragraphs, copies = zip(*counts[start : start + _PARAGRAPHS_AT_ONCE])
-        digests = b"".join(hashlib.shake_128(part).digest(_DIGEST_BYTES) for part in paragraphs)
-        random = np.frombuffer(digests, "<u4").reshape(len(paragraphs), -1)
-        bits = np.unpackbits(random[:, UNIFORM_LANES:].view(np.uint8), axis=1).astype(np.uint32)
-        total += np.array(copies, np.uint32) @ np.hstack([random[:, :UNIFORM_LANES], 2 * bits - 1])
+        digests = (hashlib.shake_128(part).digest(total.nbytes) for part in paragraphs)
+        random = np.frombuffer(b"".join(digests), "<u4").reshape(len(paragraphs), -1)
+        total += np.array(copies, np.uint32) @ random
+
+
+def _phrase_signs(texts: pa.Array) -> np.ndarray:
+    """The sign lanes of each text. No phrase spans two paragraphs; a short one is one phrase."""
+    paragraphs = pc.split_pattern(texts, "\n")
+    words = batches.split_words(paragraphs.flatten())
+    length = np.clip(words.counts, 1, _PHRASE_WORDS)
+    paragraph, start = batches.enumerate_lists(words.counts - length + 1)
+    hashes = SpanHasher(words.values)(words.offsets[paragraph] + start, length[paragraph])
+
+    # Each byte of a phrase's hash picks its lane and its sign in one block.
+    n_cells = 2 * _BLOCK_LANES
+    first_cell = paragraphs.value_parent_indices().to_numpy()[paragraph] * n_cells
+    picks = hashes.astype("<u8").view(np.uint8).reshape(-1, SIGN_LANES // _BLOCK_LANES) % n_cells
+    counts = (np.bincount(first_cell + pick, minlength=len(texts) * n_cells) for pick in picks.T)
+    cells = np.hstack([block.reshape(len(texts), n_cells) for block in counts])
+    return cells[:, ::2] - cells[:, 1::2]

@@ -10,6 +10,7 @@ from tests.llm.texts import (
     by_id,
     documents,
     odd_documents,
+    prose,
     rows_of,
 )
 from tests.rows import frame
@@ -51,6 +52,15 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert min(found) >= 0
 
 
+def test_likeness_sees_how_much_of_one_paragraph_is_left(spark):
+    kept, whole = (290, 200, 100, 0), prose("whole", 300)
+    pairs = [(" ".join(whole), " ".join(whole[:n] + prose(n, 300 - n))) for n in kept]
+    rows = frame(spark, pairs, "a string, b string")
+    likeness = fingerprints.likeness(fingerprint(rows.a), fingerprint(rows.b))
+    found = [row[0] for row in rows.select(likeness).collect()]
+    assert found == pytest.approx([n / (600 - n) for n in kept], abs=0.12)
+
+
 def test_fingerprints_add_up_to_that_of_all_their_paragraphs(spark):
     def total(docs):
         return rows_of(fingerprints.sum_fingerprints(fingerprints.with_fingerprints(docs)))
