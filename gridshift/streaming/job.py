@@ -20,7 +20,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -46,8 +45,7 @@ class StreamJob(ABC):
         """Follow ``arrivals`` with the given trigger, such as ``processingTime="5 minutes"``."""
         return (
             self.prepare(arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
+            .writeStream.option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.apply)
             .trigger(**trigger)
             .start()

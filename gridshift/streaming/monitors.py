@@ -7,8 +7,7 @@ from gridshift.domain import POINT, SERIES
 from gridshift.functions.clock import HOUR_MS, utc_date
 from gridshift.operators.latest import with_values
 from gridshift.operators.merge import SHARD
-from gridshift.sources.table import Table
-from gridshift.streaming.job import DerivingJob, MergingJob, StreamJob
+from gridshift.streaming.job import DerivingJob, MergingJob
 
 STALE_AFTER_HOURS = 48
 
@@ -78,33 +77,32 @@ class LoadMonitor(MergingJob):
         )
 
 
-class SeriesFreshness(StreamJob):
+class SeriesFreshness(DerivingJob):
     """How far each series is behind the newest one of its region and resolution.
 
-    One row per series is all it has to remember, and that fits Spark's own state store. A daily
-    load moves nearly every series, so the status table is replaced as a whole.
+    A region lies in one shard, so a batch judges anew only the shards in which a series moved.
     """
 
     name = "series_freshness"
-    output_mode = "complete"
-
-    @property
-    def output(self) -> Table:
-        """The status of every series seen."""
-        return self.warehouse.table(self.name)
+    keys = SERIES
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         valued_ms = F.when(F.col("value").isNotNull(), F.col("timestamp_ms"))
-        return arrivals.groupBy(*SERIES).agg(
-            F.max(valued_ms).alias("last_value_ms"), F.max("fetched_at").alias("last_fetched_at")
+        return arrivals.select(
+            *SERIES, valued_ms.alias("last_value_ms"), F.col("fetched_at").alias("last_fetched_at")
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def day(self) -> None:
+        return None
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(
+            F.max("last_value_ms").alias("last_value_ms"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+        )
+
+    def derive(self, state: DataFrame) -> DataFrame:
         newest = F.max("last_value_ms").over(Window.partitionBy("region", "resolution"))
         behind = F.col("hours_behind")
-        stale = behind.isNull() | (behind > STALE_AFTER_HOURS)
-        status = batch.withColumn("hours_behind", (newest - F.col("last_value_ms")) / HOUR_MS)
-        self.output.replace(status.withColumn("stale", stale))
-
-    def result(self) -> DataFrame:
-        return self.output.read()
+        status = state.withColumn("hours_behind", (newest - F.col("last_value_ms")) / HOUR_MS)
+        return status.withColumn("stale", behind.isNull() | (behind > STALE_AFTER_HOURS))

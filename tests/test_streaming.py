@@ -105,6 +105,20 @@ def test_payloads_are_checked_only_against_their_own_region_group(spark, warehou
     assert tuples(job.output.read_last_write(), "region", "value") == [("GA-7", 2)]
 
 
+def test_freshness_is_judged_anew_only_where_a_series_moved(spark, warehouse, tmp_path):
+    def stale_after(points):
+        add_file(tmp_path, "raw_points", points)
+        status = job.catch_up(Dataset(spark, str(tmp_path)).stream("raw_points"))
+        return tuples(status.where("stale"), "filter_id", "region")
+
+    job = monitors.SeriesFreshness(warehouse)
+    first = [(id_, f"GA-{n}", *point(CUTOFF, 1)[2:]) for id_ in (410, 1223) for n in range(40)]
+    assert stale_after(first) == []
+    assert stale_after([*first, (410, "GA-7", *point("2023-05-01", 1)[2:])]) == [(1223, "GA-7")]
+    assert len(job.output.read().inputFiles()) > 8
+    assert len(job.output.read_last_write().inputFiles()) == 1
+
+
 def test_a_new_checkpoint_on_old_tables_is_refused(odd, warehouse, tmp_path, monkeypatch):
     monitors.LoadMonitor(warehouse).catch_up(odd.stream("raw_points"))
     monkeypatch.setattr(monitors.LoadMonitor, "checkpoint", str(tmp_path / "another"))
