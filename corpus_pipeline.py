@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridshift import build_session
 from gridshift.llm import mixing, near_duplicates, pii, queries, toxicity
 from gridshift.llm.corpus import read_table
+from gridshift.sources.scratch import Scratch
 from gridshift.sources.storage import materialize
 
 
@@ -56,23 +57,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    Only the last result stays. The others are copies of the corpus, two with its personal data.
+    """
+    *inner, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    with Scratch(spark, "corpus-stages") as scratch:
+        for name, stage in inner:
+            docs = scratch.store(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), f"corpus-{last_name}")
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Hide the columns from an operator, whose results could have the same names."""
-    return docs.select("doc_id", "source", "text", F.struct("*").alias("original"))
+    """Hide the columns from an operator, whose results could have the same names.
+
+    The hidden ``text`` is only the old length, so the old wording is not stored or moved with it.
+    """
+    original = F.struct("*").withField("text", F.length("text"))
+    return docs.select("doc_id", "source", "text", original.alias("original"))
 
 
 def _restored(rewritten: DataFrame) -> DataFrame:
     """The original columns, with the new text and its length."""
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in rewritten.schema["original"].dataType.names:
-        same = F.col("text").eqNullSafe(F.col("original.text"))
+        same = F.length("text").eqNullSafe(F.col("original.text"))
         n_chars = F.when(same, F.col("original.n_chars")).otherwise(F.length("text"))
         row = row.withField("n_chars", n_chars)
     return rewritten.select(row.alias("row")).select("row.*")
