@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -65,7 +67,11 @@ def test_each_stages_decisions_take_effect(spark, data_dir):
 
     assert ids(after["bpe"]) == ids(after["mixing"])
     digests = sorted((row["doc_id"], row["ids_sha256"]) for row in after["bpe"])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "ids_sha256") == digests
+    left = [file for new in set(shared.iterdir()) - before for file in new.rglob("*.parquet")]
+    assert left and not any(ADDRESS in str(pq.read_table(file).to_pylist()) for file in left)
 
 
 @pytest.mark.parametrize("name", ["near_dedup", "mixing"])
