@@ -5,6 +5,8 @@ relations has a large Mahalanobis distance from its region's other days, even if
 series leaves its usual range.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from gridshift.plans.staging import without_partial_totals
 
 MEASURES = ("generation", "renewable", "consumption", "price")
 ANOMALY_SCORE = 5.0
+SUSPECT_SCORE = 4.0
 
 _LEVEL_WINDOW = "29D"
 _MIN_DAYS = 30
@@ -42,28 +45,78 @@ def score_days(days: DataFrame) -> DataFrame:
     return scores.withColumns({"is_anomaly": is_anomaly, "joint_only": joint_only})
 
 
+def score_figures(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Score each daily value of a catalogued series against its region's others on that date.
+
+    ``score`` is how many standard deviations the value lies from what the other series suggest,
+    and ``single_score`` how many from its own recent level. A figure filed under the wrong date
+    is high in the first and ordinary in the second. It also raises the scores of its neighbours,
+    so only the worst of a region's day can be the ``suspect``.
+    """
+    figures = F.collect_list(F.struct("filter_id", "value"))
+    days = (
+        daily.join(catalog, "filter_id", "left_semi")
+        .groupBy("region", "date")
+        .agg(figures["filter_id"].alias("ids"), figures["value"].alias("values"))
+    )
+    columns = (
+        "date date, filter_id bigint, value double, score double, single_score double, "
+        "suspect boolean"
+    )
+    return per_daily_series(days, ["region"], _score_figures, columns)
+
+
+def _score_figures(date: np.ndarray, ids: np.ndarray, values: np.ndarray) -> dict:
+    day = np.repeat(np.arange(len(date)), [len(reported) for reported in ids])
+    series, column = np.unique(np.concatenate(ids), return_inverse=True)
+    table = np.full((len(date), len(series)), np.nan)
+    table[day, column] = np.concatenate(values)
+
+    deviations = _standard_deviations_from_level(pd.DataFrame(table, index=date))
+    scores = np.zeros_like(table)
+    for days, pattern, precision in _by_pattern(deviations, _trimmed_covariance(deviations)):
+        scores[np.ix_(days, pattern)] = _misfits(deviations[np.ix_(days, pattern)], precision)
+    return {
+        "date": date[day],
+        "filter_id": series[column],
+        "value": table[day, column],
+        "score": scores[day, column],
+        "single_score": np.abs(deviations[day, column]),
+        "suspect": (scores.argmax(axis=1)[day] == column) & (scores[day, column] > SUSPECT_SCORE),
+    }
+
+
 def _score_region(date: np.ndarray, **measures: np.ndarray) -> dict:
     deviations = _standard_deviations_from_level(pd.DataFrame(measures, index=date))
     covariance = _trimmed_covariance(deviations)
-    present = ~np.isnan(deviations)
     names = np.array(list(measures))
     score, suspect = np.full(len(date), np.nan), np.full(len(date), None)
-    for pattern in np.unique(present[present.any(axis=1)], axis=0):
-        days = (present == pattern).all(axis=1)
-        precision = np.linalg.inv(covariance[np.ix_(pattern, pattern)])
+    for days, pattern, precision in _by_pattern(deviations, covariance):
         known = deviations[np.ix_(days, pattern)]
         score[days] = _distances(known, precision)
-        misfit = np.abs(known @ precision) / np.sqrt(np.diag(precision))
-        suspect[days] = names[pattern][misfit.argmax(axis=1)]
+        suspect[days] = names[pattern][_misfits(known, precision).argmax(axis=1)]
     return {
         "date": date,
-        "measures": present.sum(axis=1),
+        "measures": (~np.isnan(deviations)).sum(axis=1),
         "score": score,
         "single_score": np.fmax.reduce(np.abs(deviations) / np.sqrt(np.diag(covariance)), axis=1),
         "suspect": suspect,
     }
 
 
+def _by_pattern(deviations: np.ndarray, covariance: np.ndarray) -> Iterator[tuple]:
+    """The days that have the same measures, with those measures and their precision matrix."""
+    present = ~np.isnan(deviations)
+    for pattern in np.unique(present[present.any(axis=1)], axis=0):
+        precision = np.linalg.inv(covariance[np.ix_(pattern, pattern)])
+        yield (present == pattern).all(axis=1), pattern, precision
+
+
+def _misfits(deviations: np.ndarray, precision: np.ndarray) -> np.ndarray:
+    """Each measure's standardised residual from its regression on all the others."""
+    return np.abs(deviations @ precision) / np.sqrt(np.diag(precision))
+
+
 def _standard_deviations_from_level(days: pd.DataFrame) -> np.ndarray:
     """Each value's distance from the median of the weeks around it, which removes the season."""
     deviations = days - days.rolling(_LEVEL_WINDOW, center=True).median()

@@ -87,6 +87,13 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_days(_market_days(Dataset(spark, data_dir)))
 
 
+def provisional_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each early daily figure scored against its region's other series, to find misfiled ones."""
+    data = Dataset(spark, data_dir)
+    daily = staging.daily_values(data.read("provisional_points"))
+    return anomalies.score_figures(daily, data.catalog)
+
+
 def synthetic_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's generation and prices against a blend of regions that had no shutdown."""
     data = Dataset(spark, data_dir)

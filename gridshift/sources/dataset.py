@@ -1,4 +1,4 @@
-"""The seven input tables and their declared schemas. No schema is ever inferred."""
+"""The eight input tables and their declared schemas. No schema is ever inferred."""
 
 from dataclasses import dataclass
 
@@ -18,8 +18,11 @@ RAW_FIELDS = {
 RAW_COLUMNS = tuple(RAW_FIELDS)
 REQUIRED_COLUMNS = tuple(name for name in RAW_FIELDS if name != "value")
 
+_RAW_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in RAW_FIELDS.items())
+
 SCHEMAS = {
-    "raw_points": ", ".join(f"{name} {data_type}" for name, data_type in RAW_FIELDS.items()),
+    "raw_points": _RAW_SCHEMA,
+    "provisional_points": _RAW_SCHEMA,
     "series_catalog": (
         "filter_id bigint, filter_name_de string, filter_name_en string, category string"
     ),

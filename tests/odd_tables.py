@@ -33,6 +33,7 @@ ERROR_PAGE = "<html>try again later</html>"
 def tables() -> dict[str, list[tuple]]:
     return {
         "raw_points": raw_points(),
+        "provisional_points": raw_points(),
         "landing_files": _uploads(),
         "study_settings": _studies(),
         **_fetches(),
