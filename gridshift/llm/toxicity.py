@@ -6,9 +6,14 @@ it into grades: P(grade >= k) = sigmoid(s - t_k). The expected severity is the s
 The features are words and word stems, counted over the whole text and divided by the square root
 of its length. Spark picks the terms that mark offending texts and builds the sparse matrix of a
 bounded sample; only that is collected. Scoring reads each text once and shuffles nothing.
+
+A text is scored by its worst passage, of any length and at any place, so that clean words around
+an offending passage cannot dilute it.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,8 @@ from gridshift.sources.scratch import Scratch
 
 # Stems let a word's unseen inflections count, in any language that inflects at the end.
 _STEM_LENGTHS = (4, 5, 6, 7)
+# Running totals are kept in whole units, so that no text's score depends on those before it.
+_WEIGHT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -32,7 +39,8 @@ class Training:
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and at most
     ``max_terms`` terms. A term must be in ``min_docs`` offending documents, and ``min_lift``
-    times as common among them as among the harmless.
+    times as common among them as among the harmless. Judging passages rather than whole texts may
+    reject one more harmless document in every ``words_per_false_alarm`` harmless words.
     """
 
     max_rows: int = 40_000
@@ -40,14 +48,20 @@ class Training:
     min_docs: int = 3
     min_lift: float = 8.0
     penalty: float = 0.02
+    words_per_false_alarm: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The weight of each term (a stem ends in ``*``), and a threshold for each grade above 0."""
+    """The weight of each term (a stem ends in ``*``), and a threshold for each grade above 0.
+
+    No weight is negative. A passage of fewer than ``passage_words`` words is scored as if it had
+    that many, or as many as its text if that has fewer.
+    """
 
     weights: dict[str, float]
     thresholds: tuple[float, ...]
+    passage_words: int = 128
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SeverityModel:
@@ -56,8 +70,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     Labels that are null or negative, or have no document with a text, are ignored. Equal texts
     count once, under their worst grade. Without any offending text, the model rejects nothing.
     """
-    terms, rows, grades = _sample(docs, labels, training)
-    return _model(terms, *fit_cumulative_logit(rows, grades, training.penalty))
+    return _fit(docs, labels, training, lambda rows, grades: grades)
 
 
 def fit_from_flags(
@@ -68,12 +81,15 @@ def fit_from_flags(
     A first fit ranks the flagged texts by how much abuse they hold. The upper third are then
     graded 2, the rest 1, and the model is fitted again.
     """
-    flags = labels.select("doc_id", F.least(F.col("toxic").cast("int"), F.lit(1)).alias("grade"))
-    terms, rows, grades = _sample(docs, flags.where(F.col("toxic").isNotNull()), training)
-    if grades.any():
+
+    def regrade(rows: SparseRows, grades: np.ndarray) -> np.ndarray:
+        if not grades.any():
+            return grades
         scores = rows.dot(fit_cumulative_logit(rows, grades, training.penalty)[0])
-        grades = grades * (1 + (scores > np.quantile(scores[grades > 0], 2 / 3)))
-    return _model(terms, *fit_cumulative_logit(rows, grades, training.penalty))
+        return grades * (1 + (scores > np.quantile(scores[grades > 0], 2 / 3)))
+
+    flags = labels.select("doc_id", F.least(F.col("toxic").cast("int"), F.lit(1)).alias("grade"))
+    return _fit(docs, flags.where(F.col("toxic").isNotNull()), training, regrade)
 
 
 def score(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -82,8 +98,9 @@ def score(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFra
     A text is toxic if its chance of a grade above 0 reaches ``cutoff``. A text without any of the
     model's terms, such as a null or empty one, never is. Each row is scored on its own.
     """
-    terms = pa.array(model.weights, pa.string())
-    weights = np.fromiter(model.weights.values(), float)
+
+    def latents(texts: pa.Array) -> pa.Array:
+        return pa.array(_worst_passages(*_word_weights(texts, model), model.passage_words))
 
     def verdict(latent: Column) -> Column:
         chances = [1 / (1 + F.exp(threshold - latent)) for threshold in model.thresholds]
@@ -95,10 +112,7 @@ def score(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFra
             ((p_toxic >= cutoff) & (latent > 0)).alias("toxic"),
         )
 
-    scores = batches.per_text(
-        lambda texts: pa.array(_features(texts, terms)[0].dot(weights)), "double", text_or_empty()
-    )
-    return with_fields(docs, let(scores, verdict))
+    return with_fields(docs, let(batches.per_text(latents, "double", text_or_empty()), verdict))
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -107,15 +121,29 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> Da
     return score(packed, model, cutoff).where("NOT toxic").select("original.*")
 
 
+def _fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    training: Training,
+    regrade: Callable[[SparseRows, np.ndarray], np.ndarray],
+) -> SeverityModel:
+    with Scratch(docs.sparkSession, "toxicity") as scratch:
+        sample = scratch.store(_sample(docs, labels, training), "sample")
+        terms = _marking_terms(sample, training)
+        rows, grades = _matrix(sample, terms)
+        model = _model(terms, *fit_cumulative_logit(rows, regrade(rows, grades), training.penalty))
+        if not model.weights:
+            return model
+        return replace(model, passage_words=_passage_words(sample, model, training))
+
+
 def _model(terms: pa.Array, weights: np.ndarray, thresholds: np.ndarray) -> SeverityModel:
     used = {term: weight for term, weight in zip(terms.to_pylist(), weights.tolist()) if weight}
     return SeverityModel(used, tuple(thresholds.tolist()))
 
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, training: Training
-) -> tuple[pa.Array, SparseRows, np.ndarray]:
-    """The chosen terms, and the features and grades of the sampled texts."""
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The distinct texts to learn from, with their grades."""
     chosen = (
         labels.where("grade >= 0")
         .groupBy("doc_id")
@@ -125,23 +153,58 @@ def _sample(
         .limit(training.max_rows)
     )
     texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
-    with Scratch(docs.sparkSession, "toxicity") as scratch:
-        sample = scratch.store(texts.groupBy("text").agg(F.max("grade").alias("grade")), "sample")
-        terms = _marking_terms(sample, training)
+    return texts.groupBy("text").agg(F.max("grade").alias("grade"))
+
+
+def _matrix(sample: DataFrame, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of the sampled texts."""
 
-        def entries(texts: pa.Array) -> pa.Array:
-            rows, _ = _features(texts, terms)
-            pairs = batches.as_struct(column=rows.column, value=rows.value)
-            return batches.as_lists(pairs, np.bincount(rows.row, minlength=len(texts)))
+    def entries(texts: pa.Array) -> pa.Array:
+        rows, _ = _features(texts, terms)
+        pairs = batches.as_struct(column=rows.column, value=rows.value)
+        return batches.as_lists(pairs, np.bincount(rows.row, minlength=len(texts)))
 
-        sparse = batches.per_text(entries, "array<struct<column long, value double>>", sample.text)
-        featured = sample.select(F.md5("text").alias("key"), "grade", sparse.alias("entries"))
-        table = featured.toArrow().sort_by("key")
+    sparse = batches.per_text(entries, "array<struct<column long, value double>>", sample.text)
+    featured = sample.select(F.md5("text").alias("key"), "grade", sparse.alias("entries"))
+    table = featured.toArrow().sort_by("key")
     lists = table["entries"].combine_chunks()
     column, value = (field.to_numpy() for field in lists.flatten().flatten())
     shape = len(table), len(terms)
     rows = SparseRows(shape, lists.value_parent_indices().to_numpy(), column, value)
-    return terms, rows, table["grade"].to_numpy()
+    return rows, table["grade"].to_numpy()
+
+
+def _passage_words(sample: DataFrame, model: SeverityModel, training: Training) -> int:
+    """The shortest length at which passages of the harmless texts raise few enough alarms.
+
+    The search starts at the length of the short offending texts: the thresholds were not learned
+    on less. Alarms are counted against words, as a long text has more passages to raise one.
+    """
+    offends, length = F.col("grade") > 0, F.col("length")
+    lengths = batches.per_text(
+        lambda texts: pa.array(batches.split_words(texts).counts), "long", sample.text
+    )
+    short, harmless_words = (
+        sample.select("grade", lengths.alias("length"))
+        .agg(F.percentile(F.when(offends, length), 0.1), F.sum(length * (~offends).cast("int")))
+        .first()
+    )
+    shortest = max(math.ceil(short), 1)
+
+    def lengths_to_pass(docs: pa.RecordBatch) -> dict:
+        weights, offsets = _word_weights(docs["text"], model)
+        alarmed = _worst_passages(weights, offsets, len(weights)) < model.thresholds[0]
+        needed, words = np.zeros(len(docs), np.int64), shortest
+        while alarmed.any():
+            needed[alarmed] = words
+            alarmed &= _worst_passages(weights, offsets, words) >= model.thresholds[0]
+            words = math.ceil(1.1 * words)
+        return {"words": needed}
+
+    needs = batches.from_texts(sample.where(~offends), lengths_to_pass, "words long")
+    allowed = harmless_words // training.words_per_false_alarm
+    decisive = needs.orderBy(F.desc("words")).offset(allowed).first()
+    return decisive["words"] if decisive else shortest
 
 
 def _marking_terms(sample: DataFrame, training: Training) -> pa.Array:
@@ -170,9 +233,61 @@ def _marking_terms(sample: DataFrame, training: Training) -> pa.Array:
     return best.select("term").toArrow()["term"].combine_chunks()
 
 
+def _word_weights(texts: pa.Array, model: SeverityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each word of the texts, in whole units, and where each text starts."""
+    words = batches.split_words(texts)
+    columns, codes, _ = _terms_of(words, pa.array(model.weights, pa.string()))
+    weights = np.fromiter(model.weights.values(), float)[columns.flatten().to_numpy()]
+    of_distinct_words = np.bincount(columns.value_parent_indices(), weights, len(columns))
+    return np.rint(of_distinct_words / _WEIGHT_UNIT).astype(np.int64)[codes], words.offsets
+
+
+def _worst_passages(weights: np.ndarray, offsets: np.ndarray, min_words: int) -> np.ndarray:
+    """For each text, the most that a run of its words weighs, over the root of the run's length.
+
+    A passage grows from each word with a weight. Growing never lowers its divisor, so it can skip
+    to the first word at which its total would beat the text's worst under the present divisor.
+    """
+    place = np.flatnonzero(weights)
+    totals, bounds = batches.offsets_of(weights[place]), np.searchsorted(place, offsets)
+    text = batches.enumerate_lists(np.diff(bounds))[0]
+    least = np.minimum(np.diff(offsets), min_words)
+    worst = np.zeros(len(least))
+
+    def weigh(first: np.ndarray, last: np.ndarray, text: np.ndarray) -> np.ndarray:
+        divisor = np.sqrt(np.maximum(place[last] - place[first] + 1, least[text]))
+        np.maximum.at(worst, text, (totals[last + 1] - totals[first]) / divisor)
+        return divisor
+
+    first = last = np.arange(len(place))
+    # Passages of doubling sizes come close to the worst at once, which makes the skips long.
+    for power in range(int(np.diff(bounds).max(initial=0)).bit_length()):
+        weigh(first, np.minimum(first + (2 << power), bounds[text + 1]) - 1, text)
+    while len(first):
+        divisor = weigh(first, last, text)
+        to_beat = totals[first] + (worst[text] * divisor).astype(np.int64)
+        last = np.maximum(last + 1, np.searchsorted(totals, to_beat) - 1)
+        inside = last < bounds[text + 1]
+        first, last, text = first[inside], last[inside], text[inside]
+    return worst * _WEIGHT_UNIT
+
+
 def _features(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
     """A row per text and a column per term: of ``terms``, or else of all that occur."""
     words = batches.split_words(texts)
+    of_distinct_words, codes, terms = _terms_of(words, terms)
+    of_words = of_distinct_words.take(codes)
+    text = batches.enumerate_lists(words.counts)[0][of_words.value_parent_indices().to_numpy()]
+    cells, counts = np.unique(text << 32 | of_words.flatten().to_numpy(), return_counts=True)
+    row, column = cells >> 32, cells & 0xFFFFFFFF
+    value = counts / np.sqrt(words.counts[row])
+    return SparseRows((len(texts), len(terms)), row, column, value), terms
+
+
+def _terms_of(
+    words: batches.Words, terms: pa.Array | None
+) -> tuple[pa.ListArray, np.ndarray, pa.Array]:
+    """The term numbers of each distinct word, which of those each word is, and the terms."""
     coded = words.values.dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+")
     bare, owner = parts.flatten(), parts.value_parent_indices()
@@ -191,10 +306,4 @@ def _features(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseRow
         columns.drop_null().take(np.argsort(owners, kind="stable")),
         np.bincount(owners, minlength=len(coded.dictionary)),
     )
-
-    of_words = of_distinct_words.take(coded.indices)
-    text = batches.enumerate_lists(words.counts)[0][of_words.value_parent_indices().to_numpy()]
-    cells, counts = np.unique(text << 32 | of_words.flatten().to_numpy(), return_counts=True)
-    row, column = cells >> 32, cells & 0xFFFFFFFF
-    value = counts / np.sqrt(words.counts[row])
-    return SparseRows((len(texts), len(terms)), row, column, value), terms
+    return of_distinct_words, coded.indices.to_numpy(), terms

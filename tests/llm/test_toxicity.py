@@ -73,6 +73,37 @@ def test_an_unseen_inflection_counts_even_at_the_end_of_a_long_text(spark, model
     assert by_id(toxicity.score(docs, model), "toxic") == {1: True, 2: False}
 
 
+def test_clean_words_around_a_passage_do_not_dilute_it(spark, model):
+    clean = prose(1, 20_000)
+    cases = dict(enumerate((grade, at) for grade in range(4) for at in (0, 10_007, 20_000)))
+    texts = ((i, clean[:at] + graded_text(i, g) + clean[at:]) for i, (g, at) in cases.items())
+    found = by_id(toxicity.score(documents(spark, texts), model), "grade")
+    assert found == {i: grade for i, (grade, _) in cases.items()}
+
+
+def test_the_worst_passage_is_that_of_trying_them_all():
+    dice = np.random.default_rng(2)
+    texts = [dice.integers(1, 10**7, n) * (dice.random(n) < dice.random()) for n in range(60)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    found = toxicity._worst_passages(np.concatenate(texts), offsets, 7) / toxicity._WEIGHT_UNIT
+    for text, worst in zip(texts, found, strict=True):
+        runs = (text[start:stop] for stop in range(len(text) + 1) for start in range(stop))
+        scores = (run.sum() / max(len(run), min(len(text), 7)) ** 0.5 for run in runs)
+        assert worst == pytest.approx(max(scores, default=0))
+
+
+def test_long_harmless_texts_set_how_much_a_passage_may_hold(spark):
+    def quoting(seed):
+        return [*prose(seed, 5000), *INSULTS[1] * 2]
+
+    texts = [(i, prose(i, 80) + INSULTS[1] * 3 * (i % 2)) for i in range(200)]
+    labels = frame(spark, [(i, i % 2) for i in range(201)], LABELS)
+    model = toxicity.fit(documents(spark, [*texts, (200, quoting(200))]), labels)
+    docs = documents(spark, [(1, quoting(1)), (2, quoting(2) + INSULTS[1])])
+    assert model.passage_words > len(texts[1][1])
+    assert by_id(toxicity.score(docs, model), "toxic") == {1: False, 2: True}
+
+
 def test_odd_rows_are_harmless_and_stay_as_they_are(spark, model):
     docs = odd_documents(spark).withColumn("toxic", F.lit("own"))
     rows = rows_of(toxicity.drop_toxic(docs, model))
