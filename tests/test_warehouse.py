@@ -1,5 +1,6 @@
 """Building, refreshing and maintaining the stored tables."""
 
+import gzip
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -11,7 +12,7 @@ from gridshift import PHASE_OUT, Study
 from gridshift.ingest.archive import Archive
 from gridshift.operators.merge import SHARD, Sharding
 from gridshift.plans import marts, staging
-from gridshift.sources import catalog_csv
+from gridshift.sources import catalog_csv, jsonl
 from gridshift.warehouse import build, flows, layout, maintenance, price_refresh
 from tests.compare import assert_same_rows, data_files, tuples
 from tests.failures import Stop, stopping_before_commit
@@ -198,3 +199,14 @@ def test_nulls_counted_during_a_write_equal_those_of_a_scan(odd, warehouse):
         assert_same_rows(warehouse.test_published(relation, rows), relation.test(rows))
     generation = layout.DAILY_GENERATION
     assert not warehouse.test_published(generation, relations[generation]).inputFiles()
+
+
+def test_an_export_takes_a_fraction_of_the_space_of_its_lines(spark, tmp_path):
+    rows = frame(spark, [point(CUTOFF + timedelta(days=n), n / 7) for n in range(500)])
+    assert maintenance.export(rows, str(tmp_path)) == 500
+    (file,) = data_files(tmp_path)
+    assert file.parent == tmp_path / "filter=4067/region=DE/resolution=day"
+    text = gzip.decompress(file.read_bytes()).decode()
+    assert len(text.splitlines()) == 500
+    assert file.stat().st_size < len(text) / 5
+    assert tuples(jsonl.read_points(spark, str(tmp_path))) == tuples(rows)
