@@ -41,6 +41,9 @@ def range_statistics(
     Joining on ``on`` alone would pair every range of a region with every day of it. Instead the
     days are summed up once into aligned tiles, and each range looks up the few tiles that cover
     it. The tile is part of the join key, which spreads a busy region over many tasks.
+
+    Both joins are merge joins. Spark sizes exploded rows by the table that they came from, and
+    would broadcast millions of tiles because the file of their ranges is small.
     """
     range_keys = [*on, "first_date", "last_date"]
     tiles = (
@@ -55,7 +58,7 @@ def range_statistics(
     )
     totals = (
         _covering_tiles(ranges.select(*range_keys).distinct())
-        .join(tiles, [*on, "length", "day"])
+        .join(tiles.hint("merge"), [*on, "length", "day"])
         .groupBy(*range_keys, *by)
         .agg(
             F.sum("days").alias("days"),
@@ -70,4 +73,4 @@ def range_statistics(
 
     variance = F.try_divide(F.aggregate("tiles", F.lit(0.0), add_squares), F.col("days") - 1)
     statistics = totals.select(*range_keys, *by, "days", "mean", variance.alias("variance"))
-    return look_up(ranges, statistics, range_keys, "inner")
+    return look_up(ranges, statistics.hint("merge"), range_keys, "inner")

@@ -82,3 +82,10 @@ def test_ramps_need_one_scan_and_no_join(spark, odd_dir, plan_of):
 def test_reports_stay_distributed_and_in_the_jvm(spark, odd_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|Python|InArrow", plan)
+
+
+@pytest.mark.parametrize("name", ["study_event_curve", "study_comparison"])
+def test_the_ranges_of_studies_and_their_tiles_are_never_broadcast(spark, odd_dir, plan_of, name):
+    rows = QUERIES[name](spark, odd_dir)
+    rows.collect()
+    assert "Broadcast" not in plan_of(rows)
