@@ -22,6 +22,7 @@ from gridshift.operators import assertions, hot_keys, sequences
 from gridshift.operators.gaps import absent_runs
 from gridshift.operators.quantiles import exact_percentiles
 from gridshift.operators.ranges import range_statistics
+from gridshift.operators.sieve import Sieve
 from gridshift.operators.regression import least_squares
 from tests.compare import assert_same_rows, tuples
 from tests.rows import CUTOFF, HOUR, days, frame, midnight, point
@@ -215,3 +216,12 @@ def test_data_tests_count_null_rows_and_repeated_values(spark):
         ("t", "name", "not_null", 2, False),
     ]
     assert len(assertions.report(outcomes)) == 2
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(2, 3000), (1024, 310)])
+def test_a_sieve_never_holds_back_a_sought_key_however_full_it_is(spark, words, most_passed):
+    sieve = Sieve(spark.range(0, 3000, 10), ["id"], words)
+    passed, rest = ([row.id for row in side.collect()] for side in sieve.split(spark.range(3000)))
+    assert sorted(passed + rest) == list(range(3000))
+    assert set(range(0, 3000, 10)) <= set(passed)
+    assert len(passed) <= most_passed
