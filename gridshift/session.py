@@ -12,12 +12,22 @@ _STARTUP = {
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Points compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A point takes about 5 bytes in Parquet, 18 in a shuffle and over 100 in a sort. Spark sizes tasks
+# by the first two, so these hold a task to between one and two million points.
+_POINT_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+_STORED_BYTES_PER_PARTITION = 4 * 1024**2
+_MAX_PARTITIONS = 100_000
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_PARTITIONS = "spark.gridshift.sizedPartitionNum"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,10 +36,27 @@ def build_session(
     builder = SparkSession.builder.appName("gridshift").config(map={**_STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_where_unset(spark, _SQL_DEFAULTS)
+    tune_for_points(spark)
     tune_for_many_folders(spark)
     return spark
 
 
+def tune_for_points(spark: SparkSession, stored_bytes: int = 0) -> None:
+    """Make a larger table of points take more tasks, not larger ones, in any session.
+
+    Shuffles start with enough partitions for ``stored_bytes``, and Spark unites those that turn out
+    small. That number only ever rises. Where a user has chosen one of these settings, it stays.
+    """
+    _set_where_unset(spark, _POINT_TASKS)
+    current = spark.conf.get(_PARTITIONS, None)
+    if current not in (None, spark.conf.get(_OWN_PARTITIONS, None)):
+        return
+    needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if needed > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+        for key in (_OWN_PARTITIONS, _PARTITIONS):
+            spark.conf.set(key, str(needed))
+
+
 def tune_for_many_folders(spark: SparkSession) -> None:
     """Give a session, however it was started, the two settings that partitioned tables need.
 

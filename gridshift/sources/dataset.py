@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshift.sources.storage import is_file
+from gridshift.session import tune_for_points
+from gridshift.sources.storage import is_file, stored_bytes
 
 RAW_FIELDS = {
     "filter_id": "bigint",
@@ -61,10 +62,12 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
+        self._size_tasks(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
 
     def stream(self, name: str) -> DataFrame:
         """One of the tables as a stream of its files, those added later included."""
+        self._size_tasks(name)
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(SCHEMAS[name])
         path = self.path_of(name)
@@ -73,6 +76,9 @@ class Dataset:
             path = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
+    def _size_tasks(self, name: str) -> None:
+        tune_for_points(self.spark, stored_bytes(self.spark, self.path_of(name)))
+
     @property
     def raw_points(self) -> DataFrame:
         """The append-only raw table: one row per point per load."""

@@ -94,6 +94,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(hadoop_path)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match; 0 if there are none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    matches = files.globStatus(path) or ()
+    return sum(files.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 class Folder:
     """The names and small text files in one folder, through Hadoop's file system API."""
 
