@@ -7,6 +7,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridshift.functions.clock import DAY_MS
+from gridshift.operators.sieve import Sieve
 from gridshift.sources.scratch import Scratch
 from gridshift.sources.table import Table
 
@@ -62,6 +64,7 @@ def merge_partitions(
     ``combine`` reduces stored and new rows to one for each of the ``keys``, which are never null,
     and keeps their columns. ``partition`` computes the table's partition column from the keys.
     Only the stored rows of the batch's keys are combined, and only changed partitions rewritten.
+    A sieve takes most other stored rows past the joins, so they are shuffled only for the write.
     """
 
     def placed(source: DataFrame) -> DataFrame:
@@ -75,16 +78,24 @@ def merge_partitions(
     with Scratch(table.spark, "merge") as scratch:
         batch = scratch.store(combine(rows), "batch")
         touched = table.partitions_of(placed(batch))
-        rivals = table.read(touched).select(rows.columns).join(batch, keys, "left_semi")
+        sieve = Sieve(batch, [_coarse(key) for key in keys], store=scratch.store)
+        near, _ = sieve.split(table.read(touched).select(rows.columns))
+        rivals = near.join(batch, keys, "left_semi")
         merged = combine(batch.unionByName(rivals))
         changes = scratch.store(merged.subtract(rivals.select(merged.columns)), "changes")
 
         changed = table.read(table.partitions_of(placed(changes))).select(rows.columns)
-        others = changed.join(changes, keys, "left_anti")
+        near, far = sieve.split(changed)
+        others = near.join(changes, keys, "left_anti").unionByName(far)
         table.replace_partitions(placed(changes.unionByName(others)), **marks)
     return touched
 
 
+def _coarse(key: str) -> Column:
+    """Points arrive by the day, so sieving them by it takes far fewer keys."""
+    return F.floor(F.col(key) / DAY_MS) if key == "timestamp_ms" else F.col(key)
+
+
 def merge_shards(
     table: Table,
     rows: DataFrame,

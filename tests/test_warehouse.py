@@ -26,6 +26,7 @@ from tests.rows import (
     midnight,
     point,
 )
+from tests.shuffles import shuffles_without_broadcasts
 
 FEW_POINTS = [
     point("2023-04-14", 1),
@@ -210,3 +211,13 @@ def test_an_export_takes_a_fraction_of_the_space_of_its_lines(spark, tmp_path):
     assert len(text.splitlines()) == 500
     assert file.stat().st_size < len(text) / 5
     assert tuples(jsonl.read_points(spark, str(tmp_path))) == tuples(rows)
+
+
+def test_a_merge_shuffles_the_rows_that_it_leaves_alone_only_once(spark, warehouse):
+    stored = [point(CUTOFF, 1, filter_id) for filter_id in range(2000)]
+    maintenance.upsert_latest(warehouse.latest_points, frame(spark, stored))
+    revised = frame(spark, [point(CUTOFF, 2, 7, fetched="2024-02-01 00:00")])
+    with shuffles_without_broadcasts(spark) as shuffled:
+        merged = maintenance.upsert_latest(warehouse.latest_points, revised)
+    assert tuples(merged, "value", "action") == [(1, "unchanged")] * 1999 + [(2, "updated")]
+    assert 2000 <= sum(shuffled) < 2100
