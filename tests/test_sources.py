@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridshift.sources import catalog_csv, jsonl, storage
 from gridshift.sources.dataset import RAW_COLUMNS
@@ -126,3 +127,21 @@ def test_a_write_leaves_the_session_settings_as_they_were(spark, tmp_path):
     jsonl.write_points(frame(spark, [GOOD]), str(tmp_path))
     jsonl.read_points(spark, str(tmp_path))
     assert spark.conf.getAll == before
+
+
+def test_range_files_get_their_lines_only_after_the_shuffle_and_sort(spark, tmp_path, monkeypatch):
+    rows = [GOOD._replace(region=region) for region in ("DE", "a b/~*ü", "DE")]
+    ends = {"range_start": F.lit(CUTOFF), "range_end": F.lit(CUTOFF)}
+    points, plans = frame(spark, rows).withColumns(ends), []
+    agg = type(points).agg
+
+    def noting_the_plan(self, *columns):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return agg(self, *columns)
+
+    monkeypatch.setattr(type(points), "agg", noting_the_plan)
+    assert jsonl.write_range_files(points, str(tmp_path)) == 3
+    files = {file.parts[-4]: file.read_text().count("\n") for file in tmp_path.rglob("*.jsonl")}
+    assert files == {"region=DE": 2, "region=a+b%2F%7E*%C3%BC": 1}
+    (plan,) = plans
+    assert "line#" not in plan[plan.index("Sort") :]
