@@ -4,9 +4,13 @@ Files sit in folders such as ``filter=410/region=DE/resolution=day/dt=2026-12-30
 carries all seven fields itself; a folder name helps to find a file but never supplies a value.
 """
 
+import os
+import re
+import uuid
 from datetime import date
 from urllib.parse import quote_plus
 
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from gridshift.functions.parsing import ISO_DATE, iso_date, iso_instant, json_ob
 from gridshift.session import tune_for_many_folders
 from gridshift.sources.dataset import RAW_COLUMNS, RAW_FIELDS, REQUIRED_COLUMNS, SCHEMAS
 from gridshift.sources.named_files import write_named_files
-from gridshift.sources.storage import no_rows, write_files
+from gridshift.sources.storage import disk_path, no_rows, write_files
 
 FILE = ("file_id", "file_path")
 
@@ -35,6 +39,8 @@ _COMPRESSED = {
     "maxRecordsPerFile": "1000000",
 }
 
+_UNSAFE_IN_FOLDERS = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
 # Strict JSON with the raw fields in their declared order, each in a group of its own.
 _USUAL_LINE = (
     r'\{"filter_id": ?([1-9]\d*), ?"region": ?"([\w-]+)", ?"resolution": ?"(\w+)", ?'
@@ -57,10 +63,33 @@ def write_points(
     rows = points.withColumns({"filter": F.col("filter_id"), **subfolders})
     rows = rows.select(*RAW_COLUMNS, "filter", *subfolders)
     line = F.to_json(F.struct(*RAW_COLUMNS), _LINE_FORMAT)
+    if not compress and (on_disk := disk_path(points.sparkSession, path)):
+        return _write_to_disk(rows, folders, line, on_disk)
     options = _COMPRESSED if compress else None
     return write_files(rows, path, "text", folders, content=line, options=options).rows
 
 
+def _write_to_disk(rows: DataFrame, folders: list[str], line: Column, path: str) -> int:
+    """The layout of Spark's text writer, which on a disk starts a process per file and folder.
+
+    Each file appears whole. If the job fails, those that were finished stay.
+    """
+    write = uuid.uuid4().hex
+
+    def escaped(key: str | None) -> str:
+        text = re.sub(_UNSAFE_IN_FOLDERS, lambda found: f"%{ord(found[0]):02X}", key or "")
+        return text or "__HIVE_DEFAULT_PARTITION__"
+
+    def name_of(*keys: str | None) -> str:
+        levels = (f"{name}={escaped(key)}" for name, key in zip(folders, keys, strict=True))
+        return "/".join([*levels, f"part-{TaskContext.get().partitionId():05d}-{write}.txt"])
+
+    tune_for_many_folders(rows.sparkSession)
+    os.makedirs(path, exist_ok=True)
+    balanced = rows.hint("rebalance", *folders)
+    return write_named_files(balanced, folders, line, name_of, path, replace=True)
+
+
 def write_range_files(points: DataFrame, path: str, replace: bool = False) -> int:
     """Write one file per series and range of UTC days, and return the number of records written.
 

@@ -94,6 +94,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(hadoop_path)
 
 
+def disk_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path if it is on a local or mounted disk; None on other file systems."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = files.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def stored_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files at or under the paths that match; 0 if there are none."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -145,3 +145,18 @@ def test_range_files_get_their_lines_only_after_the_shuffle_and_sort(spark, tmp_
     assert files == {"region=DE": 2, "region=a+b%2F%7E*%C3%BC": 1}
     (plan,) = plans
     assert "line#" not in plan[plan.index("Sort") :]
+
+
+def test_tasks_write_to_a_disk_themselves_and_in_sparks_own_folders(spark, tmp_path, monkeypatch):
+    regions = "DE", "de", "DE", "", "a b/ü=%", "../x"
+    points = frame(spark, [GOOD._replace(region=region) for region in regions])
+    jsonl.write_points(points, f"{tmp_path}/packed", compress=True, dt=F.lit(CUTOFF))
+    monkeypatch.delattr(jsonl, "write_files")
+    for _ in range(2):
+        assert jsonl.write_points(points, f"file:{tmp_path}/plain", dt=F.lit(CUTOFF)) == 6
+    plain, packed = (
+        {file.parent.relative_to(root) for file in data_files(root)}
+        for root in (tmp_path / "plain", tmp_path / "packed")
+    )
+    assert plain == packed
+    assert tuples(jsonl.read_points(spark, f"{tmp_path}/plain")) == tuples(points.union(points))
