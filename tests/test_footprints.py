@@ -48,3 +48,7 @@ def hashed_rows(rows):
 
 def test_the_merit_order_holds_an_entry_per_day_not_per_value(many_tasks, data_dir):
     assert hashed_rows(QUERIES["merit_order_curve"](many_tasks, data_dir)) == len(DATES)
+
+
+def test_droughts_hold_an_entry_per_day_not_per_value(many_tasks, data_dir):
+    assert hashed_rows(QUERIES["renewable_droughts"](many_tasks, data_dir)) == len(DATES)
