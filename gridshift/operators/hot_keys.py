@@ -23,6 +23,17 @@ _MAX_BROADCAST_KEYS = 10_000
 _MAX_BROADCAST_ROWS = 100_000
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The keys that have more than ``slice_rows`` rows, by their ``count`` in one sample."""
+    fraction = _sampled_share(slice_rows)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return sampled.where(F.col("count") > fraction * slice_rows)
+
+
+def _sampled_share(slice_rows: int) -> float:
+    return min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+
+
 def in_slices(
     rows: DataFrame,
     keys: Sequence[str],
@@ -40,9 +51,7 @@ def in_slices(
     """
     keys = list(keys)
     ordinary = rows.withColumn(SLICE, F.lit(None).cast("int"))
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sampled = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
-    hot = sampled.where(F.col("count") > fraction * slice_rows)
+    hot, fraction = hot_keys(rows, keys, slice_rows), _sampled_share(slice_rows)
     if hot.isEmpty():
         return job(ordinary)
 

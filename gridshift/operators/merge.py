@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshift.functions.clock import DAY_MS
+from gridshift.operators.hot_keys import hot_keys
 from gridshift.operators.sieve import Sieve
 from gridshift.sources.scratch import Scratch
 from gridshift.sources.table import Table
@@ -65,14 +66,25 @@ def merge_partitions(
     and keeps their columns. ``partition`` computes the table's partition column from the keys.
     Only the stored rows of the batch's keys are combined, and only changed partitions rewritten.
     A sieve takes most other stored rows past the joins, so they are shuffled only for the write.
+
+    A new table of points takes one shuffle, into ranges of time, which serves both ``combine`` and
+    the write. Rows with a hot key are combined before they move, so that no task gets all copies.
     """
 
     def placed(source: DataFrame) -> DataFrame:
         return source.withColumn(table.partition_by, partition)
 
+    def fill_partitions(source: DataFrame) -> None:
+        if "timestamp_ms" in keys and hot_keys(source, keys).isEmpty():
+            series = (key for key in keys if key != "timestamp_ms")
+            ranges = source.repartitionByRange("timestamp_ms", *series)
+            table.unshuffled().replace_partitions(placed(combine(ranges)), **marks)
+        else:
+            table.replace_partitions(placed(combine(source)), **marks)
+
     keys, table = list(keys), table.pinned()
     if not table.exists():
-        table.replace_partitions(placed(combine(rows)), **marks)
+        fill_partitions(rows)
         return None
 
     with Scratch(table.spark, "merge") as scratch:

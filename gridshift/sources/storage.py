@@ -63,6 +63,7 @@ def write_files(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     count_nulls_in: Sequence[str] = (),
+    rebalance: bool = True,
     content: Column | None = None,
     options: Mapping[str, str] | None = None,
 ) -> Written:
@@ -71,12 +72,13 @@ def write_files(
     Rebalancing gives a small partition one file and splits a large one over many tasks. Each
     file is sorted by ``cluster_by``, so that filters on those columns skip most of it.
     With ``content``, the files hold that in place of the row. It is computed last, so that a
-    long text is neither shuffled nor sorted.
+    long text is neither shuffled nor sorted. Without ``rebalance``, rows stay in their tasks.
     """
     spark, written = rows.sparkSession, Observation()
     tune_for_many_folders(spark)
     nulls = (F.count_if(F.isnull(name)).alias(f"nulls in {name}") for name in count_nulls_in)
-    rows = rows.hint("rebalance", *partition_by)
+    if rebalance:
+        rows = rows.hint("rebalance", *partition_by)
     rows = rows.observe(written, F.count("*").alias("rows"), *nulls)
     if partition_by or cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)

@@ -69,6 +69,7 @@ class Table:
     cluster_by: Sequence[str] = ()
     count_nulls_in: Sequence[str] = ()
     _pinned: _Version | None = field(default=None, repr=False)
+    _rebalance: bool = field(default=True, repr=False)
 
     def pinned(self) -> Self:
         """The table as of now, for a job that reads it and then writes it once.
@@ -77,6 +78,10 @@ class Table:
         """
         return replace(self, _pinned=self._current())
 
+    def unshuffled(self) -> Self:
+        """The table for a write whose tasks are even already, and hold few partitions each."""
+        return replace(self, _rebalance=False)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.writes() > 0
@@ -198,7 +203,8 @@ class Table:
         number = base.number + 1
         write = f"write=w{number}-{uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else [], self.cluster_by
-        written = write_files(rows, f"{self.path}/{write}", "parquet", *layout, self.count_nulls_in)
+        path, counted = f"{self.path}/{write}", self.count_nulls_in
+        written = write_files(rows, path, "parquet", *layout, counted, self._rebalance)
         opens_page = number % _PAGE_VERSIONS == 0 and base.schema is not None
         version = _Version(
             number=number,

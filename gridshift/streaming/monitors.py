@@ -13,27 +13,34 @@ STALE_AFTER_HOURS = 48
 
 
 class RevisionAlerts(DerivingJob):
-    """The points that have had more than one value. The state is of fixed size per point."""
+    """The points that have had more than one value. The state is of fixed size per point.
+
+    Most points are never revised, so the state does not repeat their value: ``latest`` is null
+    while it equals ``first``, and both extremes are null until they differ.
+    """
 
     name = "revision_alerts"
     keys = POINT
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        fetch, value = F.struct("fetched_at", "value"), F.col("value")
+        fetch, no_value = F.struct("fetched_at", "value"), F.lit(None).cast("double")
         return with_values(arrivals).select(
             *POINT,
             fetch.alias("first"),
-            fetch.alias("latest"),
-            value.alias("min_value"),
-            value.alias("max_value"),
+            F.when(F.lit(False), fetch).alias("latest"),
+            no_value.alias("min_value"),
+            no_value.alias("max_value"),
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
+        first, latest = F.min("first"), F.max(F.coalesce("latest", "first"))
+        lowest = F.min(F.coalesce("min_value", "first.value"))
+        highest = F.max(F.coalesce("max_value", "first.value"))
         return rows.groupBy(*self.keys).agg(
-            F.min("first").alias("first"),
-            F.max("latest").alias("latest"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
+            first.alias("first"),
+            F.when(first < latest, latest).alias("latest"),
+            F.when(lowest < highest, lowest).alias("min_value"),
+            F.when(lowest < highest, highest).alias("max_value"),
         )
 
     def derive(self, state: DataFrame) -> DataFrame:

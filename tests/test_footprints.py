@@ -1,9 +1,14 @@
 """How many rows the jobs hold in hash tables and send through shuffles. The rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridshift.registry import QUERIES
-from tests.rows import CATALOG, CUTOFF, days, point, write_dataset
+from gridshift.sources.dataset import Dataset
+from gridshift.streaming.monitors import RevisionAlerts
+from gridshift.warehouse import maintenance
+from tests.rows import CATALOG, CUTOFF, days, frame, point, write_dataset
+from tests.shuffles import shuffles_without_broadcasts
 
 DATES = days(CUTOFF.replace(year=2022), 500)
 POINTS = [
@@ -52,3 +57,21 @@ def test_the_merit_order_holds_an_entry_per_day_not_per_value(many_tasks, data_d
 
 def test_droughts_hold_an_entry_per_day_not_per_value(many_tasks, data_dir):
     assert hashed_rows(QUERIES["renewable_droughts"](many_tasks, data_dir)) == len(DATES)
+
+
+def test_revision_alerts_shuffle_their_first_points_once(spark, data_dir, warehouse):
+    arrivals = Dataset(spark, data_dir).raw_points
+    job = RevisionAlerts(warehouse)
+    with shuffles_without_broadcasts(spark) as shuffled:
+        job.apply(job.prepare(arrivals), 0)
+    assert len(POINTS) <= sum(shuffled) < 1.1 * len(POINTS)
+    stored = job.state.read().agg(*map(F.count, ("first", "latest", "min_value", "max_value")))
+    assert tuple(stored.head()) == (len(POINTS), 0, 0, 0)
+
+
+def test_the_copies_of_a_hot_point_are_dropped_before_they_are_shuffled(spark, warehouse):
+    row = frame(spark, POINTS[:1])
+    copies = spark.range(1_000_000).crossJoin(F.broadcast(row)).drop("id")
+    with shuffles_without_broadcasts(spark) as shuffled:
+        assert maintenance.upsert_latest(warehouse.latest_points, copies).count() == 1
+    assert sum(shuffled) < 1000
