@@ -135,6 +135,8 @@ def unbroken_runs(
     in_block = Window.partitionBy(*_BLOCK).orderBy("timestamp_ms")
     instant = F.col("timestamp_ms")
     extends_run = follows_on(in_block, "timestamp_ms", "timestamp_ms")
+    # Where labels seldom repeat, most points would each fill a group, only to be dropped.
+    may_count = extends_run | (F.col("label") == F.lead("label").over(in_block)) | (min_points <= 1)
     pieces = (
         _in_blocks(points, block_steps)
         .withColumn("label", label)
@@ -143,8 +145,10 @@ def unbroken_runs(
                 "start_ms": F.when(extends_run, None).otherwise(instant),
                 "opens_block": F.lag(instant).over(in_block).isNull(),
                 "closes_block": F.lead(instant).over(in_block).isNull(),
+                "may_count": may_count,
             }
         )
+        .where(F.col("may_count") | F.col("opens_block") | F.col("closes_block"))
         .withColumn("first_ms", F.max("start_ms").over(in_block))
         .where(F.col("label").isNotNull())
         .groupBy(*_BLOCK, "first_ms", "label")

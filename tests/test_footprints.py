@@ -75,3 +75,7 @@ def test_the_copies_of_a_hot_point_are_dropped_before_they_are_shuffled(spark, w
     with shuffles_without_broadcasts(spark) as shuffled:
         assert maintenance.upsert_latest(warehouse.latest_points, copies).count() == 1
     assert sum(shuffled) < 1000
+
+
+def test_values_that_never_repeat_fill_no_groups_of_stuck_values(many_tasks, data_dir):
+    assert hashed_rows(QUERIES["stuck_values"](many_tasks, data_dir)) == 2 * len(CATALOG)
