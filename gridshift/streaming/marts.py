@@ -19,6 +19,7 @@ from gridshift.operators.latest import keep_latest, with_values
 from gridshift.operators.merge import SHARD
 from gridshift.plans.marts import share_of_generation
 from gridshift.plans.staging import generation_rows, with_catalog
+from gridshift.sources.table import Table
 from gridshift.streaming.job import DerivingJob, MergingJob
 from gridshift.warehouse.layout import Warehouse
 
@@ -49,6 +50,11 @@ class DailyRollup(DerivingJob):
     name = "daily_rollup"
     keys = POINT
 
+    @property
+    def output(self) -> Table:
+        """``derive`` leaves the days in even ranges of shards, ready to be written."""
+        return super().output.unshuffled()
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_values(arrivals).select(*POINT, "value", "fetched_at")
 
@@ -56,7 +62,8 @@ class DailyRollup(DerivingJob):
         return keep_latest(rows, self.keys)
 
     def derive(self, state: DataFrame) -> DataFrame:
-        return state.groupBy(*SERIES, local_date().alias("date"), SHARD).agg(
+        ranges = state.repartitionByRange(SHARD, *SERIES)
+        return ranges.groupBy(*SERIES, local_date().alias("date"), SHARD).agg(
             F.count("*").alias("points"),
             F.avg("value").alias("mean_value"),
             F.min("value").alias("min_value"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridshift.registry import QUERIES
 from gridshift.sources.dataset import Dataset
+from gridshift.streaming.marts import DailyRollup
 from gridshift.streaming.monitors import RevisionAlerts
 from gridshift.warehouse import maintenance
 from tests.rows import CATALOG, CUTOFF, days, frame, point, write_dataset
@@ -79,3 +80,11 @@ def test_the_copies_of_a_hot_point_are_dropped_before_they_are_shuffled(spark, w
 
 def test_values_that_never_repeat_fill_no_groups_of_stuck_values(many_tasks, data_dir):
     assert hashed_rows(QUERIES["stuck_values"](many_tasks, data_dir)) == 2 * len(CATALOG)
+
+
+def test_the_rollup_shuffles_once_for_each_of_its_two_tables(spark, data_dir, warehouse):
+    job = DailyRollup(warehouse)
+    with shuffles_without_broadcasts(spark) as shuffled:
+        job.apply(job.prepare(Dataset(spark, data_dir).raw_points), 0)
+    assert sum(shuffled) < 2.1 * len(POINTS)
+    assert job.result().count() == len(POINTS)
