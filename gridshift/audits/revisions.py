@@ -75,20 +75,24 @@ def load_classes(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     order = ["has_value", "fetched_at", "value", "ingestion_date"]
 
     def in_fetch_order(sliced: DataFrame) -> DataFrame:
-        distinct = sliced.groupBy(*POINT, SLICE, *order).agg(F.count("*").alias("copies"))
-        return with_neighbours(distinct, POINT, order)
+        # Copies end up side by side anyway. Only those of a hot point are worth a shuffle to count.
+        columns, is_hot = [*POINT, SLICE, *order], F.col(SLICE).isNotNull()
+        counted = sliced.where(is_hot).groupBy(columns).agg(F.count("*").alias("copies"))
+        single = sliced.where(~is_hot).select(*columns, F.lit(1).alias("copies"))
+        return with_neighbours(counted.unionByName(single), POINT, order)
 
     rows = raw.withColumn("has_value", F.isnotnull("value"))
     value, previous = F.col("value"), F.col("previous.value")
+    is_first = ~F.col("previous").eqNullSafe(F.struct(*order))
     return (
         in_slices(rows, POINT, order, in_fetch_order, slice_rows)
         .groupBy("ingestion_date", "filter_id")
         .agg(
             F.sum("copies").alias("raw_rows"),
-            F.sum(F.col("copies") - 1).alias("repeat_rows"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            F.count_if(value.isNotNull() & previous.isNull()).alias("new_rows"),
-            F.count_if(value == previous).alias("confirmed_rows"),
+            (F.sum("copies") - F.count_if(is_first)).alias("repeat_rows"),
+            F.count_if(is_first & value.isNull()).alias("null_rows"),
+            F.count_if(is_first & value.isNotNull() & previous.isNull()).alias("new_rows"),
+            F.count_if(is_first & (value == previous)).alias("confirmed_rows"),
             F.count_if(value != previous).alias("revised_rows"),
         )
     )

@@ -66,7 +66,7 @@ def in_slices(
 def with_neighbours(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Add what a window over the whole key would tell each row. ``order`` must have no ties.
+    """Add what a window over the whole key would tell each row. Only copies may tie in ``order``.
 
     ``position`` counts from 1 up to ``total``. ``previous`` and ``next`` hold the ``order`` and
     ``carried`` columns of the adjacent rows, and are null at the ends. For the ordinary keys of

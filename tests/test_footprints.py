@@ -88,3 +88,12 @@ def test_the_rollup_shuffles_once_for_each_of_its_two_tables(spark, data_dir, wa
         job.apply(job.prepare(Dataset(spark, data_dir).raw_points), 0)
     assert sum(shuffled) < 2.1 * len(POINTS)
     assert job.result().count() == len(POINTS)
+
+
+def test_the_load_audit_shuffles_each_row_once(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, raw_points=POINTS + POINTS[:7])
+    with shuffles_without_broadcasts(spark) as shuffled:
+        audit = QUERIES["duplicate_load_audit"](spark, data_dir).collect()
+    classes = ("repeat_rows", "new_rows", "confirmed_rows")
+    assert [sum(row[name] for row in audit) for name in classes] == [7, len(POINTS), 0]
+    assert sum(shuffled) < 1.1 * len(POINTS)
