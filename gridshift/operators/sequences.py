@@ -48,14 +48,10 @@ def trailing_mean(points: DataFrame, rows: int, block_steps: int = BLOCK_STEPS)
 
     Only the first points of a block need earlier blocks, and only the last points of those.
     Just these edges go through a second window, over the series.
-    """
-
-    def over_frame(source: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        frame = Window.partitionBy(*keys).orderBy("timestamp_ms").rowsBetween(1 - rows, 0)
-        return source.withColumns(
-            {"frame_points": F.count("*").over(frame), "rolling_mean": F.avg("value").over(frame)}
-        )
 
+    Spark adds up a sliding frame anew for every row. Inside a block, the frames are therefore put
+    together from short sums that they share. Nothing is subtracted, so a spike costs no digits.
+    """
     in_block = Window.partitionBy(*_BLOCK).orderBy("timestamp_ms")
     blocks = _in_blocks(points, block_steps).withColumns(
         {
@@ -64,8 +60,29 @@ def trailing_mean(points: DataFrame, rows: int, block_steps: int = BLOCK_STEPS)
         }
     )
     edges = blocks.where(F.col("near_start") | F.col("near_end"))
-    inside = over_frame(blocks, _BLOCK).where(~F.col("near_start"))
-    across = over_frame(edges, SERIES).where("near_start")
+    frame = Window.partitionBy(*SERIES).orderBy("timestamp_ms").rowsBetween(1 - rows, 0)
+    across = edges.withColumns(
+        {"frame_points": F.count("*").over(frame), "rolling_mean": F.avg("value").over(frame)}
+    ).where("near_start")
+
+    def earlier(column: str, offset: int) -> Column:
+        return or_zero(F.lag(column, offset).over(in_block) if offset else column)
+
+    stride = math.isqrt(rows)
+    covered = rows - rows % stride
+    parts = [earlier("part", offset) for offset in range(0, covered, stride)]
+    parts += [earlier("value", offset) for offset in range(covered, rows)]
+    mean = F.try_divide(sum(parts), F.col("seen") - earlier("seen", rows))
+    shared = {
+        "part": F.sum("value").over(in_block.rowsBetween(1 - stride, 0)),
+        "seen": F.count("value").over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    inside = (
+        blocks.withColumns(shared)
+        .withColumns({"frame_points": F.lit(rows).cast("bigint"), "rolling_mean": mean})
+        .where(~F.col("near_start"))
+        .drop(*shared)
+    )
     return inside.unionByName(across).select(*POINT, "value", "frame_points", "rolling_mean")
 
 

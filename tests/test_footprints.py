@@ -1,8 +1,11 @@
 """How many rows the jobs hold in hash tables and send through shuffles. The rows are made up."""
 
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridshift.operators import sequences
 from gridshift.registry import QUERIES
 from gridshift.sources.dataset import Dataset
 from gridshift.streaming.marts import DailyRollup
@@ -97,3 +100,18 @@ def test_the_load_audit_shuffles_each_row_once(spark, tmp_path):
     classes = ("repeat_rows", "new_rows", "confirmed_rows")
     assert [sum(row[name] for row in audit) for name in classes] == [7, len(POINTS), 0]
     assert sum(shuffled) < 1.1 * len(POINTS)
+
+
+@pytest.mark.parametrize("rows", [7, 30])
+def test_only_the_edges_of_blocks_add_up_whole_frames(many_tasks, rows):
+    values = [1e30 if index == 40 else None if index == 90 else index / 7 for index in range(150)]
+    points = frame(many_tasks, map(point, DATES, values))
+    means = sequences.trailing_mean(points, rows)
+    whole_frame = f"RowFrame, {1 - rows}, currentrow"
+    windows = [step.windowExpression().toString() for step in steps_of(means, "Window")]
+    assert sum(whole_frame in window for window in windows) == 1
+
+    frames = (values[max(0, end - rows) : end] for end in range(1, len(values) + 1))
+    expected = [fmean(value for value in each if value is not None) for each in frames]
+    found = [row.rolling_mean for row in means.orderBy("timestamp_ms").collect()]
+    assert found == pytest.approx(expected, rel=1e-12)
