@@ -96,14 +96,13 @@ def matched_days(daily: DataFrame, study: Study) -> DataFrame:
     lag = timedelta(days=_MATCHED_LAG_DAYS)
     is_later = day >= study.cutoff
     later_date = F.when(is_later, day).otherwise(day + _MATCHED_LAG_DAYS)
+    # Sorting puts each day right behind its partner, which takes no hash table of all pairs.
+    in_pairs = Window.partitionBy(*DAILY_SERIES).orderBy(later_date, day)
+    is_paired = F.datediff(day, F.lag(day).over(in_pairs)) == _MATCHED_LAG_DAYS
     earlier, later = F.col("earlier"), F.col("later")
     return (
         daily.where((day >= study.cutoff - lag) & (day < study.cutoff + lag))
-        .groupBy(*DAILY_SERIES, later_date.alias("later_date"))
-        .agg(
-            F.max(F.when(~is_later, value)).alias("earlier"),
-            F.max(F.when(is_later, value)).alias("later"),
-        )
+        .withColumns({"earlier": F.when(is_paired, F.lag(value).over(in_pairs)), "later": value})
         .where(earlier.isNotNull() & later.isNotNull())
         .groupBy(*DAILY_SERIES)
         .agg(

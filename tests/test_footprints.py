@@ -115,3 +115,7 @@ def test_only_the_edges_of_blocks_add_up_whole_frames(many_tasks, rows):
     expected = [fmean(value for value in each if value is not None) for each in frames]
     found = [row.rolling_mean for row in means.orderBy("timestamp_ms").collect()]
     assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_matched_days_hold_an_entry_per_series_not_per_pair(many_tasks, data_dir):
+    assert hashed_rows(QUERIES["season_matched_delta"](many_tasks, data_dir)) == len(CATALOG)
