@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridshift.functions.labels import category_sum, is_generation
 from gridshift.functions.numeric import or_zero
+from gridshift.operators.small_groups import small_groups
 from gridshift.plans.staging import with_catalog
 from gridshift.sources.storage import materialize
 
@@ -27,7 +28,7 @@ def daily_mixes(daily: DataFrame, catalog: DataFrame) -> DataFrame:
         for name, category in _SHARES.items()
     )
     output = with_catalog(daily, catalog, only=is_generation()).where(F.col("value") > 0)
-    return output.groupBy("region", "date").agg(*shares)
+    return small_groups(output, "region", "date").agg(*shares)
 
 
 def assign_regimes(mixes: DataFrame, regimes: int = 4) -> DataFrame:

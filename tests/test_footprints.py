@@ -5,7 +5,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from gridshift.models import regimes
 from gridshift.operators import sequences
+from gridshift.plans import staging
 from gridshift.registry import QUERIES
 from gridshift.sources.dataset import Dataset
 from gridshift.streaming.marts import DailyRollup
@@ -119,3 +121,9 @@ def test_only_the_edges_of_blocks_add_up_whole_frames(many_tasks, rows):
 
 def test_matched_days_hold_an_entry_per_series_not_per_pair(many_tasks, data_dir):
     assert hashed_rows(QUERIES["season_matched_delta"](many_tasks, data_dir)) == len(CATALOG)
+
+
+def test_daily_mixes_hold_an_entry_per_day_not_per_value(many_tasks, data_dir):
+    data = Dataset(many_tasks, data_dir)
+    mixes = regimes.daily_mixes(staging.daily_values(data.raw_points), data.catalog)
+    assert hashed_rows(mixes) == len(DATES)
