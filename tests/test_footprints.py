@@ -127,3 +127,7 @@ def test_daily_mixes_hold_an_entry_per_day_not_per_value(many_tasks, data_dir):
     data = Dataset(many_tasks, data_dir)
     mixes = regimes.daily_mixes(staging.daily_values(data.raw_points), data.catalog)
     assert hashed_rows(mixes) == len(DATES)
+
+
+def test_the_energy_balance_holds_an_entry_per_day_not_per_value(many_tasks, data_dir):
+    assert hashed_rows(QUERIES["daily_energy_balance"](many_tasks, data_dir)) == len(DATES)
