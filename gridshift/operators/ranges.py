@@ -30,6 +30,29 @@ def _covering_tiles(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _summed_tiles(daily: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The ``days``, ``total`` and ``variance`` of every tile that has a value.
+
+    A single day is its own tile. For the longer ones a series is first brought together, so that
+    a task's hash table has an entry per tile rather than several per value.
+    """
+    days = daily.select(*series, F.unix_date("date").alias("day"), "value")
+    # The join would add this test to one branch only, and the two could not share their scan.
+    days = days.where(F.col("day").isNotNull())
+    longer = (
+        days.repartition(*series)
+        .withColumn("length", F.explode(F.lit(list(_TILE_DAYS))))
+        .groupBy(*series, "length", _tile_start(F.col("length")).alias("day"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("value").alias("total"),
+            F.var_pop("value").alias("variance"),
+        )
+    )
+    single = days.withColumns({"length": F.lit(1), "days": F.lit(1), "variance": F.lit(0.0)})
+    return longer.unionByName(single.withColumnRenamed("value", "total"))
+
+
 def range_statistics(
     daily: DataFrame, ranges: DataFrame, on: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -46,16 +69,7 @@ def range_statistics(
     would broadcast millions of tiles because the file of their ranges is small.
     """
     range_keys = [*on, "first_date", "last_date"]
-    tiles = (
-        daily.withColumn("day", F.unix_date("date"))
-        .withColumn("length", F.explode(F.lit([*_TILE_DAYS, 1])))
-        .groupBy(*on, *by, "length", _tile_start(F.col("length")).alias("day"))
-        .agg(
-            F.count("*").alias("days"),
-            F.sum("value").alias("total"),
-            F.var_pop("value").alias("variance"),
-        )
-    )
+    tiles = _summed_tiles(daily, [*on, *by])
     totals = (
         _covering_tiles(ranges.select(*range_keys).distinct())
         .join(tiles.hint("merge"), [*on, "length", "day"])

@@ -131,3 +131,7 @@ def test_daily_mixes_hold_an_entry_per_day_not_per_value(many_tasks, data_dir):
 
 def test_the_energy_balance_holds_an_entry_per_day_not_per_value(many_tasks, data_dir):
     assert hashed_rows(QUERIES["daily_energy_balance"](many_tasks, data_dir)) == len(DATES)
+
+
+def test_studies_hold_an_entry_per_tile_not_per_value(many_tasks, data_dir):
+    assert hashed_rows(QUERIES["study_comparison"](many_tasks, data_dir)) < len(POINTS) / 5
