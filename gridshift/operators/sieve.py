@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gridshift.sources.storage import materialize
 
-# Words of 64 bits. They bound the broadcast, and tell up to about ten million keys from the rest.
+# Words of 64 bits. They bound the broadcast, and tell up to about SIEVE_KEYS keys from the rest.
 _WORDS = 2**20
+SIEVE_KEYS = 10_000_000
 _BITS_PER_KEY = 3
 
 

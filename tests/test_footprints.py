@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridshift.models import regimes
-from gridshift.operators import sequences
+from gridshift.operators import merge, sequences
 from gridshift.plans import staging
 from gridshift.registry import QUERIES
 from gridshift.sources.dataset import Dataset
@@ -135,3 +135,22 @@ def test_the_energy_balance_holds_an_entry_per_day_not_per_value(many_tasks, dat
 
 def test_studies_hold_an_entry_per_tile_not_per_value(many_tasks, data_dir):
     assert hashed_rows(QUERIES["study_comparison"](many_tasks, data_dir)) < len(POINTS) / 5
+
+
+def test_a_batch_too_large_for_the_sieve_rebuilds_only_its_dates(spark, warehouse, monkeypatch):
+    table = warehouse.generation_points
+    catalog = F.broadcast(frame(spark, CATALOG, "series_catalog"))
+    regions = [f"R{number}" for number in range(200)]
+    stored = [point(day, 1, region=region) for day in DATES[:3] for region in regions]
+    newer = [point(DATES[0], 3, region=region, fetched="2024-02-01") for region in regions[:150]]
+    older = [point(DATES[1], 9, region=region, fetched="2023-02-01") for region in regions]
+    maintenance.refresh_generation_dates(table, frame(spark, stored), catalog)
+    untouched = table.read(DATES[2:3]).inputFiles()
+
+    monkeypatch.setattr(merge, "SIEVE_KEYS", 100, raising=False)
+    with shuffles_without_broadcasts(spark) as shuffled:
+        report = maintenance.refresh_generation_dates(table, frame(spark, newer + older), catalog)
+    expected = [(DATES[0], 200, 200, 200, 500), (DATES[1], 200, 200, 200, 200)]
+    assert sorted(map(tuple, report.collect())) == expected
+    assert table.read(DATES[2:3]).inputFiles() == untouched
+    assert sum(shuffled) < 2 * len(stored)
