@@ -16,10 +16,13 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SPLIT = "spark.sql.files.maxPartitionBytes"
+
 # A point takes about 5 bytes in Parquet, 18 in a shuffle and over 100 in a sort. Spark sizes tasks
 # by the first two, so these hold a task to between one and two million points.
+POINT_SPLIT_BYTES = 8 * 1024**2
 _POINT_TASKS = {
-    "spark.sql.files.maxPartitionBytes": "8m",
+    _SPLIT: str(POINT_SPLIT_BYTES),
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
@@ -73,6 +76,21 @@ def tune_for_many_folders(spark: SparkSession) -> None:
     _set_where_unset(spark, settings)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task of this session reads from files."""
+    sizes = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return sizes.byteStringAsBytes(spark.conf.get(_SPLIT))
+
+
+def with_split_bytes(spark: SparkSession, size: int) -> SparkSession:
+    """A copy of the session that differs only in how much one task reads from files."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set(_SPLIT, str(size))
+    return copy
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshift.session import tune_for_points
-from gridshift.sources.storage import is_file, stored_bytes
+from gridshift.session import POINT_SPLIT_BYTES, split_bytes, tune_for_points
+from gridshift.sources.storage import is_file, read_in_splits, stored_bytes
 
 RAW_FIELDS = {
     "filter_id": "bigint",
@@ -61,9 +61,19 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """One of the tables in ``SCHEMAS``."""
-        self._size_tasks(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        """One of the tables in ``SCHEMAS``.
+
+        Staging sorts all the points of a task, at many times their stored size. They are therefore
+        read in small splits even if the session has chosen large ones for its other tables.
+        """
+
+        def scan(session: SparkSession) -> DataFrame:
+            return session.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+
+        largest_split = min(self._size_tasks(name), split_bytes(self.spark))
+        if SCHEMAS[name] == _RAW_SCHEMA and largest_split > POINT_SPLIT_BYTES:
+            return read_in_splits(self.spark, POINT_SPLIT_BYTES, scan)
+        return scan(self.spark)
 
     def stream(self, name: str) -> DataFrame:
         """One of the tables as a stream of its files, those added later included."""
@@ -76,8 +86,11 @@ class Dataset:
             path = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
-    def _size_tasks(self, name: str) -> None:
-        tune_for_points(self.spark, stored_bytes(self.spark, self.path_of(name)))
+    def _size_tasks(self, name: str) -> int:
+        """Tune the session for the table, and return its stored bytes."""
+        size = stored_bytes(self.spark, self.path_of(name))
+        tune_for_points(self.spark, size)
+        return size
 
     @property
     def raw_points(self) -> DataFrame:

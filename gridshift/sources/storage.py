@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridshift.session import tune_for_many_folders
+from gridshift.session import tune_for_many_folders, with_split_bytes
 
 # On a local or mounted disk Hadoop would put a checksum file beside every file, doubling their
 # number. Other file systems are not affected, nor is a cluster that names its own for local paths.
@@ -56,6 +56,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
+def read_in_splits(
+    spark: SparkSession, size: int, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """``read(spark)`` in tasks of at most ``size`` stored bytes, leaving the session as it is.
+
+    Spark has no such option for a single read: a scan is cut as the session that opened it says.
+    So a copy of the session opens the files, and the union hands the rows back to ``spark``.
+    """
+    rows = read(with_split_bytes(spark, size))
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def write_files(
     rows: DataFrame,
     path: str,

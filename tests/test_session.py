@@ -26,6 +26,29 @@ def test_a_larger_table_takes_more_tasks_rather_than_larger_ones(plain, tmp_path
     assert plain.conf.get(PARTITIONS) == "20"
 
 
+def test_points_are_read_in_small_splits_where_the_session_has_large_ones(plain, tmp_path):
+    path = f"{tmp_path}/raw_points.parquet"
+    plain.range(0, 2_400_000, 1, 3).select(F.rand(1).alias("value")).write.parquet(path)
+    plain.conf.set(SPLIT, "128m")
+    points = Dataset(plain, str(tmp_path)).raw_points
+    tasks = points.groupBy(F.spark_partition_id()).count()
+    assert [task["count"] for task in tasks.collect()] == [800_000] * 3
+    assert points.sparkSession is plain
+    assert plain.conf.get(SPLIT) == "128m"
+    assert plain.read.parquet(path).rdd.getNumPartitions() == 1
+
+    plan = points.where("value > 0.5")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(value,0.5)" in plan
+    assert "Union" not in plan
+
+
+def test_a_session_for_other_splits_keeps_all_other_settings(plain):
+    plain.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    plain.conf.set("io.file.buffer.size", "8192")
+    copy = session.with_split_bytes(plain, 1024)
+    assert copy.conf.getAll == {**plain.conf.getAll, SPLIT: "1024"}
+
+
 def test_the_number_of_partitions_only_rises(plain):
     for megabytes, partitions in [(400, "100"), (800, "200"), (40, "200")]:
         session.tune_for_points(plain, megabytes * 1024**2)
