@@ -73,6 +73,8 @@ def _missing_buckets(archive: Archive) -> DataFrame:
     """The planned buckets that the source denied having, and never delivered on a retry."""
     keys = [*RUN_SERIES, "bucket_ms"]
     denied = archive.buckets.where(payloads.is_not_found()).select(keys).distinct()
+    # Once they are stored, Spark sees how few they are, and need not shuffle every payload.
+    denied = materialize(denied, "denied-buckets")
     answers = archive.buckets.join(denied, keys, "left_semi").groupBy(keys)
     missing = answers.agg(F.bool_or(payloads.is_good()).alias("delivered")).where("NOT delivered")
     return missing.join(planned_buckets(archive), keys, "left_semi")

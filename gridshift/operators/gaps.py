@@ -14,6 +14,19 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
 
 
+def count_slots(slot: Column, slots: int) -> Column:
+    """An aggregate: the exact number of distinct values of ``slot``, from 0 to below ``slots``.
+
+    Each group keeps one bit set, whereas ``count_distinct`` shuffles a row for each of its values.
+    """
+    bit = single_bit(slot % _WORD_SLOTS)
+    words = (
+        F.bit_or(F.when(slot.between(start, start + _WORD_SLOTS - 1), bit).otherwise(0))
+        for start in range(0, slots, _WORD_SLOTS)
+    )
+    return sum(map(F.bit_count, words), F.lit(0).cast("bigint"))
+
+
 def absent_runs(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per run of absent values of ``slot`` between two present ones of the same key.
 

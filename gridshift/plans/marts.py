@@ -16,6 +16,7 @@ from gridshift.domain import ENERGY_IDS, HOME_REGION, PRICE_IDS, Study
 from gridshift.functions import labels
 from gridshift.functions.clock import on_dates
 from gridshift.functions.numeric import MWH_PER_GWH, percent, round_half_away
+from gridshift.operators.gaps import count_slots
 from gridshift.plans.staging import with_catalog
 
 TRAILING_ROWS = 30
@@ -93,13 +94,15 @@ def window_averages(generation: DataFrame, study: Study) -> DataFrame:
     The mean is over the points present; ``days_in_period`` shows when a source stopped early.
     """
     source = ["filter_id", "energy_source", "energy_source_de", "category"]
+    first, last = study.windows_start, study.windows_end
     return (
-        generation.where(F.col("date").between(study.windows_start, study.windows_end))
+        generation.where(F.col("date").between(first, last))
+        .withColumn("day", F.datediff("date", F.lit(first)))
         .groupBy("region", *source, "comparison_window")
         .agg(
             (F.avg("mwh") / MWH_PER_GWH).alias("avg_gwh_per_day"),
             (F.sum("mwh") / MWH_PER_GWH).alias("total_gwh_period"),
-            F.count_distinct("date").alias("days_in_period"),
+            count_slots(F.col("day"), (last - first).days + 1).alias("days_in_period"),
         )
     )
 

@@ -5,15 +5,21 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from gridshift import PHASE_OUT
+from gridshift.ingest import load, verdicts
+from gridshift.ingest.archive import Archive
 from gridshift.models import regimes
 from gridshift.operators import merge, sequences
-from gridshift.plans import staging
+from gridshift.plans import marts, staging
 from gridshift.registry import QUERIES
+from gridshift.session import tune_for_points
+from gridshift.sources import jsonl
 from gridshift.sources.dataset import Dataset
 from gridshift.streaming.marts import DailyRollup
 from gridshift.streaming.monitors import RevisionAlerts
 from gridshift.warehouse import maintenance
-from tests.rows import CATALOG, CUTOFF, days, frame, point, write_dataset
+from tests.compare import tuples
+from tests.rows import CATALOG, CUTOFF, bucket, days, frame, line, point, run, write_dataset
 from tests.shuffles import shuffles_without_broadcasts
 
 DATES = days(CUTOFF.replace(year=2022), 500)
@@ -154,3 +160,52 @@ def test_a_batch_too_large_for_the_sieve_rebuilds_only_its_dates(spark, warehous
     assert sorted(map(tuple, report.collect())) == expected
     assert table.read(DATES[2:3]).inputFiles() == untouched
     assert sum(shuffled) < 2 * len(stored)
+
+
+def test_the_mix_holds_an_entry_per_source_and_window_not_per_day(many_tasks, data_dir):
+    data = Dataset(many_tasks, data_dir)
+    clean = staging.clean_points(data.raw_points).coalesce(1)
+    generation = marts.regional_generation(clean, data.catalog, PHASE_OUT)
+    mix = marts.window_averages(generation, PHASE_OUT)
+    assert hashed_rows(mix) == mix.count()
+    counted = set(tuples(mix, "comparison_window", "days_in_period"))
+    assert counted == {("year_before", 365), ("year_after", len(DATES) - 365)}
+
+
+def test_small_landed_files_share_their_tasks(many_tasks, tmp_path):
+    many_tasks.conf.set("spark.sql.files.minPartitionNum", "1")
+    tune_for_points(many_tasks)
+    for number, row in enumerate(POINTS[:100]):
+        (tmp_path / f"{number}.jsonl").write_text(line(row))
+    lines = jsonl.folder_lines(many_tasks, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == 1
+    assert lines.select("file_id").distinct().count() == 100
+
+
+def test_a_load_without_rejects_shuffles_only_its_rows(spark, warehouse, tmp_path):
+    jsonl.write_points(frame(spark, POINTS), f"{tmp_path}/landing")
+    lines = jsonl.folder_lines(spark, f"{tmp_path}/landing")
+    with shuffles_without_broadcasts(spark) as shuffled:
+        assert load.load_lines(lines, warehouse.raw, warehouse.quarantine) == len(POINTS)
+    assert sum(shuffled) == len(POINTS)
+
+
+def test_lines_that_are_only_stored_parse_alike_without_a_generator(many_tasks):
+    row = POINTS[0]
+    # The broken lines are made up for the test.
+    texts = [line(row), line(row, note=1), line(row)[:-1], line(row, value="x"), "{}"]
+    lines = frame(many_tasks, [(text,) for text in texts], "line string")
+    direct = jsonl.parse_lines(lines, for_filters=False)
+    assert not steps_of(direct, "Generate")
+    assert tuples(direct) == tuples(jsonl.parse_lines(lines))
+
+
+def test_missing_buckets_shuffle_only_the_answers_of_denied_buckets(many_tasks, tmp_path):
+    answers = [bucket(1, start, [[start, start / 7]]) for start in range(2000)]
+    answers.append(bucket(1, -1, None, status=404))
+    runs = [run(1, "2023-01-01", "2023-01-01")]
+    folder = write_dataset(tmp_path, fetch_runs=runs, bucket_responses=answers)
+    many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    missing = verdicts._missing_buckets(Archive.of(Dataset(many_tasks, folder)))
+    shuffles = (step.metrics() for step in steps_of(missing, "Exchange"))
+    assert max(metrics.apply("shuffleRecordsWritten").value() for metrics in shuffles) == 1

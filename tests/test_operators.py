@@ -19,7 +19,7 @@ from gridshift.analysis.shapes import duration_curves
 from gridshift.audits import revisions
 from gridshift.domain import POINT, SERIES
 from gridshift.operators import assertions, hot_keys, sequences
-from gridshift.operators.gaps import absent_runs
+from gridshift.operators.gaps import absent_runs, count_slots
 from gridshift.operators.quantiles import exact_percentiles
 from gridshift.operators.ranges import range_statistics
 from gridshift.operators.sieve import Sieve
@@ -225,3 +225,11 @@ def test_a_sieve_never_holds_back_a_sought_key_however_full_it_is(spark, words,
     assert sorted(passed + rest) == list(range(3000))
     assert set(range(0, 3000, 10)) <= set(passed)
     assert len(passed) <= most_passed
+
+
+def test_slots_are_counted_once_on_both_sides_of_a_words_end(spark):
+    groups = {"all": [*range(130)] * 2, "ends": [0, 62, 62, 63, 125, 126, 129], "none": [None]}
+    rows = [(key, slot) for key, slots in groups.items() for slot in slots]
+    slots = frame(spark, rows, "key string, slot int")
+    counts = slots.groupBy("key").agg(count_slots(F.col("slot"), 130).alias("slots"))
+    assert tuples(counts) == [("all", 130), ("ends", 6), ("none", 0)]

@@ -49,6 +49,12 @@ def test_a_session_for_other_splits_keeps_all_other_settings(plain):
     assert copy.conf.getAll == {**plain.conf.getAll, SPLIT: "1024"}
 
 
+def test_a_session_that_was_given_startup_settings_too_late_can_be_copied(plain):
+    # This is how a builder hands its settings to a session that is running already.
+    plain._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    assert session.split_bytes(session.with_split_bytes(plain, 1024)) == 1024
+
+
 def test_the_number_of_partitions_only_rises(plain):
     for megabytes, partitions in [(400, "100"), (800, "200"), (40, "200")]:
         session.tune_for_points(plain, megabytes * 1024**2)
